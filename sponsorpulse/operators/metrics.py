@@ -121,11 +121,16 @@ def jobs_growth(
     With a known ``anchor`` the observation scan is limited to D-30 .. D by a
     filter on the raw timestamp, which Parquet uses to skip row groups.
     """
-    obs = job_counts.select(KEY, "num_jobs", "timestamp")
+    obs = job_counts
     if anchor is not None:
-        lo = utc_midnight(obs, "timestamp", anchor - dt.timedelta(days=MONTH_DAYS))
+        first = anchor - dt.timedelta(days=MONTH_DAYS)
+        if "day" in obs.columns:
+            # Stored observations are partitioned by day: prune whole partitions.
+            obs = obs.where(F.col("day").between(F.lit(first), F.lit(anchor)))
+        lo = utc_midnight(obs, "timestamp", first)
         hi = utc_midnight(obs, "timestamp", anchor + dt.timedelta(days=1))
         obs = obs.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+    obs = obs.select(KEY, "num_jobs", "timestamp")
     metrics = growth_metrics(daily_job_stats(obs), sponsors, anchor)
     return metrics.where(below_cap_any(cap, *[F.col(m) for m in METRICS]))
 

@@ -8,7 +8,7 @@ first hit of a search is taken as is.  Responses are parsed where they lie
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sponsorpulse.functions.names import name_lookup_key, search_phrase
@@ -49,7 +49,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
+def parsed_responses(responses: DataFrame) -> DataFrame:
+    """Each response parsed where it lies: status and first-hit fields, no JSON text kept."""
     status = response_status(F.col("body"))
     hit = first_hit(F.col("body"))
     return responses.select(
@@ -62,18 +63,27 @@ def _parsed(responses: DataFrame) -> DataFrame:
     )
 
 
+def latest_response() -> Column:
+    """Aggregate picking the latest parsed response (tie: larger id) of a group."""
+    payload = F.struct("response_id", "status", *HIT_COLUMNS)
+    return F.max_by(payload, F.struct("requested_at", "response_id")).alias("_r")
+
+
+def flatten_latest(grouped: DataFrame) -> DataFrame:
+    """Columns of the latest response picked by ``latest_response``."""
+    return grouped.select(
+        "lookup_key", "security_type", "_r.response_id", "_r.status", *[f"_r.{c}" for c in HIT_COLUMNS]
+    )
+
+
 def effective_responses(responses: DataFrame) -> DataFrame:
     """Per (lookup key, requested type), the latest response (tie: larger id), parsed.
 
     Bodies are parsed before the shuffle, and the latest one is chosen with a
     partial ``max_by`` aggregate, so no JSON text crosses the network.
     """
-    parsed = _parsed(responses)
-    payload = F.struct("response_id", "status", *HIT_COLUMNS)
-    latest = F.max_by(payload, F.struct("requested_at", "response_id")).alias("_r")
-    return parsed.groupBy("lookup_key", "security_type").agg(latest).select(
-        "lookup_key", "security_type", "_r.response_id", "_r.status", *[f"_r.{c}" for c in HIT_COLUMNS]
-    )
+    grouped = parsed_responses(responses).groupBy("lookup_key", "security_type").agg(latest_response())
+    return flatten_latest(grouped)
 
 
 def prefer_security(responses: DataFrame) -> DataFrame:
@@ -83,7 +93,11 @@ def prefer_security(responses: DataFrame) -> DataFrame:
     when both searches came back empty; "pending" otherwise (an error or a
     missing search that could still change the answer).
     """
-    eff = effective_responses(responses)
+    return choose_security(effective_responses(responses))
+
+
+def choose_security(eff: DataFrame) -> DataFrame:
+    """``prefer_security`` over already reduced effective responses."""
     fields = F.struct("status", *HIT_COLUMNS)
     per_key = eff.groupBy("lookup_key").agg(
         F.max(F.when(F.col("security_type") == F.lit(ADR), fields)).alias("_adr"),
@@ -109,10 +123,10 @@ def prefer_security(responses: DataFrame) -> DataFrame:
     )
 
 
-def _pending_with_choice(sponsors: DataFrame, responses: DataFrame) -> DataFrame:
+def _pending_with_choice(sponsors: DataFrame, choices: DataFrame) -> DataFrame:
     """Pending rows with their lookup key, outcome and the chosen hit as ``_hit_*`` columns."""
     pending = sponsors.where(is_pending()).withColumn("lookup_key", name_lookup_key(F.col("nct_source_name")))
-    choice = prefer_security(responses).select(
+    choice = choices.select(
         "lookup_key", "outcome", *[F.col(c).alias(f"_hit_{c}") for c in HIT_COLUMNS]
     )
     return pending.join(choice, "lookup_key", "left").withColumn(
@@ -126,7 +140,7 @@ def enrichment_outcomes(sponsors: DataFrame, responses: DataFrame) -> DataFrame:
     One choice per lookup key joins each pending row, so n rows sharing a key
     stay n rows.
     """
-    return _pending_with_choice(sponsors, responses).select(
+    return _pending_with_choice(sponsors, prefer_security(responses)).select(
         KEY, "nct_source_name", "lookup_key", "outcome", F.col("_hit_ticker").alias("ticker")
     )
 
@@ -151,6 +165,11 @@ def apply_outcomes(decided: DataFrame) -> DataFrame:
 
 
 def enrich_sponsors(sponsors: DataFrame, responses: DataFrame) -> DataFrame:
+    """The next dimension version after applying the search responses (see ``apply_choices``)."""
+    return apply_choices(sponsors, prefer_security(responses))
+
+
+def apply_choices(sponsors: DataFrame, choices: DataFrame) -> DataFrame:
     """The next dimension version after applying the search responses.
 
     Pending rows become matched (security fields from the chosen hit),
@@ -161,11 +180,11 @@ def enrich_sponsors(sponsors: DataFrame, responses: DataFrame) -> DataFrame:
     rest = sponsors.where(~is_pending()).join(
         sponsors.where(is_pending() & F.col(KEY).isNotNull()).select(KEY).distinct(), KEY, "left_anti"
     )
-    enriched = apply_outcomes(_pending_with_choice(sponsors, responses))
+    enriched = apply_outcomes(_pending_with_choice(sponsors, choices))
     return rest.select(*SPONSOR_COLUMNS).unionByName(enriched)
 
 
-def changed_rows(sponsors: DataFrame, responses: DataFrame) -> DataFrame:
-    """The pending rows that the responses decide (matched or unmatched), in their new form."""
-    decided = _pending_with_choice(sponsors, responses).where(F.col("outcome") != F.lit(PENDING))
+def changed_rows(sponsors: DataFrame, choices: DataFrame) -> DataFrame:
+    """The pending rows that the chosen securities decide (matched or unmatched), in their new form."""
+    decided = _pending_with_choice(sponsors, choices).where(F.col("outcome") != F.lit(PENDING))
     return apply_outcomes(decided)

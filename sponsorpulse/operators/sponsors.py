@@ -12,6 +12,7 @@ Matched and unmatched sponsors are *tracked*: their job counts are collected.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,20 +81,24 @@ def max_sponsor_key(sponsors: DataFrame) -> DataFrame:
     return sponsors.agg(F.coalesce(F.max(KEY), F.lit(0).cast("bigint")).alias("max_key"))
 
 
-def number_in_order(df: DataFrame, order_col: str, out_col: str, base: DataFrame) -> DataFrame:
+def number_in_order(
+    df: DataFrame,
+    order_col: str,
+    out_col: str,
+    base: DataFrame,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Number rows 1..n by ``order_col`` (byte order) plus the one-row ``base`` value.
 
     A global ``row_number`` would pull every row into one task.  Instead rows
-    are range-partitioned by the order column and checkpointed so each row's
+    are range-partitioned by the order column and persisted so each row's
     partition id is fixed; rows are numbered within their partition, and each
     partition is offset by the sizes of the partitions before it (a table with
-    one row per partition).
+    one row per partition).  ``materialize`` persists the labelled rows
+    reliably (a written table); by default they are checkpointed.
     """
-    parted = (
-        df.repartitionByRange(F.col(order_col))
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    labelled = df.repartitionByRange(F.col(order_col)).withColumn("_part", F.spark_partition_id())
+    parted = materialize(labelled) if materialize is not None else labelled.checkpoint(eager=True)
     within = parted.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(order_col)))
     )
@@ -110,9 +115,14 @@ def number_in_order(df: DataFrame, order_col: str, out_col: str, base: DataFrame
     )
 
 
-def registration_rows(new_names: DataFrame, sponsors: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def registration_rows(
+    new_names: DataFrame,
+    sponsors: DataFrame,
+    as_of: dt.date = DEFAULT_AS_OF,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Pending dimension rows for new names: keys max+1, max+2, ... in name order."""
-    numbered = number_in_order(new_names, "nct_source_name", KEY, max_sponsor_key(sponsors))
+    numbered = number_in_order(new_names, "nct_source_name", KEY, max_sponsor_key(sponsors), materialize)
     return conform_schema(numbered.withColumn("start_date", F.lit(as_of)), SPONSORS_SCHEMA)
 
 

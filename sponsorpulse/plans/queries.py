@@ -9,11 +9,15 @@ what it needs and returns a lazy DataFrame; jobs that persist results live in
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorpulse import CAP
 from sponsorpulse.operators import metrics, observations, pages, securities, sponsors, validation
+from sponsorpulse.plans import jobs
+from sponsorpulse.plans.models import refresh_models as _refresh_models
+from sponsorpulse.sources.store import LakeStore
 from sponsorpulse.sources.tables import read_table
 
 AS_OF = sponsors.DEFAULT_AS_OF
@@ -171,3 +175,70 @@ def orphan_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.repeated_observations(_t(spark, data_dir, "job_counts"))
+
+
+# Jobs that persist their results.  Each call works in a fresh store seeded
+# from the landed tables (which are never written), under the first folder set
+# of: ``sponsorpulse.store.root``, the session's checkpoint folder, the SQL
+# warehouse folder.  On a cluster all three name shared storage.
+
+STORE_ROOT_CONF = "sponsorpulse.store.root"
+
+
+def new_store(spark: SparkSession, label: str) -> LakeStore:
+    """A fresh, empty store for one job run."""
+    root = (
+        spark.conf.get(STORE_ROOT_CONF, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return LakeStore(spark, f"{root.rstrip('/')}/sponsorpulse/{label}-{uuid.uuid4().hex[:12]}")
+
+
+def _seeded_store(spark: SparkSession, data_dir: str, label: str, with_jobs: bool = True) -> LakeStore:
+    store = new_store(spark, label)
+    store.publish_sponsors(_t(spark, data_dir, "sponsors"))
+    if with_jobs:
+        store.load_observations(_t(spark, data_dir, "job_counts"))
+    return store
+
+
+def register_sponsors(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Register unseen cohort sponsors as pending rows; returns the rows added."""
+    store = _seeded_store(spark, data_dir, "register", with_jobs=False)
+    return jobs.register_sponsors(store, _t(spark, data_dir, "studies"), as_of)
+
+
+def enrich_sponsors(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Apply the landed security searches; returns the published dimension version."""
+    store = _seeded_store(spark, data_dir, "enrich", with_jobs=False)
+    return jobs.enrich_sponsors(store, _t(spark, data_dir, "security_responses"), jobs.default_run_ts(as_of))
+
+
+def collect_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations from the landed pages, appended to the store; returns the observations."""
+    store = _seeded_store(spark, data_dir, "collect")
+    return jobs.collect_job_counts(store, _t(spark, data_dir, "job_pages"))
+
+
+def resume_job_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the collection of the landed runs; returns the whole observation table."""
+    store = _seeded_store(spark, data_dir, "resume")
+    return jobs.resume_job_collection(store, _t(spark, data_dir, "job_pages"))
+
+
+def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the growth table and republish the views; returns the rebuilt table."""
+    return _refresh_models(_seeded_store(spark, data_dir, "refresh"))
+
+
+def daily_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One whole daily run; returns the growth rates after it."""
+    store = _seeded_store(spark, data_dir, "daily")
+    return jobs.daily_refresh_run(
+        store,
+        _t(spark, data_dir, "studies"),
+        _t(spark, data_dir, "security_responses"),
+        _t(spark, data_dir, "job_pages"),
+        as_of,
+    )
