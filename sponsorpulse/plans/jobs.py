@@ -72,8 +72,12 @@ def enrich_sponsors(store: LakeStore, responses: DataFrame, run_ts: dt.datetime)
     return store.publish_sponsors(securities.apply_choices(dim, choices))
 
 
-def _append_runs(store: LakeStore, observations: DataFrame) -> DataFrame | None:
-    """Append observations run by run (one archive per run stamp); return the appended rows."""
+def append_runs(store: LakeStore, observations: DataFrame) -> DataFrame | None:
+    """Append observations run by run (one archive per run stamp); return the appended rows.
+
+    A collection batch holds a handful of runs, so their stamps are listed on
+    the driver; each run's rows are appended by one Spark job.
+    """
     runs = [r[0] for r in observations.select("timestamp").distinct().orderBy("timestamp").collect()]
     appended = None
     for run in runs:
@@ -89,8 +93,8 @@ def collect_job_counts(store: LakeStore, landed_pages: DataFrame, refresh: bool
     Pairs (key, run stamp) already stored are skipped, so a rerun adds
     nothing.  The models are refreshed afterwards unless ``refresh`` is False.
     """
-    observations = pages.collect_job_counts(store.sponsors(), landed_pages)
-    _append_runs(store, observations)
+    observations = store.stage(pages.collect_job_counts(store.sponsors(), landed_pages))
+    append_runs(store, observations)
     if refresh:
         refresh_models(store)
     return observations
@@ -123,12 +127,6 @@ def daily_refresh_run(
     return metrics.with_growth_rates(refresh_models(store, cap))
 
 
-def seed_store(store: LakeStore, sponsors_df: DataFrame, job_counts_df: DataFrame) -> None:
-    """Load an existing dimension and observation history into an empty store."""
-    store.publish_sponsors(sponsors_df)
-    store.load_observations(job_counts_df)
-
-
 __all__ = [
     "collect_job_counts",
     "daily_refresh_run",
@@ -137,5 +135,4 @@ __all__ = [
     "refresh_models",
     "register_sponsors",
     "resume_job_collection",
-    "seed_store",
 ]

@@ -58,6 +58,7 @@ def refresh_models(store: LakeStore, cap: int = CAP) -> DataFrame:
     jobs, dim = store.job_counts(), store.sponsors()
     anchor = metrics.resolve_anchor_day(jobs, dim)
     growth = store.materialize(*SILVER_GROWTH, metrics.jobs_growth(jobs, dim, cap, anchor=anchor))
+    store.register_bronze()
     store.publish_view(*GOLD_DAILY_TOTAL, JOBS_DAILY_TOTAL_VIEW)
     store.publish_view(*GOLD_GROWTH_RATES, JOBS_GROWTH_RATES_VIEW)
     return growth

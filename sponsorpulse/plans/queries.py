@@ -18,7 +18,7 @@ from sponsorpulse.operators import metrics, observations, pages, securities, spo
 from sponsorpulse.plans import jobs
 from sponsorpulse.plans.models import refresh_models as _refresh_models
 from sponsorpulse.sources.store import LakeStore
-from sponsorpulse.sources.tables import read_table
+from sponsorpulse.sources.tables import read_table, table_path
 
 AS_OF = sponsors.DEFAULT_AS_OF
 
@@ -185,56 +185,56 @@ def repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 STORE_ROOT_CONF = "sponsorpulse.store.root"
 
 
-def new_store(spark: SparkSession, label: str) -> LakeStore:
-    """A fresh, empty store for one job run."""
+def new_store(spark: SparkSession, label: str, data_dir: str | None = None) -> LakeStore:
+    """A fresh store for one job run, with the landed dimension and history attached."""
     root = (
         spark.conf.get(STORE_ROOT_CONF, None)
         or spark.sparkContext.getCheckpointDir()
         or spark.conf.get("spark.sql.warehouse.dir")
     )
-    return LakeStore(spark, f"{root.rstrip('/')}/sponsorpulse/{label}-{uuid.uuid4().hex[:12]}")
-
-
-def _seeded_store(spark: SparkSession, data_dir: str, label: str, with_jobs: bool = True) -> LakeStore:
-    store = new_store(spark, label)
-    store.publish_sponsors(_t(spark, data_dir, "sponsors"))
-    if with_jobs:
-        store.load_observations(_t(spark, data_dir, "job_counts"))
-    return store
+    store_root = f"{root.rstrip('/')}/sponsorpulse/{label}-{uuid.uuid4().hex[:12]}"
+    if data_dir is None:
+        return LakeStore(spark, store_root)
+    return LakeStore(
+        spark,
+        store_root,
+        base_sponsors=table_path(data_dir, "sponsors"),
+        base_job_counts=table_path(data_dir, "job_counts"),
+    )
 
 
 def register_sponsors(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Register unseen cohort sponsors as pending rows; returns the rows added."""
-    store = _seeded_store(spark, data_dir, "register", with_jobs=False)
+    store = new_store(spark, "register", data_dir)
     return jobs.register_sponsors(store, _t(spark, data_dir, "studies"), as_of)
 
 
 def enrich_sponsors(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Apply the landed security searches; returns the published dimension version."""
-    store = _seeded_store(spark, data_dir, "enrich", with_jobs=False)
+    store = new_store(spark, "enrich", data_dir)
     return jobs.enrich_sponsors(store, _t(spark, data_dir, "security_responses"), jobs.default_run_ts(as_of))
 
 
 def collect_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations from the landed pages, appended to the store; returns the observations."""
-    store = _seeded_store(spark, data_dir, "collect")
+    store = new_store(spark, "collect", data_dir)
     return jobs.collect_job_counts(store, _t(spark, data_dir, "job_pages"))
 
 
 def resume_job_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the collection of the landed runs; returns the whole observation table."""
-    store = _seeded_store(spark, data_dir, "resume")
+    store = new_store(spark, "resume", data_dir)
     return jobs.resume_job_collection(store, _t(spark, data_dir, "job_pages"))
 
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the growth table and republish the views; returns the rebuilt table."""
-    return _refresh_models(_seeded_store(spark, data_dir, "refresh"))
+    return _refresh_models(new_store(spark, "refresh", data_dir))
 
 
 def daily_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """One whole daily run; returns the growth rates after it."""
-    store = _seeded_store(spark, data_dir, "daily")
+    store = new_store(spark, "daily", data_dir)
     return jobs.daily_refresh_run(
         store,
         _t(spark, data_dir, "studies"),

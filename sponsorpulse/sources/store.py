@@ -4,7 +4,8 @@ Layout::
 
     <root>/sponsors/version=0000000001/     full dimension versions; the newest
                                             one with a _SUCCESS marker is current
-    <root>/job_counts/day=YYYY-MM-DD/       append-only observations by UTC day
+    <root>/job_counts/day=YYYY-MM-DD/       append-only observations by UTC day,
+                                            above an optional attached history
     <root>/silver/jobs_growth/version=N/    rebuilt growth table versions
     <root>/<dataset>/bronze/<prefix>_<MMddyyyy_HHmmss>.parquet   run archives
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sponsorpulse.functions.dates import timestamp_format_for_archive, utc_day
+from sponsorpulse.functions.dates import timestamp_format_for_archive, utc_day, utc_midnight
 from sponsorpulse.sources.tables import (
     JOB_COUNT_COLUMNS,
     JOB_COUNTS_SCHEMA,
@@ -43,9 +44,24 @@ JOB_COUNTS_STORED_SCHEMA = T.StructType([*JOB_COUNTS_SCHEMA.fields, T.StructFiel
 class LakeStore:
     """Versioned sponsor dimension, partitioned observations, archives and model tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base_sponsors: str | None = None,
+        base_job_counts: str | None = None,
+    ):
+        """A store under ``root``.
+
+        ``base_sponsors`` and ``base_job_counts`` attach existing landed tables
+        by reference, without copying: the landed dimension serves as version
+        0 and the landed observations as history below the store's own
+        appends.  Neither is ever written.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base_sponsors = base_sponsors
+        self.base_job_counts = base_job_counts
 
     # File-system helpers (Hadoop FileSystem, so any cluster store works).
 
@@ -88,17 +104,21 @@ class LakeStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def sponsors_path(self) -> str | None:
+        """Location of the current dimension: the newest version, else the attached base."""
+        return self.current_version_path("sponsors") or self.base_sponsors
+
     def sponsors(self) -> DataFrame:
         """The current sponsor dimension (empty before the first version)."""
-        path = self.current_version_path("sponsors")
+        path = self.sponsors_path()
         if path is None:
             return self.spark.createDataFrame([], SPONSORS_SCHEMA)
-        return self.spark.read.schema(SPONSORS_SCHEMA).parquet(path)
+        return conform_schema(self.spark.read.parquet(path), SPONSORS_SCHEMA)
 
     def publish_sponsors(self, df: DataFrame) -> DataFrame:
         """Publish a new dimension version and return it as read back."""
         path = self.publish_version("sponsors", conform_schema(df, SPONSORS_SCHEMA))
-        self._register_table("bronze", "sponsors", path)
+        self.register_bronze()
         return self.spark.read.schema(SPONSORS_SCHEMA).parquet(path)
 
     # Observations.
@@ -107,42 +127,66 @@ class LakeStore:
     def job_counts_path(self) -> str:
         return f"{self.root}/job_counts"
 
-    def job_counts(self) -> DataFrame:
-        """All stored observations, with their UTC ``day`` partition column."""
+    def _own_job_counts(self) -> DataFrame:
         if not self.exists(self.job_counts_path):
             self.spark.createDataFrame([], JOB_COUNTS_STORED_SCHEMA).write.partitionBy("day").mode(
                 "append"
             ).parquet(self.job_counts_path)
         return self.spark.read.schema(JOB_COUNTS_STORED_SCHEMA).parquet(self.job_counts_path)
 
-    def stored_pairs(self, days: list[dt.date]) -> DataFrame:
-        """Distinct (key, timestamp) already stored on the given days (partition-pruned)."""
-        return self.job_counts().where(F.col("day").isin(days)).select(KEY, "timestamp").distinct()
+    def job_counts(self) -> DataFrame:
+        """All observations (attached history and own appends) with their UTC ``day``."""
+        own = self._own_job_counts()
+        if self.base_job_counts is None:
+            return own
+        base = conform_schema(self.spark.read.parquet(self.base_job_counts), JOB_COUNTS_SCHEMA)
+        return base.withColumn("day", utc_day(base, "timestamp")).unionByName(own)
+
+    def stored_pairs(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Distinct (key, timestamp) already stored between two UTC days.
+
+        The bounds prune day partitions of the store's own appends and reach
+        the Parquet scan of the attached history as timestamp filters.
+        """
+        jobs = self.job_counts()
+        lo = utc_midnight(jobs, "timestamp", first)
+        hi = utc_midnight(jobs, "timestamp", last + dt.timedelta(days=1))
+        return (
+            jobs.where(F.col("day").between(F.lit(first), F.lit(last)))
+            .where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+            .select(KEY, "timestamp")
+            .distinct()
+        )
 
     def append_job_counts(self, observations: DataFrame, run_ts: dt.datetime) -> DataFrame:
-        """Append observations whose (key, timestamp) is not stored yet; return those appended.
+        """Append one run's observations whose (key, timestamp) is not stored yet.
 
         The rows to append are first written as the run's archive; the append
         then copies the archive, so a retry after a failure recomputes the
         missing rows against what actually got stored and never repeats a pair.
+        Returns the appended rows.
         """
         obs = conform_schema(observations, JOB_COUNTS_SCHEMA)
-        obs = obs.withColumn("day", utc_day(obs, "timestamp"))
-        days = [r[0] for r in obs.select("day").distinct().collect()]
-        missing = obs.join(self.stored_pairs(days), [KEY, "timestamp"], "left_anti")
-        archived = self.archive(missing.drop("day"), "jobs", "jobs", run_ts)
-        to_store = archived.withColumn("day", utc_day(archived, "timestamp"))
-        to_store.write.mode("append").partitionBy("day").parquet(self.job_counts_path)
-        self._register_table("bronze", "job_counts", self.job_counts_path)
+        day = run_ts.astimezone(dt.timezone.utc).date()
+        missing = obs.join(self.stored_pairs(day, day), [KEY, "timestamp"], "left_anti")
+        archived = self.archive(missing, "jobs", "jobs", run_ts)
+        self._write_days(archived.withColumn("day", utc_day(archived, "timestamp")))
+        self.register_bronze()
         return archived
 
+    def _write_days(self, rows: DataFrame) -> None:
+        """Append rows into day partitions.
+
+        The rebalance hint shuffles rows by day so each day gets few files;
+        adaptive execution splits an oversized day and merges small ones.
+        """
+        rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.job_counts_path)
+
     def load_observations(self, job_counts: DataFrame) -> None:
         """Bulk-load observations as they are (repeats kept), partitioned by day."""
         rows = conform_schema(job_counts, JOB_COUNTS_SCHEMA)
-        rows.withColumn("day", utc_day(rows, "timestamp")).write.mode("append").partitionBy("day").parquet(
-            self.job_counts_path
-        )
-        self._register_table("bronze", "job_counts", self.job_counts_path)
+        self._write_days(rows.withColumn("day", utc_day(rows, "timestamp")))
+        self.register_bronze()
 
     # Archives.
 
@@ -171,23 +215,40 @@ class LakeStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    # Catalog: bronze and silver tables and gold views.
+    # Catalog: bronze views, silver tables and gold views.
 
     def _database(self, name: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{self.root}/catalog/{name}'")
 
-    def _register_table(self, database: str, table: str, path: str) -> None:
-        """Point catalog table ``database.table`` at ``path`` (external; files are never removed)."""
-        self._database(database)
-        self.spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-        self.spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{path}'")
-        if table == "job_counts":
-            self.spark.sql(f"ALTER TABLE {database}.{table} RECOVER PARTITIONS")
+    def register_bronze(self) -> None:
+        """Point ``bronze.sponsors`` and ``bronze.job_counts`` at the store's current data.
+
+        They are views over file paths, so reading them lists the files then
+        present: appended day partitions are seen without catalog upkeep.
+        """
+        self._database("bronze")
+        sponsors = self.sponsors_path()
+        if sponsors is not None:
+            self.spark.sql(f"CREATE OR REPLACE VIEW bronze.sponsors AS SELECT * FROM parquet.`{sponsors}`")
+        cols = ", ".join(f"`{c}`" for c in JOB_COUNT_COLUMNS)
+        parts = []
+        if any(n.startswith("day=") for n in self._children(self.job_counts_path)):
+            parts.append(f"SELECT {cols}, day FROM parquet.`{self.job_counts_path}`")
+        if self.base_job_counts is not None:
+            day = "date_from_unix_date(CAST(floor(unix_micros(`timestamp`) / 86400000000) AS INT))"
+            parts.append(f"SELECT {cols}, {day} AS day FROM parquet.`{self.base_job_counts}`")
+        if parts:
+            self.spark.sql(f"CREATE OR REPLACE VIEW bronze.job_counts AS {' UNION ALL '.join(parts)}")
 
     def materialize(self, database: str, table: str, df: DataFrame) -> DataFrame:
-        """Fully refresh a model table: a new version, then the catalog points at it."""
+        """Fully refresh a model table: a new version, then the catalog points at it.
+
+        The table is external, so replacing its definition never removes files.
+        """
         path = self.publish_version(f"{database}/{table}", df)
-        self._register_table(database, table, path)
+        self._database(database)
+        self.spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
+        self.spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{path}'")
         return self.spark.read.schema(df.schema).parquet(path)
 
     def publish_view(self, database: str, view: str, sql: str) -> None:

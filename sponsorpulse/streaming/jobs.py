@@ -34,7 +34,6 @@ from sponsorpulse.sources.tables import (
     JOB_COUNTS_SCHEMA,
     JOB_PAGES_SCHEMA,
     SECURITY_RESPONSES_SCHEMA,
-    read_table,
     table_path,
 )
 
@@ -198,10 +197,10 @@ def run_collection(
 # Entry points over a folder of landed tables.
 
 
-def _new_store(spark: SparkSession, label: str) -> LakeStore:
+def _new_store(spark: SparkSession, label: str, data_dir: str | None = None) -> LakeStore:
     from sponsorpulse.plans.queries import new_store
 
-    return new_store(spark, label)
+    return new_store(spark, label, data_dir)
 
 
 def stream_jobs_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,8 +214,7 @@ def stream_jobs_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_jobs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations through the growth model; returns the published metrics."""
-    store = _new_store(spark, "stream-growth")
-    store.publish_sponsors(read_table(spark, data_dir, "sponsors"))
+    store = _new_store(spark, "stream-growth", data_dir)
     obs = read_stream(spark, data_dir, "job_counts", JOB_COUNTS_SCHEMA, DEFAULT_FILES_PER_TRIGGER)
     run_observation_model(store, obs, publish_growth, f"{store.root}/_checkpoints/growth")
     schema = metrics.growth_metrics(
@@ -227,8 +225,7 @@ def stream_jobs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses onto the landed dimension; returns the final dimension version."""
-    store = _new_store(spark, "stream-enrich")
-    store.publish_sponsors(read_table(spark, data_dir, "sponsors"))
+    store = _new_store(spark, "stream-enrich", data_dir)
     responses = read_stream(
         spark, data_dir, "security_responses", SECURITY_RESPONSES_SCHEMA, DEFAULT_FILES_PER_TRIGGER
     )
@@ -238,9 +235,7 @@ def stream_enrich_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_collect_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pages into observations, then close the remaining runs; returns the appended rows."""
-    store = _new_store(spark, "stream-collect")
-    store.publish_sponsors(read_table(spark, data_dir, "sponsors"))
-    store.load_observations(read_table(spark, data_dir, "job_counts"))
+    store = _new_store(spark, "stream-collect", data_dir)
     landed = read_stream(spark, data_dir, "job_pages", JOB_PAGES_SCHEMA, DEFAULT_FILES_PER_TRIGGER)
     run_collection(store, landed, f"{store.root}/_checkpoints/collect")
     close_runs(store, dt.timedelta(0), close_all=True)
