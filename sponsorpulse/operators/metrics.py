@@ -153,11 +153,12 @@ def jobs_growth_rates(
 def jobs_daily_total(job_counts: DataFrame, cap: int = CAP) -> DataFrame:
     """Total open jobs per UTC day over sponsors that never reached ``cap``, newest first.
 
-    The capped set follows SQL ``NOT IN`` rules (see ``not_in_capped``).  Both
-    the capped set and the totals come from one pass of daily statistics.
+    The capped set follows SQL ``NOT IN`` rules (see ``not_in_capped``); it is
+    read with ``num_jobs >= cap`` pushed into the scan, and the totals come
+    from daily statistics.
     """
-    stats = daily_job_stats(job_counts.select(KEY, "num_jobs", "timestamp"))
-    kept = not_in_capped(stats, capped_keys(stats, cap))
+    obs = job_counts.select(KEY, "num_jobs", "timestamp")
+    kept = not_in_capped(daily_job_stats(obs), capped_keys(obs, cap))
     return (
         kept.groupBy("day")
         .agg(F.sum("sum_jobs").alias("total_num_jobs"), F.max("max_jobs").alias("_max_jobs"))
@@ -204,8 +205,8 @@ def uncapped_growth(job_counts: DataFrame, sponsors: DataFrame, horizon: str, ca
     current count or the horizon's base is known.
     """
     base, rate = HORIZONS[horizon]
-    stats = daily_job_stats(job_counts.select(KEY, "num_jobs", "timestamp"))
-    kept = not_in_capped(stats, capped_keys(stats, cap))
+    obs = job_counts.select(KEY, "num_jobs", "timestamp")
+    kept = not_in_capped(daily_job_stats(obs), capped_keys(obs, cap))
     metrics = growth_metrics(kept, sponsors)
     cur = F.col("curr_day_num_jobs")
     return metrics.where(F.col("ticker").isNotNull() & (cur.isNotNull() | F.col(base).isNotNull())).select(

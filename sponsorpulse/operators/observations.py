@@ -43,8 +43,9 @@ def daily_job_stats(job_counts: DataFrame) -> DataFrame:
 def capped_keys(stats_or_counts: DataFrame, cap: int = CAP) -> DataFrame:
     """Distinct keys, NULL included, that reached ``cap`` on any day.
 
-    Accepts either raw observations (``num_jobs``) or daily statistics
-    (``max_jobs``).  Orphan keys count; a NULL count never qualifies.
+    Accepts raw observations (``num_jobs``; the comparison reaches the
+    Parquet scan) or daily statistics (``max_jobs``).  Orphan keys count; a
+    NULL count never qualifies.
     """
     col = "max_jobs" if "max_jobs" in stats_or_counts.columns else "num_jobs"
     return stats_or_counts.where(F.col(col) >= F.lit(cap)).select(KEY).distinct()
@@ -73,8 +74,7 @@ def not_in_capped(df: DataFrame, capped: DataFrame) -> DataFrame:
 
 def uncapped_observations(job_counts: DataFrame, cap: int = CAP) -> DataFrame:
     """All observations of sponsors that never reached the cap, under ``NOT IN`` rules."""
-    capped = capped_keys(daily_job_stats(job_counts.select(KEY, "num_jobs", "timestamp")), cap)
-    return not_in_capped(job_counts, capped)
+    return not_in_capped(job_counts, capped_keys(job_counts, cap))
 
 
 def sponsor_attributes(sponsors: DataFrame) -> DataFrame:
