@@ -245,10 +245,13 @@ class LakeStore:
 
         The table is external, so replacing its definition never removes files.
         """
-        path = self.publish_version(f"{database}/{table}", df)
+        name = f"{database}.{table}"
         self._database(database)
-        self.spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-        self.spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{path}'")
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise RuntimeError(f"{name} exists and is not an external table; refusing to replace it")
+        path = self.publish_version(f"{database}/{table}", df)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         return self.spark.read.schema(df.schema).parquet(path)
 
     def publish_view(self, database: str, view: str, sql: str) -> None:

@@ -132,3 +132,13 @@ def test_daily_run_in_dependency_order(spark, scratch, sf001):
     assert newly.where(sponsors.is_pending()).count() == newly.count()
     keys = [r[0] for r in newly.select("figi_primary_key").collect()]
     assert final_jobs.where(F.col("figi_primary_key").isin(keys)).count() == 0
+
+
+def test_rerunning_the_daily_run_changes_nothing(spark, scratch, sf001):
+    store = attached(spark, scratch, sf001)
+    inputs = [read_table(spark, sf001, t) for t in ("studies", "security_responses", "job_pages")]
+    first = spark_rows(jobs.daily_refresh_run(store, *inputs, AS_OF, RUN))
+    counts = store.sponsors().count(), store.job_counts().count()
+    second = spark_rows(jobs.daily_refresh_run(store, *inputs, AS_OF, RUN))
+    assert first == second
+    assert (store.sponsors().count(), store.job_counts().count()) == counts
