@@ -72,21 +72,6 @@ def enrich_sponsors(store: LakeStore, responses: DataFrame, run_ts: dt.datetime)
     return store.publish_sponsors(securities.apply_choices(dim, choices))
 
 
-def append_runs(store: LakeStore, observations: DataFrame) -> DataFrame | None:
-    """Append observations run by run (one archive per run stamp); return the appended rows.
-
-    A collection batch holds a handful of runs, so their stamps are listed on
-    the driver; each run's rows are appended by one Spark job.
-    """
-    runs = [r[0] for r in observations.select("timestamp").distinct().orderBy("timestamp").collect()]
-    appended = None
-    for run in runs:
-        run_utc = run if run.tzinfo else run.replace(tzinfo=dt.timezone.utc)
-        rows = store.append_job_counts(observations.where(F.col("timestamp") == F.lit(run)), run_utc)
-        appended = rows if appended is None else appended.unionByName(rows)
-    return appended
-
-
 def collect_job_counts(store: LakeStore, landed_pages: DataFrame, refresh: bool = True) -> DataFrame:
     """One observation per tracked sponsor and run of the landed pages; new ones are appended.
 
@@ -94,7 +79,7 @@ def collect_job_counts(store: LakeStore, landed_pages: DataFrame, refresh: bool
     nothing.  The models are refreshed afterwards unless ``refresh`` is False.
     """
     observations = store.stage(pages.collect_job_counts(store.sponsors(), landed_pages))
-    append_runs(store, observations)
+    store.append_observations(observations)
     if refresh:
         refresh_models(store)
     return observations

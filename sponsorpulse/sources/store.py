@@ -158,22 +158,35 @@ class LakeStore:
             .distinct()
         )
 
-    def append_job_counts(self, observations: DataFrame, run_ts: dt.datetime) -> DataFrame:
-        """Append one run's observations whose (key, timestamp) is not stored yet.
-
-        The rows to append are first written as the run's archive; the append
-        then copies the archive, so a retry after a failure recomputes the
-        missing rows against what actually got stored and never repeats a pair.
-        Returns the appended rows.
+    def append_observations(self, observations: DataFrame) -> DataFrame | None:
+        """Append observations whose (key, timestamp) is not stored yet; return those appended.
+
+        Each run (one stamp) is archived as ``jobs/bronze/jobs_<stamp>.parquet``
+        with exactly the rows it adds, then all archives are appended in one
+        write.  The archives are written before the append, so a retry after a
+        failure recomputes the missing rows against what actually got stored
+        and never repeats a pair.  A collection batch holds a handful of runs,
+        so their stamps are listed on the driver.
         """
         obs = conform_schema(observations, JOB_COUNTS_SCHEMA)
-        day = run_ts.astimezone(dt.timezone.utc).date()
-        missing = obs.join(self.stored_pairs(day, day), [KEY, "timestamp"], "left_anti")
-        archived = self.archive(missing, "jobs", "jobs", run_ts)
+        runs = [r[0] for r in obs.select("timestamp").distinct().orderBy("timestamp").collect()]
+        if not runs:
+            return None
+        days = [self._utc(run).date() for run in runs]
+        missing = self.stage(obs.join(self.stored_pairs(min(days), max(days)), [KEY, "timestamp"], "left_anti"))
+        archived = None
+        for run in runs:
+            rows = self.archive(missing.where(F.col("timestamp") == F.lit(run)), "jobs", "jobs", self._utc(run))
+            archived = rows if archived is None else archived.unionByName(rows)
         self._write_days(archived.withColumn("day", utc_day(archived, "timestamp")))
         self.register_bronze()
         return archived
 
+    @staticmethod
+    def _utc(ts: dt.datetime) -> dt.datetime:
+        """A collected timestamp as an aware UTC instant (PySpark returns naive local times)."""
+        return ts.astimezone(dt.timezone.utc)
+
     def _write_days(self, rows: DataFrame) -> None:
         """Append rows into day partitions.
 

@@ -171,9 +171,7 @@ def close_runs(store: LakeStore, close_after: dt.timedelta, close_all: bool = Fa
         .select("linkedin_source_name", "run_ts", F.lit(True).alias("_landed"), F.col("_p.num_jobs").alias("num_jobs"))
     )
     observations = pages.observations_for_runs(sponsors.tracked_sponsors(store.sponsors()), runs, best)
-    for (run,) in runs.orderBy("run_ts").collect():
-        run_utc = run if run.tzinfo else run.replace(tzinfo=dt.timezone.utc)
-        store.append_job_counts(observations.where(F.col("timestamp") == F.lit(run)), run_utc)
+    store.append_observations(observations)
     runs.write.mode("append").parquet(closed_path)
 
 
