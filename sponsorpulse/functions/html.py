@@ -24,19 +24,18 @@ CARD_SUBTITLE_CLASS = "base-search-card__subtitle"
 # (&#NNN; and &#xHHH;) are decoded for any code point.
 NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
 
-_HIDDEN_PATTERNS = (
-    r"(?s)<!--.*?(?:-->|$)",
-    r"(?is)<script\b[^>]*>.*?(?:</script\s*>|$)",
-    r"(?is)<style\b[^>]*>.*?(?:</style\s*>|$)",
+# Comments, scripts and styles, whichever starts first; an unterminated one
+# runs to the end of the page.
+_HIDDEN = (
+    r"(?is)<!--.*?(?:-->|$)"
+    r"|<script\b[^>]*>.*?(?:</script\s*>|$)"
+    r"|<style\b[^>]*>.*?(?:</style\s*>|$)"
 )
 
 
 def visible_html(html: Column) -> Column:
-    """The page with comments and script and style contents removed."""
-    out = html
-    for pattern in _HIDDEN_PATTERNS:
-        out = F.regexp_replace(out, F.lit(pattern), F.lit(""))
-    return out
+    """The page with comments and script and style contents removed, in one pass."""
+    return F.regexp_replace(html, F.lit(_HIDDEN), F.lit(""))
 
 
 def element_pattern(tag: str, css_class: str) -> str:
