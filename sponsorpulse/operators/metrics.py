@@ -234,3 +234,19 @@ def growth_history(job_counts: DataFrame, sponsors: DataFrame, cap: int = CAP) -
         below_cap_any(cap, *[F.col(m) for m in METRICS])
     )
     return with_growth_rates(growth.select("anchor_day", *GROWTH_COLUMNS))
+
+
+def capped_share_by_day(job_counts: DataFrame, cap: int = CAP) -> DataFrame:
+    """Per UTC day: sponsors observed, sponsors at the cap, and the capped share.
+
+    A board showing "1,000+" hides growth, so the share tells how much of a
+    day's signal the cap rule removes.  NULL keys are not sponsors.
+    """
+    stats = daily_job_stats(job_counts.where(F.col(KEY).isNotNull()).select(KEY, "num_jobs", "timestamp"))
+    per_day = stats.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active_sponsors"),
+        F.count(F.when(F.col("max_jobs") >= F.lit(cap), F.lit(1))).alias("capped_sponsors"),
+    )
+    return per_day.withColumn(
+        "capped_share", F.try_divide(F.col("capped_sponsors").cast("double"), F.col("active_sponsors"))
+    )

@@ -242,3 +242,8 @@ def daily_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
         _t(spark, data_dir, "job_pages"),
         as_of,
     )
+
+
+def capped_share_by_day(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFrame:
+    """Per day, the share of observed sponsors whose count is at the cap."""
+    return metrics.capped_share_by_day(_t(spark, data_dir, "job_counts"), cap)
