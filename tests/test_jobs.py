@@ -142,3 +142,27 @@ def test_rerunning_the_daily_run_changes_nothing(spark, scratch, sf001):
     second = spark_rows(jobs.daily_refresh_run(store, *inputs, AS_OF, RUN))
     assert first == second
     assert (store.sponsors().count(), store.job_counts().count()) == counts
+
+
+def test_ingest_studies_archives_and_versions(spark, scratch, sf001):
+    store = LakeStore(spark, scratch)
+    studies = read_table(spark, sf001, "studies")
+    jobs.ingest_studies(store, studies, RUN)
+    jobs.ingest_studies(store, studies, RUN + dt.timedelta(days=1))
+    assert store.current_version_path("nct").endswith("version=0000000002")
+    assert spark_rows(jobs.current_studies(store)) == spark_rows(studies)
+    assert store.exists(f"{scratch}/nct/bronze/nct_studies_12312024_050000.parquet/_SUCCESS")
+
+
+def test_job_search_requests_match_python(spark, sf001):
+    import urllib.parse
+
+    got = {(r.figi_primary_key, r.linkedin_source_name): r.url for r in sponsors.job_search_requests(read_table(spark, sf001, "sponsors")).collect()}
+    expected = {
+        (r.figi_primary_key, r.linkedin_source_name): "https://www.linkedin.com/jobs/search/?keywords="
+        + urllib.parse.quote(r.linkedin_source_name, safe="")
+        + "&location=US"
+        for r in read_table(spark, sf001, "sponsors").collect()
+        if r.linkedin_source_name
+    }
+    assert got == expected
