@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sponsorpulse import CAP
 from sponsorpulse.operators import metrics, pages, securities, sponsors

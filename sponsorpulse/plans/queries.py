@@ -9,7 +9,6 @@ what it needs and returns a lazy DataFrame; jobs that persist results live in
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +16,8 @@ from sponsorpulse import CAP
 from sponsorpulse.operators import metrics, observations, pages, securities, sponsors, validation
 from sponsorpulse.plans import jobs
 from sponsorpulse.plans.models import refresh_models as _refresh_models
-from sponsorpulse.sources.store import LakeStore
-from sponsorpulse.sources.tables import read_table, table_path
+from sponsorpulse.sources.store import session_store
+from sponsorpulse.sources.tables import read_table
 
 AS_OF = sponsors.DEFAULT_AS_OF
 
@@ -177,64 +176,42 @@ def repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.repeated_observations(_t(spark, data_dir, "job_counts"))
 
 
-# Jobs that persist their results.  Each call works in a fresh store seeded
-# from the landed tables (which are never written), under the first folder set
-# of: ``sponsorpulse.store.root``, the session's checkpoint folder, the SQL
-# warehouse folder.  On a cluster all three name shared storage.
-
-STORE_ROOT_CONF = "sponsorpulse.store.root"
-
-
-def new_store(spark: SparkSession, label: str, data_dir: str | None = None) -> LakeStore:
-    """A fresh store for one job run, with the landed dimension and history attached."""
-    root = (
-        spark.conf.get(STORE_ROOT_CONF, None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
-    store_root = f"{root.rstrip('/')}/sponsorpulse/{label}-{uuid.uuid4().hex[:12]}"
-    if data_dir is None:
-        return LakeStore(spark, store_root)
-    return LakeStore(
-        spark,
-        store_root,
-        base_sponsors=table_path(data_dir, "sponsors"),
-        base_job_counts=table_path(data_dir, "job_counts"),
-    )
+# Jobs that persist their results work in a fresh store per call (see
+# ``sources.store.session_store``), with the landed tables attached by reference.
 
 
 def register_sponsors(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Register unseen cohort sponsors as pending rows; returns the rows added."""
-    store = new_store(spark, "register", data_dir)
+    store = session_store(spark, "register", data_dir)
     return jobs.register_sponsors(store, _t(spark, data_dir, "studies"), as_of)
 
 
 def enrich_sponsors(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Apply the landed security searches; returns the published dimension version."""
-    store = new_store(spark, "enrich", data_dir)
+    store = session_store(spark, "enrich", data_dir)
     return jobs.enrich_sponsors(store, _t(spark, data_dir, "security_responses"), jobs.default_run_ts(as_of))
 
 
 def collect_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations from the landed pages, appended to the store; returns the observations."""
-    store = new_store(spark, "collect", data_dir)
+    store = session_store(spark, "collect", data_dir)
     return jobs.collect_job_counts(store, _t(spark, data_dir, "job_pages"))
 
 
 def resume_job_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the collection of the landed runs; returns the whole observation table."""
-    store = new_store(spark, "resume", data_dir)
+    store = session_store(spark, "resume", data_dir)
     return jobs.resume_job_collection(store, _t(spark, data_dir, "job_pages"))
 
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the growth table and republish the views; returns the rebuilt table."""
-    return _refresh_models(new_store(spark, "refresh", data_dir))
+    return _refresh_models(session_store(spark, "refresh", data_dir))
 
 
 def daily_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """One whole daily run; returns the growth rates after it."""
-    store = new_store(spark, "daily", data_dir)
+    store = session_store(spark, "daily", data_dir)
     return jobs.daily_refresh_run(
         store,
         _t(spark, data_dir, "studies"),

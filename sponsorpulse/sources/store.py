@@ -35,6 +35,7 @@ from sponsorpulse.sources.tables import (
     KEY,
     SPONSORS_SCHEMA,
     conform_schema,
+    table_path,
 )
 
 _VERSION = re.compile(r"^version=(\d+)$")
@@ -271,3 +272,29 @@ class LakeStore:
         """Publish a model evaluated on read."""
         self._database(database)
         self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {sql}")
+
+
+STORE_ROOT_CONF = "sponsorpulse.store.root"
+
+
+def session_store(spark: SparkSession, label: str, data_dir: str | None = None) -> LakeStore:
+    """A fresh store for one job run, with a folder of landed tables attached when given.
+
+    It lives under the first folder set of: ``sponsorpulse.store.root``, the
+    session's checkpoint folder, the SQL warehouse folder (on a cluster all
+    three name shared storage).  The landed tables are never written.
+    """
+    root = (
+        spark.conf.get(STORE_ROOT_CONF, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    store_root = f"{root.rstrip('/')}/sponsorpulse/{label}-{uuid.uuid4().hex[:12]}"
+    if data_dir is None:
+        return LakeStore(spark, store_root)
+    return LakeStore(
+        spark,
+        store_root,
+        base_sponsors=table_path(data_dir, "sponsors"),
+        base_job_counts=table_path(data_dir, "job_counts"),
+    )

@@ -28,7 +28,7 @@ from sponsorpulse.functions.html import count_to_long, job_count_text
 from sponsorpulse.functions.growth import below_cap_any
 from sponsorpulse.operators import metrics, pages, securities, sponsors
 from sponsorpulse.operators.observations import capped_keys, daily_job_stats, not_in_capped
-from sponsorpulse.sources.store import LakeStore
+from sponsorpulse.sources.store import LakeStore, session_store
 from sponsorpulse.sources.tables import (
     JOB_COUNT_COLUMNS,
     JOB_COUNTS_SCHEMA,
@@ -195,15 +195,9 @@ def run_collection(
 # Entry points over a folder of landed tables.
 
 
-def _new_store(spark: SparkSession, label: str, data_dir: str | None = None) -> LakeStore:
-    from sponsorpulse.plans.queries import new_store
-
-    return new_store(spark, label, data_dir)
-
-
 def stream_jobs_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations through the daily-total model; returns the published totals."""
-    store = _new_store(spark, "stream-totals")
+    store = session_store(spark, "stream-totals")
     obs = read_stream(spark, data_dir, "job_counts", JOB_COUNTS_SCHEMA, DEFAULT_FILES_PER_TRIGGER)
     run_observation_model(store, obs, publish_daily_totals, f"{store.root}/_checkpoints/totals")
     schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("total_num_jobs", T.LongType())])
@@ -212,7 +206,7 @@ def stream_jobs_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_jobs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations through the growth model; returns the published metrics."""
-    store = _new_store(spark, "stream-growth", data_dir)
+    store = session_store(spark, "stream-growth", data_dir)
     obs = read_stream(spark, data_dir, "job_counts", JOB_COUNTS_SCHEMA, DEFAULT_FILES_PER_TRIGGER)
     run_observation_model(store, obs, publish_growth, f"{store.root}/_checkpoints/growth")
     schema = metrics.growth_metrics(
@@ -223,7 +217,7 @@ def stream_jobs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses onto the landed dimension; returns the final dimension version."""
-    store = _new_store(spark, "stream-enrich", data_dir)
+    store = session_store(spark, "stream-enrich", data_dir)
     responses = read_stream(
         spark, data_dir, "security_responses", SECURITY_RESPONSES_SCHEMA, DEFAULT_FILES_PER_TRIGGER
     )
@@ -233,7 +227,7 @@ def stream_enrich_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_collect_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pages into observations, then close the remaining runs; returns the appended rows."""
-    store = _new_store(spark, "stream-collect", data_dir)
+    store = session_store(spark, "stream-collect", data_dir)
     landed = read_stream(spark, data_dir, "job_pages", JOB_PAGES_SCHEMA, DEFAULT_FILES_PER_TRIGGER)
     run_collection(store, landed, f"{store.root}/_checkpoints/collect")
     close_runs(store, dt.timedelta(0), close_all=True)
