@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sponsorpulse import CAP
-from sponsorpulse.functions.html import count_to_long, job_count_text
+from sponsorpulse.functions.dates import utc_day
 from sponsorpulse.functions.growth import below_cap_any
+from sponsorpulse.functions.html import count_to_long, job_count_text
 from sponsorpulse.operators import metrics, pages, securities, sponsors
 from sponsorpulse.operators.observations import capped_keys, daily_job_stats, not_in_capped
 from sponsorpulse.sources.store import LakeStore, session_store
@@ -127,8 +128,9 @@ def run_enrichment(store: LakeStore, responses: DataFrame, checkpoint: str, once
 
 # Job pages.
 
-LANDED_COUNTS = "landed_page_counts"
-CLOSED_RUNS = "closed_runs"
+LANDED_COUNTS = "landed_page_counts"  # parsed pages, partitioned by the run's UTC day
+SEEN_RUNS = "seen_runs"  # per batch: each run stamp seen and its newest fetch
+CLOSED_RUNS = "closed_runs"  # run stamps whose observations were appended
 
 
 def _landed_counts(pages_df: DataFrame) -> DataFrame:
@@ -140,6 +142,14 @@ def _landed_counts(pages_df: DataFrame) -> DataFrame:
         "fetched_at",
         usable.alias("usable"),
         F.when(usable, count_to_long(job_count_text(F.col("html")))).alias("num_jobs"),
+    ).withColumn("run_day", utc_day(pages_df, "run_ts"))
+
+
+def land_pages(store: LakeStore, batch: DataFrame) -> None:
+    """Keep a batch of landed pages as parsed counts, and note the runs it touched."""
+    _landed_counts(batch).write.mode("append").partitionBy("run_day").parquet(f"{store.root}/{LANDED_COUNTS}")
+    batch.groupBy("run_ts").agg(F.max("fetched_at").alias("newest_fetch")).write.mode("append").parquet(
+        f"{store.root}/{SEEN_RUNS}"
     )
 
 
@@ -147,23 +157,31 @@ def close_runs(store: LakeStore, close_after: dt.timedelta, close_all: bool = Fa
     """Append observations of every closed run not yet appended.
 
     A run is closed when the newest landed fetch is ``close_after`` past its
-    stamp, or when ``close_all`` is set at the end of a collection.
+    stamp, or when ``close_all`` is set at the end of a collection.  Only the
+    small run tables are read to decide; only the closing runs' day
+    partitions of the parsed pages are read to build observations.
     """
     spark = store.spark
-    landed_path = f"{store.root}/{LANDED_COUNTS}"
-    if not store.exists(landed_path):
+    seen_path, closed_path = f"{store.root}/{SEEN_RUNS}", f"{store.root}/{CLOSED_RUNS}"
+    if not store.exists(seen_path):
         return
-    landed = spark.read.parquet(landed_path)
-    newest = landed.agg(F.max("fetched_at")).first()[0]
-    runs = landed.select("run_ts").distinct()
+    seen = spark.read.parquet(seen_path)
+    runs = seen.select("run_ts").distinct()
     if not close_all:
+        newest = seen.agg(F.max("newest_fetch")).first()[0]
         runs = runs.where(F.col("run_ts") <= F.lit(newest - close_after))
-    closed_path = f"{store.root}/{CLOSED_RUNS}"
     if store.exists(closed_path):
         runs = runs.join(spark.read.parquet(closed_path), "run_ts", "left_anti")
-    runs = store.stage(runs)
-    if runs.limit(1).count() == 0:
+    closing = [r[0] for r in runs.collect()]
+    if not closing:
         return
+    runs = spark.createDataFrame([(r,) for r in closing], "run_ts timestamp")
+    days = sorted({LakeStore._utc(r).date() for r in closing})
+    landed = (
+        spark.read.parquet(f"{store.root}/{LANDED_COUNTS}")
+        .where(F.col("run_day").isin(days))
+        .join(F.broadcast(runs), "run_ts", "left_semi")
+    )
     best = (
         landed.where(F.col("usable"))
         .groupBy("linkedin_source_name", "run_ts")
@@ -182,14 +200,16 @@ def run_collection(
     close_after: dt.timedelta = dt.timedelta(hours=1),
     once: bool = True,
 ) -> None:
-    """Parse pages as they land and append observations of each run once it closes."""
-    landed_path = f"{store.root}/{LANDED_COUNTS}"
+    """Parse pages as they land and append observations of each run once it closes.
+
+    ``close_after`` must exceed the time a run's fetches and retries take.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(landed_path)
+        land_pages(store, batch)
         close_runs(store, close_after)
 
-    _run(_landed_counts(pages_stream), "append", handle, checkpoint, once)
+    _run(pages_stream, "append", handle, checkpoint, once)
 
 
 # Entry points over a folder of landed tables.
