@@ -5,6 +5,7 @@ import os
 import pytest
 
 from sponsorpulse.plans import queries, reference_sql
+from sponsorpulse.streaming import jobs as streams
 from tests.compare import assert_same
 
 DATASETS = ("sf0.01", "odd")
@@ -16,4 +17,5 @@ def test_query_matches_reference_sql(spark, data_root, dataset, name):
     folder = os.path.join(data_root, dataset)
     if not os.path.exists(folder):
         pytest.skip(f"{dataset} not present")
-    assert_same(getattr(queries, name)(spark, folder), reference_sql.statement(name), folder)
+    query = getattr(queries, name, None) or getattr(streams, name)
+    assert_same(query(spark, folder), reference_sql.statement(name), folder)
