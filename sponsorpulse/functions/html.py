@@ -21,7 +21,7 @@ CARD_TITLE_CLASS = "base-search-card__title"
 CARD_SUBTITLE_CLASS = "base-search-card__subtitle"
 
 # Named character references decoded in element text; numeric references
-# (&#NNN; and &#xHHH;) are decoded for any code point.
+# (&#NNN; and &#xHHH;) are decoded for any valid code point, others give U+FFFD.
 NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
 
 # Comments, scripts and styles, whichever starts first; an unterminated one
@@ -62,15 +62,20 @@ def element_inner_html(page: Column, tag: str, css_class: str) -> Column:
 def decode_entities(text: Column) -> Column:
     """Decode HTML character references (the named ones above and all numeric ones)."""
     pieces = F.regexp_extract_all(
-        text, F.lit(r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[A-Za-z][A-Za-z0-9]*;|&|[^&]+"), 0
+        text, F.lit(r"&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[A-Za-z][A-Za-z0-9]*;|&|[^&]+"), 0
     )
     named = F.create_map(*[x for k, v in NAMED_ENTITIES.items() for x in (F.lit(f"&{k};"), F.lit(v))])
 
     def one(p: Column) -> Column:
         inner = F.substring(p, F.lit(3), F.length(p) - F.lit(3))
-        hex_digits = F.when(F.lower(F.substring(p, 3, 1)) == F.lit("x"), F.substring(inner, F.lit(2), F.length(inner)))
-        code_hex = F.coalesce(hex_digits, F.hex(inner.try_cast("bigint")))
-        as_char = F.decode(F.unhex(F.lpad(code_hex, 8, "0")), "UTF-32")
+        is_hex = F.lower(F.substring(p, 3, 1)) == F.lit("x")
+        code = F.when(
+            is_hex, F.conv(F.substring(inner, F.lit(2), F.length(inner)), 16, 10).try_cast("bigint")
+        ).otherwise(inner.try_cast("bigint"))
+        valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        as_char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(
+            F.lit("\ufffd")
+        )
         return (
             F.when(p.startswith("&#"), as_char)
             .when(F.try_element_at(named, p).isNotNull(), F.try_element_at(named, p))
