@@ -122,3 +122,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    names = ("jobs_daily_total", "jobs_growth_rates", "sponsor_observations", "growth_anchor_day", "growth_history")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = [spark_rows(getattr(queries, n)(spark, sf001)) for n in names]
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        far = [spark_rows(getattr(queries, n)(spark, sf001)) for n in names]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == far
