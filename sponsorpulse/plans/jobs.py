@@ -58,6 +58,14 @@ def register_sponsors(
     return added
 
 
+def delete_pending_sponsors(store: LakeStore) -> DataFrame:
+    """Publish the dimension without every row sharing a pending row's key; return it.
+
+    The remainder is a new version, never written over the version being read.
+    """
+    return store.publish_sponsors(sponsors.delete_pending_sponsors(store.sponsors()))
+
+
 def enrich_sponsors(store: LakeStore, responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Apply landed search responses to pending sponsors; return the new dimension version.
 
@@ -114,6 +122,7 @@ def daily_refresh_run(
 __all__ = [
     "collect_job_counts",
     "daily_refresh_run",
+    "delete_pending_sponsors",
     "enrich_sponsors",
     "ingest_studies",
     "refresh_models",

@@ -3,7 +3,8 @@
 The folder holds one Parquet table per name (``studies``, ``sponsors``,
 ``job_counts``, ``security_responses``, ``job_pages``).  Each function reads
 what it needs and returns a lazy DataFrame; jobs that persist results live in
-``sponsorpulse.plans.jobs``.
+``sponsorpulse.plans.jobs``.  Each entry point is documented by the operator or
+job it calls.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ def job_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_pending_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sponsors.delete_pending_sponsors(_t(spark, data_dir, "sponsors"))
+    """The dimension without rows sharing a pending row's key, published as a new version."""
+    return jobs.delete_pending_sponsors(session_store(spark, "delete-pending", data_dir))
 
 
 def sponsor_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
