@@ -40,6 +40,10 @@ from sponsorpulse.sources.tables import (
 
 DEFAULT_FILES_PER_TRIGGER = 1
 
+# Catalog tables the streaming observation models keep current.
+STREAM_DAILY_TOTAL = ("gold", "stream_jobs_daily_total")
+STREAM_GROWTH = ("silver", "stream_jobs_growth")
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, schema: T.StructType, files_per_trigger: int
@@ -71,14 +75,14 @@ def publish_daily_totals(store: LakeStore, stats: DataFrame, cap: int = CAP) ->
         .where(F.col("_max") < F.lit(cap))
         .select("day", "total_num_jobs")
     )
-    store.publish_version("stream_jobs_daily_total", totals)
+    store.materialize(*STREAM_DAILY_TOTAL, totals)
 
 
 def publish_growth(store: LakeStore, stats: DataFrame, cap: int = CAP) -> None:
     """Publish per-sponsor growth metrics computed from complete (key, day) statistics."""
     growth = metrics.growth_metrics(stats, store.sponsors())
     growth = growth.where(below_cap_any(cap, *[F.col(m) for m in metrics.METRICS]))
-    store.publish_version("stream_jobs_growth", growth)
+    store.materialize(*STREAM_GROWTH, growth)
 
 
 def run_observation_model(
@@ -97,8 +101,8 @@ def run_observation_model(
     _run(stats, "complete", handle, checkpoint, once)
 
 
-def _published(store: LakeStore, table: str, schema: T.StructType) -> DataFrame:
-    path = store.current_version_path(table)
+def _published(store: LakeStore, table: tuple[str, str], schema: T.StructType) -> DataFrame:
+    path = store.current_version_path("/".join(table))
     if path is None:
         return store.spark.createDataFrame([], schema)
     return store.spark.read.schema(schema).parquet(path)
@@ -221,7 +225,7 @@ def stream_jobs_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = read_stream(spark, data_dir, "job_counts", JOB_COUNTS_SCHEMA, DEFAULT_FILES_PER_TRIGGER)
     run_observation_model(store, obs, publish_daily_totals, f"{store.root}/_checkpoints/totals")
     schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("total_num_jobs", T.LongType())])
-    return _published(store, "stream_jobs_daily_total", schema)
+    return _published(store, STREAM_DAILY_TOTAL, schema)
 
 
 def stream_jobs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +236,7 @@ def stream_jobs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = metrics.growth_metrics(
         daily_job_stats(spark.createDataFrame([], JOB_COUNTS_SCHEMA)), store.sponsors()
     ).schema
-    return _published(store, "stream_jobs_growth", schema)
+    return _published(store, STREAM_GROWTH, schema)
 
 
 def stream_enrich_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:

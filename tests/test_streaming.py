@@ -42,8 +42,8 @@ def test_observation_models_survive_a_restart(spark, scratch, sf001):
     for publish, ck in ((streams.publish_daily_totals, "t"), (streams.publish_growth, "g")):
         stream = spark.readStream.schema(JOB_COUNTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
         streams.run_observation_model(store, stream, publish, os.path.join(scratch, ck))
-    totals = spark.read.parquet(store.current_version_path("stream_jobs_daily_total"))
-    growth = spark.read.parquet(store.current_version_path("stream_jobs_growth"))
+    totals = spark.table("gold.stream_jobs_daily_total")
+    growth = spark.table("silver.stream_jobs_growth")
     assert spark_rows(totals) == spark_rows(metrics.jobs_daily_total(jobs))
     assert spark_rows(growth) == spark_rows(metrics.jobs_growth(jobs, dim))
 
