@@ -226,7 +226,10 @@ def growth_history(job_counts: DataFrame, sponsors: DataFrame, cap: int = CAP) -
     stats = daily_job_stats(job_counts.select(KEY, "num_jobs", "timestamp"))
     joined = stats.join(_sponsor_keys(sponsors), KEY, "left_semi")
     anchors = joined.select(F.col("day").alias("anchor_day")).distinct()
-    spread = joined.withColumn(
+    # Sponsor-day rows (at most one per key and day, so no key is hot) are
+    # clustered by key once; the copies to anchors then aggregate per
+    # (key, anchor) inside the same tasks, with no shuffle of the 31 copies.
+    spread = joined.repartition(KEY).withColumn(
         "anchor_day", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), MONTH_DAYS)))
     ).join(F.broadcast(anchors), "anchor_day", "inner")
     per_anchor = spread.groupBy(KEY, "anchor_day").agg(*window_metrics(F.col("anchor_day")))
