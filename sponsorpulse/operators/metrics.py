@@ -28,6 +28,7 @@ from sponsorpulse.operators.observations import (
     capped_keys,
     daily_job_stats,
     not_in_capped,
+    observation_stats,
     sponsor_attributes,
     with_day,
 )
@@ -95,7 +96,10 @@ def resolve_anchor_day(job_counts: DataFrame, sponsors: DataFrame) -> dt.date |
 
 
 def growth_metrics(stats: DataFrame, sponsors: DataFrame, anchor: dt.date | None = None) -> DataFrame:
-    """Per (key, name, ticker), the four metrics over daily statistics; no cap rule.
+    """Per (key, name, ticker), the four metrics over statistics; no cap rule.
+
+    ``stats`` are daily statistics or observations projected as statistics
+    (``observation_stats``); both aggregate to the same metrics.
 
     ``anchor`` fixes D; without it D is the newest day of ``stats`` among keys
     the dimension holds, attached as a one-row broadcast.  Statistics are
@@ -131,7 +135,7 @@ def jobs_growth(
         hi = utc_midnight(obs, "timestamp", anchor + dt.timedelta(days=1))
         obs = obs.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
     obs = obs.select(KEY, "num_jobs", "timestamp")
-    metrics = growth_metrics(daily_job_stats(obs), sponsors, anchor)
+    metrics = growth_metrics(observation_stats(obs), sponsors, anchor)
     return metrics.where(below_cap_any(cap, *[F.col(m) for m in METRICS]))
 
 
@@ -154,11 +158,11 @@ def jobs_daily_total(job_counts: DataFrame, cap: int = CAP) -> DataFrame:
     """Total open jobs per UTC day over sponsors that never reached ``cap``, newest first.
 
     The capped set follows SQL ``NOT IN`` rules (see ``not_in_capped``); it is
-    read with ``num_jobs >= cap`` pushed into the scan, and the totals come
-    from daily statistics.
+    read with ``num_jobs >= cap`` pushed into the scan.  Kept observations
+    aggregate straight to days, partially on the map side.
     """
     obs = job_counts.select(KEY, "num_jobs", "timestamp")
-    kept = not_in_capped(daily_job_stats(obs), capped_keys(obs, cap))
+    kept = not_in_capped(observation_stats(obs), capped_keys(obs, cap))
     return (
         kept.groupBy("day")
         .agg(F.sum("sum_jobs").alias("total_num_jobs"), F.max("max_jobs").alias("_max_jobs"))
@@ -206,7 +210,7 @@ def uncapped_growth(job_counts: DataFrame, sponsors: DataFrame, horizon: str, ca
     """
     base, rate = HORIZONS[horizon]
     obs = job_counts.select(KEY, "num_jobs", "timestamp")
-    kept = not_in_capped(daily_job_stats(obs), capped_keys(obs, cap))
+    kept = not_in_capped(observation_stats(obs), capped_keys(obs, cap))
     metrics = growth_metrics(kept, sponsors)
     cur = F.col("curr_day_num_jobs")
     return metrics.where(F.col("ticker").isNotNull() & (cur.isNotNull() | F.col(base).isNotNull())).select(

@@ -40,6 +40,24 @@ def daily_job_stats(job_counts: DataFrame) -> DataFrame:
     )
 
 
+def observation_stats(job_counts: DataFrame) -> DataFrame:
+    """Each observation as a one-row statistic (same columns as ``daily_job_stats``).
+
+    Maxima, sums and counts merge, so models that aggregate straight to a
+    coarser grain (per key, per day) use this and skip the per-(key, day)
+    shuffle; map-side partial aggregation still absorbs a hot key.
+    """
+    n = F.col("num_jobs")
+    return with_day(job_counts).select(
+        KEY,
+        "day",
+        n.alias("max_jobs"),
+        n.alias("sum_jobs"),
+        F.when(n.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("n_jobs"),
+        F.lit(1).cast("bigint").alias("n_rows"),
+    )
+
+
 def capped_keys(stats_or_counts: DataFrame, cap: int = CAP) -> DataFrame:
     """Distinct keys, NULL included, that reached ``cap`` on any day.
 
