@@ -2,9 +2,9 @@
 
 ``silver.jobs_growth`` is rebuilt from all observations on each refresh.  The
 gold views are evaluated on read, so they always reflect the current tables.
-The daily-total view pre-aggregates observations per (sponsor, day) before
-applying the ``NOT IN`` cap rule, written as an anti join plus a one-row
-summary so the capped set never has to fit in one broadcast.
+The daily-total view applies the ``NOT IN`` cap rule as an anti join plus a
+one-row summary, so the capped set never has to fit in one broadcast, and
+aggregates the kept observations straight to days.
 """
 
 from __future__ import annotations
@@ -20,22 +20,19 @@ GOLD_DAILY_TOTAL = ("gold", "jobs_daily_total")
 GOLD_GROWTH_RATES = ("gold", "jobs_daily_weekly_monthly_growth")
 
 JOBS_DAILY_TOTAL_VIEW = f"""
-WITH daily AS (
-  SELECT figi_primary_key, day, SUM(num_jobs) AS sum_jobs, MAX(num_jobs) AS max_jobs
-  FROM bronze.job_counts
-  GROUP BY figi_primary_key, day
-), capped AS (
-  SELECT DISTINCT figi_primary_key FROM daily WHERE max_jobs >= {CAP}
+WITH capped AS (
+  SELECT DISTINCT figi_primary_key FROM bronze.job_counts WHERE num_jobs >= {CAP}
 ), summary AS (
   SELECT COUNT(1) AS n_capped, COUNT(1) - COUNT(figi_primary_key) AS n_null_capped FROM capped
 ), kept AS (
-  SELECT d.* FROM daily d LEFT ANTI JOIN capped c ON d.figi_primary_key = c.figi_primary_key
+  SELECT j.day, j.figi_primary_key, j.num_jobs
+  FROM bronze.job_counts j LEFT ANTI JOIN capped c ON j.figi_primary_key = c.figi_primary_key
 )
-SELECT k.day, SUM(k.sum_jobs) AS total_num_jobs
+SELECT k.day, SUM(k.num_jobs) AS total_num_jobs
 FROM kept k CROSS JOIN summary s
 WHERE s.n_capped = 0 OR (s.n_null_capped = 0 AND k.figi_primary_key IS NOT NULL)
 GROUP BY k.day
-HAVING MAX(k.max_jobs) < {CAP}
+HAVING MAX(k.num_jobs) < {CAP}
 ORDER BY k.day DESC
 """
 
