@@ -166,3 +166,28 @@ def test_job_search_requests_match_python(spark, sf001):
         if r.linkedin_source_name
     }
     assert got == expected
+
+
+def test_multi_day_run_from_an_empty_store(spark, scratch, sf001):
+    store = LakeStore(spark, scratch)
+    studies = jobs.ingest_studies(store, read_table(spark, sf001, "studies"), RUN)
+    responses = read_table(spark, sf001, "security_responses")
+    landed = read_table(spark, sf001, "job_pages")
+    for day in range(2):
+        as_of = AS_OF + dt.timedelta(days=day)
+        run = RUN + dt.timedelta(days=day)
+        jobs.daily_refresh_run(store, jobs.current_studies(store), responses, landed, as_of, run)
+    dim = store.sponsors()
+    keys = sorted(r[0] for r in dim.select("figi_primary_key").collect())
+    assert keys == list(range(1, len(keys) + 1))
+    cohort = sponsors.sponsor_cohort(studies, AS_OF).count()
+    assert dim.count() == cohort
+    stored = store.job_counts()
+    assert stored.groupBy("figi_primary_key", "timestamp").count().where(F.col("count") > 1).count() == 0
+    tracked = sponsors.tracked_sponsors(dim).count()
+    runs = landed.select("run_ts").distinct().count()
+    assert stored.count() == tracked * runs
+    assert spark_rows(spark.table("gold.jobs_daily_total")) == spark_rows(metrics.jobs_daily_total(stored.drop("day")))
+    assert spark_rows(spark.table("gold.jobs_daily_weekly_monthly_growth")) == spark_rows(
+        metrics.jobs_growth_rates(stored.drop("day"), dim)
+    )
