@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sponsorpulse.functions.dates import timestamp_format_for_archive, utc_day, utc_midnight
+from sponsorpulse.sources import files
 from sponsorpulse.sources.tables import (
     JOB_COUNT_COLUMNS,
     JOB_COUNTS_SCHEMA,
@@ -64,26 +65,11 @@ class LakeStore:
         self.base_sponsors = base_sponsors
         self.base_job_counts = base_job_counts
 
-    # File-system helpers (Hadoop FileSystem, so any cluster store works).
-
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
     def exists(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return bool(fs.exists(p))
-
-    def is_directory(self, path: str) -> bool:
-        fs, p = self._fs_path(path)
-        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+        return files.exists(self.spark, path)
 
     def _children(self, path: str) -> list[str]:
-        fs, p = self._fs_path(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
+        return files.child_names(self.spark, path)
 
     # Versioned tables.
 

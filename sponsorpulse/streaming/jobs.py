@@ -29,6 +29,7 @@ from sponsorpulse.functions.growth import below_cap_any
 from sponsorpulse.functions.html import count_to_long, job_count_text
 from sponsorpulse.operators import metrics, pages, securities, sponsors
 from sponsorpulse.operators.observations import capped_keys, daily_job_stats, not_in_capped
+from sponsorpulse.sources import files
 from sponsorpulse.sources.store import LakeStore, session_store
 from sponsorpulse.sources.tables import (
     JOB_COUNT_COLUMNS,
@@ -51,7 +52,7 @@ def read_stream(
     """A landed table as a file stream (a folder of Parquet files, or one file)."""
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if LakeStore(spark, data_dir).is_directory(path):
+    if files.is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
