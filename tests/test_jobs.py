@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,14 @@ from sponsorpulse.sources.tables import JOB_COUNT_COLUMNS, read_table, table_pat
 from tests.compare import assert_same, spark_rows
 
 AS_OF = dt.date(2024, 12, 31)
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def landed(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    if not os.path.exists(folder):
+        pytest.skip(f"{request.param} not present")
+    return folder
 RUN = dt.datetime(2024, 12, 31, 5, tzinfo=dt.timezone.utc)
 
 
@@ -39,13 +49,13 @@ def test_number_in_order_is_gapless_and_in_byte_order(spark, scratch):
     assert keys == list(range(42, 42 + len(names)))
 
 
-def test_register_then_rerun_adds_nothing(spark, scratch, sf001):
-    store = attached(spark, scratch, sf001)
-    studies = read_table(spark, sf001, "studies")
+def test_register_then_rerun_adds_nothing(spark, scratch, landed):
+    store = attached(spark, scratch, landed)
+    studies = read_table(spark, landed, "studies")
     added = jobs.register_sponsors(store, studies, AS_OF, RUN)
-    assert_same(added, reference_sql.statement("register_sponsors"), sf001)
+    assert_same(added, reference_sql.statement("register_sponsors"), landed)
     dim = store.sponsors()
-    assert dim.count() == read_table(spark, sf001, "sponsors").count() + added.count()
+    assert dim.count() == read_table(spark, landed, "sponsors").count() + added.count()
     assert jobs.register_sponsors(store, studies, AS_OF, RUN + dt.timedelta(days=1)).count() == 0
     assert store.exists(f"{scratch}/nct_source_name/bronze/nct_source_name_12312024_050000.parquet/_SUCCESS")
 
@@ -57,21 +67,21 @@ def test_register_on_empty_dimension_starts_at_one(spark, scratch, sf001):
     assert keys == list(range(1, len(keys) + 1)) and keys
 
 
-def test_enrich_matches_sql_and_is_idempotent(spark, scratch, sf001):
-    store = attached(spark, scratch, sf001)
-    responses = read_table(spark, sf001, "security_responses")
+def test_enrich_matches_sql_and_is_idempotent(spark, scratch, landed):
+    store = attached(spark, scratch, landed)
+    responses = read_table(spark, landed, "security_responses")
     once = jobs.enrich_sponsors(store, responses, RUN)
-    assert_same(once, reference_sql.statement("enrich_sponsors"), sf001)
+    assert_same(once, reference_sql.statement("enrich_sponsors"), landed)
     twice = jobs.enrich_sponsors(store, responses, RUN + dt.timedelta(hours=1))
     assert spark_rows(once) == spark_rows(twice)
     changed = spark.read.parquet(f"{scratch}/figi/bronze/figi_update_12312024_050000.parquet")
-    outcomes = securities.enrichment_outcomes(read_table(spark, sf001, "sponsors"), responses)
+    outcomes = securities.enrichment_outcomes(read_table(spark, landed, "sponsors"), responses)
     assert changed.count() == outcomes.where(F.col("outcome") != "pending").count()
 
 
-def test_collect_rerun_adds_nothing_and_archives_each_run(spark, scratch, sf001):
-    store = attached(spark, scratch, sf001)
-    landed = read_table(spark, sf001, "job_pages")
+def test_collect_rerun_adds_nothing_and_archives_each_run(spark, scratch, landed):
+    store = attached(spark, scratch, landed)
+    landed = read_table(spark, landed, "job_pages")
     before = store.job_counts().count()
     obs = jobs.collect_job_counts(store, landed, refresh=False)
     assert store.job_counts().count() == before + obs.count()
@@ -83,18 +93,18 @@ def test_collect_rerun_adds_nothing_and_archives_each_run(spark, scratch, sf001)
         assert store.exists(f"{scratch}/jobs/bronze/jobs_{stamp}.parquet/_SUCCESS")
 
 
-def test_resume_does_not_depend_on_where_the_run_stopped(spark, scratch, sf001):
-    landed = read_table(spark, sf001, "job_pages")
-    full = pages.collect_job_counts(read_table(spark, sf001, "sponsors"), landed)
+def test_resume_does_not_depend_on_where_the_run_stopped(spark, scratch, landed):
+    fetched = read_table(spark, landed, "job_pages")
+    full = pages.collect_job_counts(read_table(spark, landed, "sponsors"), fetched)
     results = []
     for i, fraction in enumerate((0.0, 0.4, 1.0)):
-        store = attached(spark, os.path.join(scratch, f"s{i}"), sf001)
+        store = attached(spark, os.path.join(scratch, f"s{i}"), landed)
         done = full.where(F.abs(F.hash("figi_primary_key")) % 100 < int(fraction * 100))
         if fraction > 0:
             store.load_observations(done)
-        results.append(spark_rows(jobs.resume_job_collection(store, landed)))
+        results.append(spark_rows(jobs.resume_job_collection(store, fetched)))
     assert results[0] == results[1] == results[2]
-    expected = read_table(spark, sf001, "job_counts").select(*JOB_COUNT_COLUMNS).unionByName(full)
+    expected = read_table(spark, landed, "job_counts").select(*JOB_COUNT_COLUMNS).unionByName(full)
     assert results[0] == spark_rows(expected)
 
 
@@ -134,9 +144,9 @@ def test_daily_run_in_dependency_order(spark, scratch, sf001):
     assert final_jobs.where(F.col("figi_primary_key").isin(keys)).count() == 0
 
 
-def test_rerunning_the_daily_run_changes_nothing(spark, scratch, sf001):
-    store = attached(spark, scratch, sf001)
-    inputs = [read_table(spark, sf001, t) for t in ("studies", "security_responses", "job_pages")]
+def test_rerunning_the_daily_run_changes_nothing(spark, scratch, landed):
+    store = attached(spark, scratch, landed)
+    inputs = [read_table(spark, landed, t) for t in ("studies", "security_responses", "job_pages")]
     first = spark_rows(jobs.daily_refresh_run(store, *inputs, AS_OF, RUN))
     counts = store.sponsors().count(), store.job_counts().count()
     second = spark_rows(jobs.daily_refresh_run(store, *inputs, AS_OF, RUN))
@@ -168,11 +178,11 @@ def test_job_search_requests_match_python(spark, sf001):
     assert got == expected
 
 
-def test_multi_day_run_from_an_empty_store(spark, scratch, sf001):
+def test_multi_day_run_from_an_empty_store(spark, scratch, landed):
     store = LakeStore(spark, scratch)
-    studies = jobs.ingest_studies(store, read_table(spark, sf001, "studies"), RUN)
-    responses = read_table(spark, sf001, "security_responses")
-    landed = read_table(spark, sf001, "job_pages")
+    studies = jobs.ingest_studies(store, read_table(spark, landed, "studies"), RUN)
+    responses = read_table(spark, landed, "security_responses")
+    landed = read_table(spark, landed, "job_pages")
     for day in range(2):
         as_of = AS_OF + dt.timedelta(days=day)
         run = RUN + dt.timedelta(days=day)
