@@ -102,15 +102,13 @@ def growth_metrics(stats: DataFrame, sponsors: DataFrame, anchor: dt.date | None
     (``observation_stats``); both aggregate to the same metrics.
 
     ``anchor`` fixes D; without it D is the newest day of ``stats`` among keys
-    the dimension holds, attached as a one-row broadcast.  Statistics are
+    the dimension holds, computed once as a scalar subquery.  Statistics are
     reduced per key before the dimension join; a key stored on several rows
     repeats its observations uniformly, which leaves maxima and means unchanged.
     """
     joined = stats.join(_sponsor_keys(sponsors), KEY, "left_semi")
-    if anchor is None:
-        with_anchor = joined.crossJoin(F.broadcast(joined.agg(F.max("day").alias("_anchor"))))
-    else:
-        with_anchor = joined.withColumn("_anchor", F.lit(anchor))
+    anchor_value = joined.agg(F.max("day")).scalar() if anchor is None else F.lit(anchor)
+    with_anchor = joined.withColumn("_anchor", anchor_value)
     anchor_col = F.col("_anchor")
     in_window = with_anchor.where(F.col("day").between(F.date_sub(anchor_col, MONTH_DAYS), anchor_col))
     per_key = in_window.groupBy(KEY).agg(*window_metrics(anchor_col))

@@ -74,20 +74,19 @@ def not_in_capped(df: DataFrame, capped: DataFrame) -> DataFrame:
 
     If the set holds a NULL nothing survives; if it is empty everything
     survives, NULL keys included; otherwise rows with a non-NULL key outside the
-    set survive.  Written as an anti join plus a one-row summary of the set, so
-    the set may be any size: it is broadcast only when the planner finds it
-    small, never forced into memory the way a null-aware anti join forces it.
+    set survive.  Written as an anti join plus a scalar summary of the set (its
+    size and its NULL count), so the set may be any size: it is broadcast only
+    when the planner finds it small, never forced into memory the way a
+    null-aware anti join forces it.
     """
     summary = capped.agg(
-        F.count(F.lit(1)).alias("_n_capped"),
-        (F.count(F.lit(1)) - F.count(KEY)).alias("_n_null_capped"),
-    )
+        F.struct(
+            F.count(F.lit(1)).alias("n"),
+            (F.count(F.lit(1)) - F.count(KEY)).alias("n_null"),
+        ).alias("summary")
+    ).scalar()
     kept = df.join(capped.where(F.col(KEY).isNotNull()), KEY, "left_anti")
-    return (
-        kept.crossJoin(F.broadcast(summary))
-        .where((F.col("_n_capped") == 0) | ((F.col("_n_null_capped") == 0) & F.col(KEY).isNotNull()))
-        .drop("_n_capped", "_n_null_capped")
-    )
+    return kept.where((summary["n"] == 0) | ((summary["n_null"] == 0) & F.col(KEY).isNotNull()))
 
 
 def uncapped_observations(job_counts: DataFrame, cap: int = CAP) -> DataFrame:

@@ -88,7 +88,7 @@ def number_in_order(
     base: DataFrame,
     materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Number rows 1..n by ``order_col`` (byte order) plus the one-row ``base`` value.
+    """Number rows 1..n by ``order_col`` (byte order) plus the value of one-row ``base``.
 
     A global ``row_number`` would pull every row into one task.  Instead rows
     are range-partitioned by the order column and persisted so each row's
@@ -107,11 +107,11 @@ def number_in_order(
         "_part",
         (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"),
     )
+    base_value = base.select(base.columns[0]).scalar()
     return (
         within.join(F.broadcast(offsets), "_part")
-        .crossJoin(F.broadcast(base.select(F.col(base.columns[0]).alias("_base"))))
-        .withColumn(out_col, (F.col("_base") + F.col("_offset") + F.col("_pos")).cast("bigint"))
-        .drop("_part", "_pos", "_offset", "_base")
+        .withColumn(out_col, (base_value + F.col("_offset") + F.col("_pos")).cast("bigint"))
+        .drop("_part", "_pos", "_offset")
     )
 
 

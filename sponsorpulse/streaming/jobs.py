@@ -185,7 +185,7 @@ def close_runs(store: LakeStore, close_after: dt.timedelta, close_all: bool = Fa
     landed = (
         spark.read.parquet(f"{store.root}/{LANDED_COUNTS}")
         .where(F.col("run_day").isin(days))
-        .join(F.broadcast(runs), "run_ts", "left_semi")
+        .where(F.col("run_ts").isin(closing))
     )
     best = (
         landed.where(F.col("usable"))
@@ -193,7 +193,7 @@ def close_runs(store: LakeStore, close_after: dt.timedelta, close_all: bool = Fa
         .agg(F.max_by(F.struct("num_jobs"), F.struct("fetched_at", "page_id")).alias("_p"))
         .select("linkedin_source_name", "run_ts", F.lit(True).alias("_landed"), F.col("_p.num_jobs").alias("num_jobs"))
     )
-    observations = pages.observations_for_runs(sponsors.tracked_sponsors(store.sponsors()), runs, best)
+    observations = pages.observations_for_runs(sponsors.tracked_sponsors(store.sponsors()), closing, best)
     store.append_observations(observations)
     runs.write.mode("append").parquet(closed_path)
 
