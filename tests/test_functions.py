@@ -13,6 +13,7 @@ def _one(spark, col, value, dtype="string"):
     return spark.createDataFrame([(value,)], f"v {dtype}").select(col(F.col("v")).alias("r")).first()["r"]
 
 
+# Sponsor names, phrases and response bodies below are made up for the tests.
 @pytest.mark.parametrize(
     "raw, key",
     [

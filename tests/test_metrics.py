@@ -33,6 +33,7 @@ def growth_by_key(df):
 
 
 def test_windows_and_boundaries(spark):
+    # Made-up sponsors and counts for the test.
     jobs = jobs_df(
         spark,
         [
@@ -64,6 +65,7 @@ def test_windows_and_boundaries(spark):
 
 
 def test_not_in_rules(spark):
+    # Made-up observations for the test.
     base = [(1, 10, ts(0)), (2, 20, ts(0)), (None, 5, ts(0))]
     # Nothing capped: every row counts, NULL keys included.
     total = metrics.jobs_daily_total(jobs_df(spark, base)).collect()
