@@ -59,3 +59,41 @@ def test_no_unpartitioned_window_over_observations(spark, sf001):
     for name in ("jobs_growth", "jobs_daily_total", "growth_history", "uncapped_daily_growth"):
         text = plan(getattr(queries, name)(spark, sf001))
         assert "Window [" not in text, (name, text)
+
+
+def _ancestors(lines: list[str], index: int) -> list[str]:
+    """Lines of the plan nodes above ``lines[index]``, nearest first."""
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    out, level = [], depth(lines[index])
+    for line in reversed(lines[:index]):
+        if depth(line) < level:
+            out.append(line)
+            level = depth(line)
+    return out
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "jobs_daily_total",
+        "jobs_growth_rates",
+        "uncapped_weekly_growth",
+        "approx_daily_active_sponsors",
+        "growth_history",
+        "daily_job_sum",
+        "capped_share_by_day",
+        "orphan_observations",
+        "repeated_observations",
+    ],
+)
+def test_observations_are_partially_aggregated_before_any_shuffle(spark, sf001, name):
+    lines = plan(getattr(queries, name)(spark, sf001)).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "job_counts" in line]
+    assert scans
+    for i in scans:
+        above = _ancestors(lines, i)
+        first_exchange = next(k for k, line in enumerate(above) if "Exchange" in line)
+        assert any("HashAggregate" in line for line in above[:first_exchange]), "\n".join(reversed(above))
