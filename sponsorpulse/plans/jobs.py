@@ -21,7 +21,7 @@ from sponsorpulse import CAP
 from sponsorpulse.operators import metrics, pages, securities, sponsors
 from sponsorpulse.plans.models import refresh_models
 from sponsorpulse.sources.store import LakeStore
-from sponsorpulse.sources.tables import SPONSORS_SCHEMA, conform_schema
+from sponsorpulse.sources.tables import SPONSORS_SCHEMA, STUDIES_SCHEMA, conform_schema
 
 
 def default_run_ts(as_of: dt.date) -> dt.datetime:
@@ -30,8 +30,12 @@ def default_run_ts(as_of: dt.date) -> dt.datetime:
 
 
 def ingest_studies(store: LakeStore, studies: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Archive a registry snapshot and make it the current study table (a new version)."""
-    archived = store.archive(studies, "nct", "nct_studies", run_ts)
+    """Archive a registry snapshot and make it the current study table (a new version).
+
+    The snapshot is fitted to the declared study schema first, so a source
+    that types a column differently still lands the same table.
+    """
+    archived = store.archive(conform_schema(studies, STUDIES_SCHEMA), "nct", "nct_studies", run_ts)
     path = store.publish_version("nct", archived)
     return store.spark.read.parquet(path)
 

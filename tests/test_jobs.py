@@ -201,3 +201,10 @@ def test_multi_day_run_from_an_empty_store(spark, scratch, landed):
     assert spark_rows(spark.table("gold.jobs_daily_weekly_monthly_growth")) == spark_rows(
         metrics.jobs_growth_rates(stored.drop("day"), dim)
     )
+
+
+def test_landed_studies_fit_the_declared_schema(spark, sf001):
+    from sponsorpulse.sources.tables import STUDIES_SCHEMA
+
+    landed = read_table(spark, sf001, "studies")
+    assert [(f.name, f.dataType) for f in landed.schema.fields] == [(f.name, f.dataType) for f in STUDIES_SCHEMA.fields]
