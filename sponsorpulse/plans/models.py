@@ -9,6 +9,8 @@ aggregates the kept observations straight to days.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 
 from sponsorpulse import CAP
@@ -46,14 +48,37 @@ WHERE ticker IS NOT NULL
 """
 
 
+def latest_joined_day(store: LakeStore, sponsors: DataFrame) -> dt.date | None:
+    """The anchor day D: the newest UTC day with an observation of a known sponsor.
+
+    Day partitions are tried newest first, each read alone, so finding D
+    normally costs one day of data rather than the whole history.  An
+    attached history is searched once as a whole.
+    """
+    base = store.base_job_counts_frame()
+    found = metrics.resolve_anchor_day(base, sponsors) if base is not None else None
+    for day in reversed(store.day_partitions()):
+        if found is not None and day <= found:
+            break
+        newest = metrics.resolve_anchor_day(store.own_days([day]), sponsors)
+        if newest is not None:
+            return newest if found is None else max(newest, found)
+    return found
+
+
 def refresh_models(store: LakeStore, cap: int = CAP) -> DataFrame:
     """Rebuild ``silver.jobs_growth`` from all observations, then republish both gold views.
 
-    The anchor day is resolved first so the rebuild reads only the day
-    partitions of its 31-day window.  Returns the rebuilt table as read back.
+    The anchor day is found first (see ``latest_joined_day``), so the rebuild
+    reads only the 31 day partitions of its window.  Returns the rebuilt
+    table as read back.
     """
-    jobs, dim = store.job_counts(), store.sponsors()
-    anchor = metrics.resolve_anchor_day(jobs, dim)
+    dim = store.sponsors()
+    anchor = latest_joined_day(store, dim)
+    if anchor is None:
+        jobs = store.job_counts()
+    else:
+        jobs = store.job_counts_between(anchor - dt.timedelta(days=metrics.MONTH_DAYS), anchor)
     growth = store.materialize(*SILVER_GROWTH, metrics.jobs_growth(jobs, dim, cap, anchor=anchor))
     store.register_bronze()
     store.publish_view(*GOLD_DAILY_TOTAL, JOBS_DAILY_TOTAL_VIEW)

@@ -124,26 +124,49 @@ class LakeStore:
     def job_counts(self) -> DataFrame:
         """All observations (attached history and own appends) with their UTC ``day``."""
         own = self._own_job_counts()
+        base = self.base_job_counts_frame()
+        return own if base is None else base.unionByName(own)
+
+    def day_partitions(self) -> list[dt.date]:
+        """UTC days of the store's own observation partitions, oldest first (one listing)."""
+        names = self._children(self.job_counts_path)
+        return sorted(dt.date.fromisoformat(n[len("day=") :]) for n in names if n.startswith("day="))
+
+    def own_days(self, days: list[dt.date]) -> DataFrame:
+        """The store's own observations of the given days, reading only those folders."""
+        if not days:
+            return self.spark.createDataFrame([], JOB_COUNTS_STORED_SCHEMA)
+        paths = [f"{self.job_counts_path}/day={d.isoformat()}" for d in days]
+        return (
+            self.spark.read.schema(JOB_COUNTS_STORED_SCHEMA)
+            .option("basePath", self.job_counts_path)
+            .parquet(*paths)
+        )
+
+    def base_job_counts_frame(self) -> DataFrame | None:
+        """The attached observation history with its UTC ``day``, if any."""
         if self.base_job_counts is None:
-            return own
+            return None
         base = conform_schema(self.spark.read.parquet(self.base_job_counts), JOB_COUNTS_SCHEMA)
-        return base.withColumn("day", utc_day(base, "timestamp")).unionByName(own)
+        return base.withColumn("day", utc_day(base, "timestamp"))
 
-    def stored_pairs(self, first: dt.date, last: dt.date) -> DataFrame:
-        """Distinct (key, timestamp) already stored between two UTC days.
+    def job_counts_between(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Observations of UTC days ``first`` .. ``last``.
 
-        The bounds prune day partitions of the store's own appends and reach
-        the Parquet scan of the attached history as timestamp filters.
+        Only the matching day folders are listed and read; the attached
+        history gets the bounds as timestamp filters, which reach its scan.
         """
-        jobs = self.job_counts()
-        lo = utc_midnight(jobs, "timestamp", first)
-        hi = utc_midnight(jobs, "timestamp", last + dt.timedelta(days=1))
-        return (
-            jobs.where(F.col("day").between(F.lit(first), F.lit(last)))
-            .where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
-            .select(KEY, "timestamp")
-            .distinct()
-        )
+        own = self.own_days([d for d in self.day_partitions() if first <= d <= last])
+        base = self.base_job_counts_frame()
+        if base is None:
+            return own
+        lo = utc_midnight(base, "timestamp", first)
+        hi = utc_midnight(base, "timestamp", last + dt.timedelta(days=1))
+        return base.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)).unionByName(own)
+
+    def stored_pairs(self, first: dt.date, last: dt.date) -> DataFrame:
+        """Distinct (key, timestamp) already stored between two UTC days."""
+        return self.job_counts_between(first, last).select(KEY, "timestamp").distinct()
 
     def append_observations(self, observations: DataFrame) -> DataFrame | None:
         """Append observations whose (key, timestamp) is not stored yet; return those appended.

@@ -208,3 +208,19 @@ def test_landed_studies_fit_the_declared_schema(spark, sf001):
 
     landed = read_table(spark, sf001, "studies")
     assert [(f.name, f.dataType) for f in landed.schema.fields] == [(f.name, f.dataType) for f in STUDIES_SCHEMA.fields]
+
+
+def test_refresh_on_a_seeded_store_skips_days_without_known_sponsors(spark, scratch, sf001):
+    from sponsorpulse.plans.models import latest_joined_day
+    from sponsorpulse.sources.tables import JOB_COUNTS_SCHEMA
+
+    store = LakeStore(spark, scratch)
+    store.publish_sponsors(read_table(spark, sf001, "sponsors"))
+    store.load_observations(read_table(spark, sf001, "job_counts"))
+    # A made-up newer day holding only an orphan key and a NULL key.
+    late = dt.datetime(2025, 1, 5, 4, tzinfo=dt.timezone.utc)
+    orphans = spark.createDataFrame([(987654321, '"Nobody"', 5, late), (None, '"Nobody"', 7, late)], JOB_COUNTS_SCHEMA)
+    store.load_observations(orphans)
+    assert store.day_partitions()[-1] == dt.date(2025, 1, 5)
+    assert latest_joined_day(store, store.sponsors()) == dt.date(2024, 12, 30)
+    assert_same(refresh_models(store), reference_sql.statement("jobs_growth"), sf001)
