@@ -224,3 +224,17 @@ def test_refresh_on_a_seeded_store_skips_days_without_known_sponsors(spark, scra
     assert store.day_partitions()[-1] == dt.date(2025, 1, 5)
     assert latest_joined_day(store, store.sponsors()) == dt.date(2024, 12, 30)
     assert_same(refresh_models(store), reference_sql.statement("jobs_growth"), sf001)
+
+
+def test_command_line_daily_and_refresh(spark, scratch, sf001):
+    from sponsorpulse.plans import cli
+
+    root = os.path.join(scratch, "store")
+    assert cli.main(["daily", "--store", root, "--landed", sf001, "--as-of", "2024-12-31", "--seed"]) == 0
+    assert cli.main(["refresh", "--store", root]) == 0
+    store = LakeStore(spark, root)
+    assert spark_rows(spark.table("silver.jobs_growth")) == spark_rows(
+        metrics.jobs_growth(store.job_counts().drop("day"), store.sponsors())
+    )
+    with pytest.raises(RuntimeError):
+        cli.main(["daily", "--store", root, "--landed", sf001, "--seed"])
