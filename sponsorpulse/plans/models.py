@@ -51,19 +51,18 @@ WHERE ticker IS NOT NULL
 def latest_joined_day(store: LakeStore, sponsors: DataFrame) -> dt.date | None:
     """The anchor day D: the newest UTC day with an observation of a known sponsor.
 
-    Day partitions are tried newest first, each read alone, so finding D
-    normally costs one day of data rather than the whole history.  An
-    attached history is searched once as a whole.
+    The store's day partitions are tried newest first, each read alone, so
+    finding D normally costs one day of data rather than the whole history.
+    With an attached history, which has no day folders, one pass over
+    everything is made instead.
     """
-    base = store.base_job_counts_frame()
-    found = metrics.resolve_anchor_day(base, sponsors) if base is not None else None
+    if store.base_job_counts is not None:
+        return metrics.resolve_anchor_day(store.job_counts(), sponsors)
     for day in reversed(store.day_partitions()):
-        if found is not None and day <= found:
-            break
         newest = metrics.resolve_anchor_day(store.own_days([day]), sponsors)
         if newest is not None:
-            return newest if found is None else max(newest, found)
-    return found
+            return newest
+    return None
 
 
 def refresh_models(store: LakeStore, cap: int = CAP) -> DataFrame:
