@@ -97,7 +97,13 @@ def run_observation_model(
     stats = daily_job_stats(observations)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish(store, batch)
+        # The models read the batch more than once; keep it rather than
+        # recompute the stateful aggregate (a lost copy is simply recomputed).
+        batch.persist()
+        try:
+            publish(store, batch)
+        finally:
+            batch.unpersist()
 
     _run(stats, "complete", handle, checkpoint, once)
 
