@@ -3,8 +3,8 @@
 Pages are large (3 to 15 KB) and arrive by the million, so the text is never
 handed to Python: comments, scripts and styles are blanked out, elements are
 found by tag name and whole class token, and their text is cleaned with
-built-in string functions.  An element nested inside a same-named element
-ends at the inner closing tag, a known limit of the approach.
+built-in string functions.  One level of same-tag nesting inside an element
+is understood; deeper nesting of the same tag is a known limit.
 """
 
 from __future__ import annotations
@@ -51,7 +51,10 @@ def element_pattern(tag: str, css_class: str) -> str:
         rf"|'(?:[^']*\s)?{c}(?:\s[^']*)?'"
         rf"|{c}(?=[\s/>]))"
     )
-    return rf"(?is)<{t}\b[^>]*?\sclass\s*=\s*{value}[^>]*>(.*?)</{t}\s*>"
+    # Inner HTML: anything but this tag, or one nested element of the same tag.
+    other = rf"(?:[^<]+|<(?!/?{t}\b))"
+    inner = rf"((?:{other}|<{t}\b[^>]*>{other}*</{t}\s*>)*?)"
+    return rf"(?is)<{t}\b[^>]*?\sclass\s*=\s*{value}[^>]*>{inner}</{t}\s*>"
 
 
 def element_inner_html(page: Column, tag: str, css_class: str) -> Column:
