@@ -170,7 +170,7 @@ def enrich_sponsors(sponsors: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def apply_choices(sponsors: DataFrame, choices: DataFrame) -> DataFrame:
-    """The next dimension version after applying the search responses.
+    """The next dimension version given one chosen security per lookup key (``choose_security``).
 
     Pending rows become matched (security fields from the chosen hit),
     unmatched (``end_date`` = ``start_date``) or stay pending unchanged; the
