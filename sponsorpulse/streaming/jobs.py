@@ -125,14 +125,18 @@ def run_enrichment(store: LakeStore, responses: DataFrame, checkpoint: str, once
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        choices = store.stage(securities.choose_security(securities.flatten_latest(batch)))
-        dim = store.sponsors()
-        changed = securities.changed_rows(dim, choices)
-        if changed.limit(1).count() == 0:
-            return
-        run_ts = dt.datetime.now(dt.timezone.utc)
-        store.archive(changed, "figi", "figi_update", run_ts)
-        store.publish_sponsors(securities.apply_choices(dim, choices))
+        # Choices are deterministic and read up to three times; keep them for the batch.
+        choices = securities.choose_security(securities.flatten_latest(batch)).persist()
+        try:
+            dim = store.sponsors()
+            changed = securities.changed_rows(dim, choices)
+            if changed.limit(1).count() == 0:
+                return
+            run_ts = dt.datetime.now(dt.timezone.utc)
+            store.archive(changed, "figi", "figi_update", run_ts)
+            store.publish_sponsors(securities.apply_choices(dim, choices))
+        finally:
+            choices.unpersist()
 
     _run(latest, "complete", handle, checkpoint, once)
 
