@@ -117,10 +117,11 @@ def test_approx_active_sponsors_within_five_percent(spark, data_root):
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
+        names = ("jobs_growth_rates", "jobs_daily_total", "growth_history", "uncapped_monthly_growth", "register_sponsors")
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        one = spark_rows(queries.jobs_growth_rates(spark, sf001)), spark_rows(queries.jobs_daily_total(spark, sf001))
+        one = [spark_rows(getattr(queries, n)(spark, sf001)) for n in names]
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        many = spark_rows(queries.jobs_growth_rates(spark, sf001)), spark_rows(queries.jobs_daily_total(spark, sf001))
+        many = [spark_rows(getattr(queries, n)(spark, sf001)) for n in names]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
