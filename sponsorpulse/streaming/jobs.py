@@ -7,7 +7,8 @@ write is idempotent:
 
 * observation models keep one row per (sponsor, day) as streaming state
   (complete mode; no watermark, because a late row may change any day) and
-  republish the full result after each batch;
+  republish the full result after each batch, as ``gold.stream_jobs_daily_total``
+  and ``silver.stream_jobs_growth``;
 * security responses are reduced to the latest parsed response per (key,
   type) as streaming state and applied to the pending sponsors;
 * pages are parsed as they land and appended to a table of landed counts;
