@@ -24,3 +24,14 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLO
             to = max(at + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(at, to - at), texts.slice(at, to - at).to_pylist()
             at = to
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def mix64(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers so that every input bit moves every output bit."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
