@@ -2,7 +2,7 @@
 
 Every token bucket has a sparse random index vector; its word vector sums the index vectors of its
 neighbours in a sample of documents, so tokens used alike have similar vectors.  A document is the
-mean and the spread of its tokens' vectors: junk has odd neighbours, repetition has no spread.
+mean, spread and change of its tokens' vectors: junk has odd neighbours, repetition no change.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ DIMENSIONS = 32
 ENTRIES = 4
 NEIGHBOURS = 2
 HIDDEN = 32
-EPOCHS = 60
+EPOCHS = 40
 #: Documents with a lower probability of being good are rejected.
 THRESHOLD = 0.7
 
@@ -102,12 +102,15 @@ class QualityModel:
 
 
 def pool(vectors: np.ndarray, buckets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Mean and spread of the token vectors of each text."""
+    """Mean, spread and change of the token vectors of each text; change compares tokens two places apart."""
     found = vectors[buckets]
     starts = np.cumsum(sizes) - sizes
-    mean = np.add.reduceat(found, starts) / sizes[:, None]
-    square = np.add.reduceat(found * found, starts) / sizes[:, None]
-    return np.hstack([mean, np.sqrt(np.maximum(square - mean * mean, 0))]).astype(np.float64)
+    change = np.zeros_like(found)
+    np.abs(found[2:] - found[:-2], out=change[2:])
+    at = (starts[:, None] + np.arange(2)).ravel()  # nothing lies two places before these
+    change[at[at < len(change)]] = 0
+    mean, square, change = (np.add.reduceat(x, starts) / sizes[:, None] for x in (found, found * found, change))
+    return np.hstack([mean, np.sqrt(np.maximum(square - mean * mean, 0)), change]).astype(np.float64)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
