@@ -29,6 +29,10 @@ MIN_SIMILARITY = 0.8
 BANDS = 25
 BAND_ROWS = 5
 COORDINATES = BANDS * BAND_ROWS
+#: Buckets of so many documents are compared in full.
+SMALL_BUCKET = 8
+#: Documents that a larger bucket draws in each round.
+DRAWS = 4
 #: Darts per coordinate.  One in exp(DARTS) coordinates stays without.
 DARTS = np.log(COORDINATES) + 3
 
@@ -128,31 +132,38 @@ def _similar(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFr
     return pairs.join(b, "b").join(a, "a").where(alike).select("a", "b")
 
 
-def _links(docs: DataFrame, distinct_texts: DataFrame, min_similarity: float) -> DataFrame:
-    """Links that connect all distinct texts which are similar and share a band.
+def _classes(docs: DataFrame, distinct_texts: DataFrame, min_similarity: float) -> DataFrame:
+    """(id, component) of all distinct texts that have a similar one.
 
-    First every document is compared with the smallest id of each of its buckets; a bucket of n
-    documents gives n - 1 pairs.  Then documents of one bucket that are still in different
-    classes are compared with each other, so no link between classes is lost.
+    In a small bucket every two documents are compared, in a larger one every document with the
+    smallest id.  Then come rounds for larger buckets whose documents are still in different
+    classes: each bucket draws DRAWS documents by hash, which are compared with those outside their
+    class.  As a document is in many buckets, a round tries many such documents on it.  Rounds go on as
+    long as they find links.  So a bucket of n documents costs about n comparisons a round, not n * n.
     """
     banded = distinct_texts.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    members = staged(banded.join(buckets.drop("last"), "bucket"), "buckets")
+    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = staged(banded.join(buckets, "bucket"), "buckets")
     ids = members.select("doc_id").distinct()
     sets = staged(_shingle_sets(docs.join(ids, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
-    pairs = members.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = staged(_similar(pairs, sets, min_similarity), "links")
-
-    known = components(links)
-    named = members.join(known, members["doc_id"] == known["id"], "left").select("bucket", "doc_id", "first", F.coalesce("component", "doc_id").alias("of"))
-    mixed = named.groupBy("bucket").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("bucket")
-    open_ = staged(named.join(mixed, "bucket"), "open-buckets")
-    classes = open_.select("bucket", "of").distinct()
-    meet = classes.select("bucket", F.col("of").alias("x")).join(classes.select("bucket", F.col("of").alias("y")), "bucket").where("x < y")
-    left = open_.select("bucket", F.col("of").alias("x"), F.col("doc_id").alias("a"), "first")
-    right = open_.select("bucket", F.col("of").alias("y"), F.col("doc_id").alias("b"))
-    rest = meet.join(left, ["bucket", "x"]).join(right, ["bucket", "y"]).where("a <> first and b <> first").select("a", "b").distinct()
-    return links.union(staged(_similar(rest, sets, min_similarity), "links"))
+    small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
+    every = small.select("bucket", F.col("doc_id").alias("a")).join(small.select("bucket", F.col("doc_id").alias("b")), "bucket").where("a < b")
+    star = large.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    links = staged(_similar(every.select("a", "b").union(star).distinct(), sets, min_similarity), "links")
+    turn = 0
+    while True:
+        turn += 1
+        classes = components(links)
+        named = large.join(classes, large["doc_id"] == classes["id"], "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("of"))
+        named = staged(named, "named")
+        part = F.pmod(F.xxhash64(F.lit(turn), "doc_id"), F.lit(DRAWS)).alias("part")
+        drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "bucket", "doc_id").alias("order"), "doc_id", "of")).alias("drawn")
+        apart = named.join(named.groupBy("bucket", part).agg(drawn), "bucket").where(F.col("of") != F.col("drawn.of"))
+        pairs = apart.select(F.least("doc_id", "drawn.doc_id").alias("a"), F.greatest("doc_id", "drawn.doc_id").alias("b")).distinct()
+        found = staged(_similar(pairs, sets, min_similarity), "links")
+        if found.isEmpty():
+            return classes
+        links = links.union(found)
 
 
 def find_near_copies(
@@ -169,7 +180,7 @@ def find_near_copies(
     sketches = staged(_sketches(docs), "sketches")
     texts = sketches.groupBy("words").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("words", "first.*")
     texts = staged(texts, "texts")
-    classes = components(_links(docs, texts, min_similarity))
+    classes = _classes(docs, texts, min_similarity)
     named = texts.join(classes, texts["doc_id"] == classes["id"], "left").select("words", F.coalesce("component", "doc_id").alias("class_id"))
     return sketches.join(named, "words").select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
 
