@@ -137,15 +137,15 @@ def _classes(docs: DataFrame, distinct_texts: DataFrame, min_similarity: float)
 
     In a small bucket every two documents are compared, in a larger one every document with the
     smallest id.  Then come rounds for larger buckets whose documents are still in different
-    classes: each bucket draws DRAWS documents by hash, which are compared with those outside their
-    class.  As a document is in many buckets, a round tries many such documents on it.  Rounds go on as
+    classes: each bucket draws DRAWS documents by hash, which are compared with the members
+    of smaller classes.  As a document is in many buckets, a round tries many such documents on it.  Rounds go on as
     long as they find links.  So a bucket of n documents costs about n comparisons a round, not n * n.
     """
     banded = distinct_texts.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = staged(banded.join(buckets, "bucket"), "buckets")
     ids = members.select("doc_id").distinct()
-    sets = staged(_shingle_sets(docs.join(ids, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
+    sets = staged(_shingle_sets(docs.join(ids.hint("merge"), "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
     small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
     every = small.select("bucket", F.col("doc_id").alias("a")).join(small.select("bucket", F.col("doc_id").alias("b")), "bucket").where("a < b")
     star = large.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
@@ -154,11 +154,13 @@ def _classes(docs: DataFrame, distinct_texts: DataFrame, min_similarity: float)
     while True:
         turn += 1
         classes = components(links)
-        named = large.join(classes, large["doc_id"] == classes["id"], "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("of"))
-        named = staged(named, "named")
+        sizes = classes.groupBy(F.col("component").alias("of")).agg(F.count("*").alias("size"))
+        named = large.join(classes.join(sizes, F.col("component") == F.col("of")), large["doc_id"] == classes["id"], "left")
+        named = staged(named.select("bucket", "doc_id", F.coalesce("of", "doc_id").alias("of"), F.coalesce("size", F.lit(1)).alias("size")), "named")
         part = F.pmod(F.xxhash64(F.lit(turn), "doc_id"), F.lit(DRAWS)).alias("part")
-        drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "bucket", "doc_id").alias("order"), "doc_id", "of")).alias("drawn")
-        apart = named.join(named.groupBy("bucket", part).agg(drawn), "bucket").where(F.col("of") != F.col("drawn.of"))
+        rank = F.struct("size", "of")  # of two classes, the members of the smaller one are compared
+        drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "bucket", "doc_id").alias("order"), "doc_id", rank.alias("rank"))).alias("drawn")
+        apart = named.join(named.groupBy("bucket", part).agg(drawn), "bucket").where(rank < F.col("drawn.rank"))
         pairs = apart.select(F.least("doc_id", "drawn.doc_id").alias("a"), F.greatest("doc_id", "drawn.doc_id").alias("b")).distinct()
         found = staged(_similar(pairs, sets, min_similarity), "links")
         if found.isEmpty():
