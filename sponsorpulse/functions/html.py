@@ -3,13 +3,16 @@
 Pages are large (3 to 15 KB) and arrive by the million, so the text is never
 handed to Python: comments, scripts and styles are blanked out, elements are
 found by tag name and whole class token, and their text is cleaned with
-built-in string functions.  One level of same-tag nesting inside an element
-is understood; deeper nesting of the same tag is a known limit.
+built-in string functions.  The end of an element is found by counting the
+tags of its name, so nesting may be of any depth and the work grows with the
+page's length only.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +23,11 @@ JOB_COUNT_CLASS = "results-context-header__job-count"
 CARD_TITLE_CLASS = "base-search-card__title"
 CARD_SUBTITLE_CLASS = "base-search-card__subtitle"
 
-# Named character references decoded in element text; numeric references
-# (&#NNN; and &#xHHH;) are decoded for any valid code point, others give U+FFFD.
-NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
+# Named character references: the usual ones, and all of HTML as a JSON object, which is looked
+# into only for a name that is not among them.  Numeric references (&#NNN; and &#xHHH;) are decoded
+# for any valid code point, others give U+FFFD.
+USUAL_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
+ALL_ENTITIES = json.dumps({name[:-1]: char for name, char in html5.items() if name.endswith(";")})
 
 # Comments, scripts and styles, whichever starts first; an unterminated one
 # runs to the end of the page.
@@ -39,7 +44,7 @@ def visible_html(html: Column) -> Column:
 
 
 def element_pattern(tag: str, css_class: str) -> str:
-    """Regex capturing the inner HTML of ``tag`` elements whose class list holds ``css_class``.
+    """Regex for the opening tag of ``tag`` elements whose class list holds ``css_class``.
 
     The class must be a whole token of the attribute value: other classes may
     surround it, either quote style may be used, and a class that merely starts
@@ -51,15 +56,29 @@ def element_pattern(tag: str, css_class: str) -> str:
         rf"|'(?:[^']*\s)?{c}(?:\s[^']*)?'"
         rf"|{c}(?=[\s/>]))"
     )
-    # Inner HTML: anything but this tag, or one nested element of the same tag.
-    other = rf"(?:[^<]+|<(?!/?{t}\b))"
-    inner = rf"((?:{other}|<{t}\b[^>]*>{other}*</{t}\s*>)*?)"
-    return rf"(?is)<{t}\b[^>]*?\sclass\s*=\s*{value}[^>]*>{inner}</{t}\s*>"
+    return rf"(?is)<{t}\b[^>]*?\sclass\s*=\s*{value}[^>]*>"
+
+
+def _up_to_closing_tag(rest: Column, tag: str) -> Column:
+    """What lies before the tag that closes an element, given the page behind its opening tag; NULL if none does."""
+    pieces = F.split(rest, "<")
+    opens, closes = rf"(?i)^{re.escape(tag)}[\s/>]", rf"(?i)^/{re.escape(tag)}[\s>]"
+
+    def count(state: Column, piece: Column) -> Column:
+        change = F.when(state["at"] == 0, 0).when(piece.rlike(closes), -1).when(piece.rlike(opens), 1).otherwise(0)
+        depth = F.when(state["depth"] == 0, 0).otherwise(state["depth"] + change)
+        return F.struct(depth.alias("depth"), (state["at"] + 1).alias("at"), (state["inside"] + (depth > 0).cast("int")).alias("inside"))
+
+    start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("at"), F.lit(0).alias("inside"))
+    before = lambda end: F.when(end["depth"] == 0, F.array_join(F.slice(pieces, F.lit(1), end["inside"]), "<"))
+    return F.aggregate(pieces, start, count, before)
 
 
 def element_inner_html(page: Column, tag: str, css_class: str) -> Column:
-    """Array of the inner HTML of every matching element, in document order."""
-    return F.regexp_extract_all(page, F.lit(element_pattern(tag, css_class)), 1)
+    """Array of the inner HTML of every matching element, in document order; unclosed ones are left out."""
+    sections = F.split(page, element_pattern(tag, css_class))
+    behind = F.slice(sections, F.lit(2), F.greatest(F.size(sections) - 1, F.lit(0)))
+    return F.filter(F.transform(behind, lambda rest: _up_to_closing_tag(rest, tag)), lambda inner: inner.isNotNull())
 
 
 def decode_entities(text: Column) -> Column:
@@ -67,7 +86,7 @@ def decode_entities(text: Column) -> Column:
     pieces = F.regexp_extract_all(
         text, F.lit(r"&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[A-Za-z][A-Za-z0-9]*;|&|[^&]+"), 0
     )
-    named = F.create_map(*[x for k, v in NAMED_ENTITIES.items() for x in (F.lit(f"&{k};"), F.lit(v))])
+    usual = F.create_map(*[F.lit(x) for item in USUAL_ENTITIES.items() for x in item])
 
     def one(p: Column) -> Column:
         inner = F.substring(p, F.lit(3), F.length(p) - F.lit(3))
@@ -79,11 +98,9 @@ def decode_entities(text: Column) -> Column:
         as_char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(
             F.lit("\ufffd")
         )
-        return (
-            F.when(p.startswith("&#"), as_char)
-            .when(F.try_element_at(named, p).isNotNull(), F.try_element_at(named, p))
-            .otherwise(p)
-        )
+        name = F.regexp_extract(p, r"^&([A-Za-z0-9]+);$", 1)
+        found = F.coalesce(F.try_element_at(usual, name), F.call_function("get_json_object", F.lit(ALL_ENTITIES), F.concat(F.lit("$."), name)), p)
+        return F.when(p.startswith("&#"), as_char).when(name != "", found).otherwise(p)
 
     decoded = F.array_join(F.transform(pieces, one), "")
     return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
