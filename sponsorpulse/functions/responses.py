@@ -31,13 +31,17 @@ def hit_count(body: Column) -> Column:
     Anything else is an error body, an object without a ``data`` array,
     invalid or truncated JSON, or NULL.
     """
-    keys = F.json_object_keys(body)
-    data_len = F.json_array_length(F.get_json_object(body, "$.data"))
-    return (
-        F.when(keys.isNull(), F.lit(None).cast("int"))
-        .when(F.size(keys) == 0, F.lit(0))
-        .otherwise(data_len)
-    )
+    # The parser stops behind the first value; only a body that fits into an array and into an
+    # object as one value has nothing behind it.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & F.try_parse_json(
+        F.concat(F.lit('{"body":'), body, F.lit("}"))
+    ).isNotNull()
+    whole = F.when(alone, F.try_parse_json(body))
+    data = F.try_variant_get(whole, "$.data", "array<variant>")
+    empty = F.schema_of_variant(whole) == "OBJECT<>"
+    is_array = F.schema_of_variant(F.try_variant_get(whole, "$.data", "variant")).startswith("ARRAY<")
+    return F.when(empty, F.lit(0)).when(is_array, F.size(data))
 
 
 def response_status(body: Column) -> Column:
