@@ -216,16 +216,17 @@ def run_collection(
     close_after: dt.timedelta = dt.timedelta(hours=1),
     once: bool = True,
 ) -> None:
-    """Parse pages as they land and append observations of each run once it closes.
+    """Parse all pages that have landed, then append the observations of each run that has closed.
 
+    Runs close only after a pass over the backlog, since their pages may lie in any of its files.
     ``close_after`` must exceed the time a run's fetches and retries take.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_pages(store, batch)
-        close_runs(store, close_after)
 
     _run(pages_stream, "append", handle, checkpoint, once)
+    close_runs(store, close_after)
 
 
 # Entry points over a folder of landed tables.
