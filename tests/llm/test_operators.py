@@ -141,8 +141,8 @@ def test_language_and_quality_on_held_out_rows(spark, empty):
     assert len(found) == 402 and held and np.mean([r.lang_pred == "ab"[r.doc_id % 2] for r in held]) > 0.97
     assert {r.lang_pred for r in found if r.doc_id >= 900} == {"und"}
     junk = lambda i: " ".join(word for word in prose(rnd, 8).split() for _ in range(9)) if i % 2 == 0 else prose(rnd, 70)
-    texts = spark.createDataFrame([(i, junk(i)) for i in range(400)] + [(900, None)], "doc_id long, text string")
-    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    texts = spark.createDataFrame([(i, junk(i)) for i in range(900)] + [(900, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(900)], "doc_id long, quality int")
     scored = quality.predict_quality(texts, labels).collect()
     assert np.mean([r.predicted == r.doc_id % 2 for r in scored if r.held_out and r.doc_id < 900]) > 0.95
     assert language_id.predict_languages(empty).count() == quality.predict_quality(empty, labels).count() == 0
