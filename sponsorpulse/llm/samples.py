@@ -25,5 +25,5 @@ def draw(docs: DataFrame, labels: DataFrame, size: int, by_label: bool) -> list[
     keys = [F.pmod(F.xxhash64("doc_id"), F.lit(size)).alias("bucket"), *(["label"] if by_label else [])]
     known = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     drawn = known.groupBy(*keys).agg(F.min(order).alias("first")).select(F.col("first.doc_id").alias("id"), F.col("first.label").alias("label"))
-    rows = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["id"]).select("id", F.coalesce("text", F.lit("")), drawn["label"]).collect()
+    rows = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["id"]).select(drawn["id"], F.coalesce(docs["text"], F.lit("")), drawn["label"]).collect()
     return [(text, label) for _, text, label in sorted(rows)]
