@@ -74,7 +74,8 @@ def drop_boilerplate(
         pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), visible_lines(F.col(html_col)).alias("lines")),
         "lines",
     )
-    common = boilerplate_lines(lines.where("host is not null"), max_share, min_pages)
+    # From a table, the lists are broadcast if small, else adaptive execution can split a huge site's pages.
+    common = staged(boilerplate_lines(lines.where("host is not null"), max_share, min_pages), "boilerplate")
     known = F.coalesce("boilerplate", F.array().cast("array<bigint>"))
     left = F.filter("lines", lambda line: ~F.array_contains("known", F.xxhash64(line)))
     return (

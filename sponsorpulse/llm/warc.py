@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sponsorpulse.llm.staging import staged
+
 #: Longer blocks are split into segments.
 SEGMENT_BYTES = 32 * 1024
 #: Chunks of the transfer coding.
@@ -94,6 +96,8 @@ def write_archives(
     rows = rows.withColumn("sha1", F.sha1("payload"))
     long_enough = F.octet_length("payload") >= min_bytes
     repeated = rows.where(long_enough).groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # From a table, the digests are broadcast if few, else adaptive execution can split a payload with very many copies.
+    repeated = staged(repeated, "repeated-payloads")
     refers_to = F.when(F.col("page_id") != F.col("first"), F.col("first")).alias("refers_to")
     marked = rows.join(repeated, "sha1", "left").select("page_id", "url", "payload", "sha1", refers_to)
 
