@@ -106,9 +106,13 @@ def growth_metrics(stats: DataFrame, sponsors: DataFrame, anchor: dt.date | None
     reduced per key before the dimension join; a key stored on several rows
     repeats its observations uniformly, which leaves maxima and means unchanged.
     """
-    joined = stats.join(_sponsor_keys(sponsors), KEY, "left_semi")
-    anchor_value = joined.agg(F.max("day")).scalar() if anchor is None else F.lit(anchor)
-    with_anchor = joined.withColumn("_anchor", anchor_value)
+    stats = stats.where(F.col(KEY).isNotNull())
+    if anchor is None:
+        newest = stats.groupBy(KEY).agg(F.max("day").alias("day")).join(_sponsor_keys(sponsors), KEY, "left_semi")
+        anchor_value = newest.agg(F.max("day")).scalar()
+    else:
+        anchor_value = F.lit(anchor)
+    with_anchor = stats.withColumn("_anchor", anchor_value)
     anchor_col = F.col("_anchor")
     in_window = with_anchor.where(F.col("day").between(F.date_sub(anchor_col, MONTH_DAYS), anchor_col))
     per_key = in_window.groupBy(KEY).agg(*window_metrics(anchor_col))
@@ -156,11 +160,11 @@ def jobs_daily_total(job_counts: DataFrame, cap: int = CAP) -> DataFrame:
     """Total open jobs per UTC day over sponsors that never reached ``cap``, newest first.
 
     The capped set follows SQL ``NOT IN`` rules (see ``not_in_capped``); it is
-    read with ``num_jobs >= cap`` pushed into the scan.  Kept observations
-    aggregate straight to days, partially on the map side.
+    read with ``num_jobs >= cap`` pushed into the scan.  It is applied to
+    sponsor-days, so a sponsor with very many observations is never shuffled raw.
     """
     obs = job_counts.select(KEY, "num_jobs", "timestamp")
-    kept = not_in_capped(observation_stats(obs), capped_keys(obs, cap))
+    kept = not_in_capped(daily_job_stats(obs), capped_keys(obs, cap))
     return (
         kept.groupBy("day")
         .agg(F.sum("sum_jobs").alias("total_num_jobs"), F.max("max_jobs").alias("_max_jobs"))
@@ -208,7 +212,7 @@ def uncapped_growth(job_counts: DataFrame, sponsors: DataFrame, horizon: str, ca
     """
     base, rate = HORIZONS[horizon]
     obs = job_counts.select(KEY, "num_jobs", "timestamp")
-    kept = not_in_capped(observation_stats(obs), capped_keys(obs, cap))
+    kept = not_in_capped(daily_job_stats(obs), capped_keys(obs, cap))
     metrics = growth_metrics(kept, sponsors)
     cur = F.col("curr_day_num_jobs")
     return metrics.where(F.col("ticker").isNotNull() & (cur.isNotNull() | F.col(base).isNotNull())).select(

@@ -40,8 +40,8 @@ def is_pending() -> Column:
     return F.col("linkedin_source_name").isNull() & F.col("end_date").isNull()
 
 
-def late_stage_industry_studies(studies: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Studies passing the screen, one row per study, values unchanged.
+def screened_studies(studies: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Studies passing the late-stage industry screen, all columns.
 
     The screen: phase "Phase 3" or "Phase 2/Phase 3"; status "Active, not
     recruiting" or "Completed"; class "INDUSTRY"; last update on or after
@@ -50,9 +50,7 @@ def late_stage_industry_studies(studies: DataFrame, as_of: dt.date = DEFAULT_AS_
     folding, so they reach the Parquet scan as pushed filters.
     """
     since = F.add_months(F.lit(as_of), -RECENT_MONTHS)
-    return studies.select(
-        "nct_id", "source", "phase", "overall_status", "source_class", "last_update_submitted_date"
-    ).where(
+    return studies.where(
         F.col("phase").isin(*LATE_STAGE_PHASES)
         & F.col("overall_status").isin(*CLOSING_STATUSES)
         & (F.col("source_class") == F.lit(INDUSTRY_CLASS))
@@ -61,6 +59,13 @@ def late_stage_industry_studies(studies: DataFrame, as_of: dt.date = DEFAULT_AS_
     )
 
 
+def late_stage_industry_studies(studies: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The screened studies, one row per study, with the columns that the screen reads."""
+    return screened_studies(studies, as_of).select(
+        "nct_id", "source", "phase", "overall_status", "source_class", "last_update_submitted_date"
+    )
+
+
 def sponsor_cohort(studies: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Distinct raw sponsor names (byte-exact) with a qualifying study."""
     return (

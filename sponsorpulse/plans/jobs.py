@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from sponsorpulse import CAP
-from sponsorpulse.operators import metrics, pages, securities, sponsors
+from sponsorpulse.operators import metrics, pages, repair, securities, sponsors
 from sponsorpulse.plans.models import refresh_models
 from sponsorpulse.sources.store import LakeStore
 from sponsorpulse.sources.tables import SPONSORS_SCHEMA, STUDIES_SCHEMA, conform_schema
@@ -70,6 +70,21 @@ def delete_pending_sponsors(store: LakeStore) -> DataFrame:
     return store.publish_sponsors(sponsors.delete_pending_sponsors(store.sponsors()))
 
 
+def repair_sponsors(store: LakeStore) -> DataFrame:
+    """Publish the dimension with one row per key and name; return it."""
+    return store.publish_sponsors(repair.repair_sponsors(store.sponsors()))
+
+
+def repair_observations(store: LakeStore) -> DataFrame:
+    """Write the repaired observations, and those of no sponsor to ``quarantine``; return the former.
+
+    Both are new versions of tables of their own; the stored observations stay as they are.
+    """
+    observed, dim = store.job_counts().drop("day"), store.sponsors()
+    store.publish_version("quarantine", repair.foreign_observations(observed, dim))
+    return store.spark.read.parquet(store.publish_version("repaired_job_counts", repair.repair_observations(observed, dim)))
+
+
 def enrich_sponsors(store: LakeStore, responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Apply landed search responses to pending sponsors; return the new dimension version.
 
@@ -131,5 +146,7 @@ __all__ = [
     "ingest_studies",
     "refresh_models",
     "register_sponsors",
+    "repair_observations",
+    "repair_sponsors",
     "resume_job_collection",
 ]

@@ -1,10 +1,8 @@
 """The published models: the silver growth table and the two gold views.
 
 ``silver.jobs_growth`` is rebuilt from all observations on each refresh.  The
-gold views are evaluated on read, so they always reflect the current tables.
-The daily-total view applies the ``NOT IN`` cap rule as an anti join plus a
-one-row summary, so the capped set never has to fit in one broadcast, and
-aggregates the kept observations straight to days.
+gold views are evaluated on read.  Every view names the files of the store that
+published it, so work on another store never changes what it returns.
 """
 
 from __future__ import annotations
@@ -21,29 +19,39 @@ SILVER_GROWTH = ("silver", "jobs_growth")
 GOLD_DAILY_TOTAL = ("gold", "jobs_daily_total")
 GOLD_GROWTH_RATES = ("gold", "jobs_daily_weekly_monthly_growth")
 
-JOBS_DAILY_TOTAL_VIEW = f"""
-WITH capped AS (
-  SELECT DISTINCT figi_primary_key FROM bronze.job_counts WHERE num_jobs >= {CAP}
-), summary AS (
-  SELECT COUNT(1) AS n_capped, COUNT(1) - COUNT(figi_primary_key) AS n_null_capped FROM capped
+
+def daily_total_sql(job_counts: str, cap: int) -> str:
+    """The daily-total model over a query of observations.
+
+    Observations are reduced to (sponsor, day) before the cap rule is applied.
+    """
+    return f"""
+WITH observed AS ({job_counts}), daily AS (
+  SELECT figi_primary_key, day, SUM(num_jobs) AS sum_jobs, MAX(num_jobs) AS max_jobs
+  FROM observed GROUP BY figi_primary_key, day
+), capped AS (
+  SELECT DISTINCT figi_primary_key FROM observed WHERE num_jobs >= {int(cap)}
 ), kept AS (
-  SELECT j.day, j.figi_primary_key, j.num_jobs
-  FROM bronze.job_counts j LEFT ANTI JOIN capped c ON j.figi_primary_key = c.figi_primary_key
+  SELECT d.* FROM daily d LEFT ANTI JOIN capped c ON d.figi_primary_key = c.figi_primary_key
 )
-SELECT k.day, SUM(k.num_jobs) AS total_num_jobs
-FROM kept k CROSS JOIN summary s
-WHERE s.n_capped = 0 OR (s.n_null_capped = 0 AND k.figi_primary_key IS NOT NULL)
-GROUP BY k.day
-HAVING MAX(k.num_jobs) < {CAP}
-ORDER BY k.day DESC
+SELECT day, SUM(sum_jobs) AS total_num_jobs
+FROM kept
+WHERE (SELECT COUNT(1) FROM capped) = 0
+  OR ((SELECT COUNT(1) - COUNT(figi_primary_key) FROM capped) = 0 AND figi_primary_key IS NOT NULL)
+GROUP BY day
+HAVING MAX(max_jobs) < {int(cap)}
+ORDER BY day DESC
 """
 
-JOBS_GROWTH_RATES_VIEW = """
+
+def growth_rates_sql(growth: str) -> str:
+    """Growth rates of listed sponsors over a query of the growth table."""
+    return f"""
 SELECT *,
   try_divide(CAST(curr_day_num_jobs AS DOUBLE) - prev_day_num_jobs, CAST(prev_day_num_jobs AS DOUBLE)) AS daily_growth,
   try_divide(CAST(curr_day_num_jobs AS DOUBLE) - prev_week_num_jobs, prev_week_num_jobs) AS weekly_growth,
   try_divide(CAST(curr_day_num_jobs AS DOUBLE) - prev_month_num_jobs, prev_month_num_jobs) AS monthly_growth
-FROM silver.jobs_growth
+FROM ({growth})
 WHERE ticker IS NOT NULL
 """
 
@@ -79,7 +87,9 @@ def refresh_models(store: LakeStore, cap: int = CAP) -> DataFrame:
     else:
         jobs = store.job_counts_between(anchor - dt.timedelta(days=metrics.MONTH_DAYS), anchor)
     growth = store.materialize(*SILVER_GROWTH, metrics.jobs_growth(jobs, dim, cap, anchor=anchor))
-    store.register_bronze()
-    store.publish_view(*GOLD_DAILY_TOTAL, JOBS_DAILY_TOTAL_VIEW)
-    store.publish_view(*GOLD_GROWTH_RATES, JOBS_GROWTH_RATES_VIEW)
+    store.publish_view("bronze", "sponsors", store.sponsors_sql())
+    store.publish_view("bronze", "job_counts", store.job_counts_sql())
+    store.publish_view(*GOLD_DAILY_TOTAL, daily_total_sql(store.job_counts_sql(), cap))
+    current = store.current_version_path("/".join(SILVER_GROWTH))
+    store.publish_view(*GOLD_GROWTH_RATES, growth_rates_sql(f"SELECT * FROM parquet.`{current}`"))
     return growth

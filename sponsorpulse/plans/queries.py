@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorpulse import CAP
-from sponsorpulse.operators import metrics, observations, pages, securities, sponsors, validation
+from sponsorpulse.operators import metrics, observations, pages, repair, securities, signals, sponsors, validation
 from sponsorpulse.plans import jobs
 from sponsorpulse.plans.models import refresh_models as _refresh_models
 from sponsorpulse.sources.store import session_store
@@ -226,3 +226,38 @@ def daily_refresh_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 def capped_share_by_day(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFrame:
     """Per day, the share of observed sponsors whose count is at the cap."""
     return metrics.capped_share_by_day(_t(spark, data_dir, "job_counts"), cap)
+
+
+# Signals, series and repairs.
+
+
+def ingest_studies(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Archive the landed registry snapshot and make it the store's study table; returns that table."""
+    return jobs.ingest_studies(session_store(spark, "studies"), _t(spark, data_dir, "studies"), jobs.default_run_ts(as_of))
+
+
+def study_hiring_signals(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Late-stage studies of listed sponsors with the sponsor's current hiring growth."""
+    studies = sponsors.screened_studies(_t(spark, data_dir, "studies"), as_of)
+    return signals.study_hiring_signals(studies, jobs_growth_rates(spark, data_dir))
+
+
+def hiring_around_completion(spark: SparkSession, data_dir: str, cap: int = CAP) -> DataFrame:
+    tables = (_t(spark, data_dir, name) for name in ("studies", "sponsors", "job_counts"))
+    return signals.hiring_around_completion(*tables, cap)
+
+
+def daily_job_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.daily_job_panel(_t(spark, data_dir, "job_counts"))
+
+
+def sponsor_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.sponsor_state_history(_t(spark, data_dir, "sponsor_versions"))
+
+
+def repair_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.repair_sponsors(session_store(spark, "repair-sponsors", data_dir))
+
+
+def repair_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.repair_observations(session_store(spark, "repair-observations", data_dir))

@@ -43,6 +43,12 @@ _VERSION = re.compile(r"^version=(\d+)$")
 JOB_COUNTS_STORED_SCHEMA = T.StructType([*JOB_COUNTS_SCHEMA.fields, T.StructField("day", T.DateType())])
 
 
+def _no_rows(schema: T.StructType) -> str:
+    """A query with the columns of ``schema`` and no rows."""
+    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    return f"SELECT {columns} WHERE false"
+
+
 class LakeStore:
     """Versioned sponsor dimension, partitioned observations, archives and model tables."""
 
@@ -105,7 +111,6 @@ class LakeStore:
     def publish_sponsors(self, df: DataFrame) -> DataFrame:
         """Publish a new dimension version and return it as read back."""
         path = self.publish_version("sponsors", conform_schema(df, SPONSORS_SCHEMA))
-        self.register_bronze()
         return self.spark.read.schema(SPONSORS_SCHEMA).parquet(path)
 
     # Observations.
@@ -179,17 +184,20 @@ class LakeStore:
         so their stamps are listed on the driver.
         """
         obs = conform_schema(observations, JOB_COUNTS_SCHEMA)
-        runs = [r[0] for r in obs.select("timestamp").distinct().orderBy("timestamp").collect()]
+        stamp = F.unix_micros("timestamp").alias("run")
+        runs = obs.select("timestamp", stamp).distinct().orderBy("run").collect()
         if not runs:
             return None
-        days = [self._utc(run).date() for run in runs]
-        missing = self.stage(obs.join(self.stored_pairs(min(days), max(days)), [KEY, "timestamp"], "left_anti"))
+        days = [self._utc(run).date() for run, _ in runs]
+        missing = obs.join(self.stored_pairs(min(days), max(days)), [KEY, "timestamp"], "left_anti")
+        # Staged by run, so that each archive reads its own rows only.
+        missing = self.stage(missing.select(*JOB_COUNT_COLUMNS, stamp), "run")
         archived = None
-        for run in runs:
-            rows = self.archive(missing.where(F.col("timestamp") == F.lit(run)), "jobs", "jobs", self._utc(run))
+        for run, micros in runs:
+            own = missing.where(F.col("run") == F.lit(micros)).drop("run")
+            rows = self.archive(own, "jobs", "jobs", self._utc(run))
             archived = rows if archived is None else archived.unionByName(rows)
         self._write_days(archived.withColumn("day", utc_day(archived, "timestamp")))
-        self.register_bronze()
         return archived
 
     @staticmethod
@@ -209,7 +217,6 @@ class LakeStore:
         """Bulk-load observations as they are (repeats kept), partitioned by day."""
         rows = conform_schema(job_counts, JOB_COUNTS_SCHEMA)
         self._write_days(rows.withColumn("day", utc_day(rows, "timestamp")))
-        self.register_bronze()
 
     # Archives.
 
@@ -228,14 +235,16 @@ class LakeStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def stage(self, df: DataFrame) -> DataFrame:
+    def stage(self, df: DataFrame, by: str | None = None) -> DataFrame:
         """Write intermediate rows under ``<root>/_staging`` and read them back.
 
         Cuts the lineage at a reliable copy on shared storage, so a lost
         executor never forces an earlier, nondeterministic step to rerun.
+        With ``by``, the copy is partitioned by that column (the last one).
         """
         path = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+        writer.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     # Catalog: bronze views, silver tables and gold views.
@@ -243,38 +252,32 @@ class LakeStore:
     def _database(self, name: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{self.root}/catalog/{name}'")
 
-    def register_bronze(self) -> None:
-        """Point ``bronze.sponsors`` and ``bronze.job_counts`` at the store's current data.
+    def sponsors_sql(self) -> str:
+        """A query of the current dimension by its path."""
+        path = self.sponsors_path()
+        return _no_rows(SPONSORS_SCHEMA) if path is None else f"SELECT * FROM parquet.`{path}`"
 
-        They are views over file paths, so reading them lists the files then
-        present: appended day partitions are seen without catalog upkeep.
+    def job_counts_sql(self) -> str:
+        """A query of all observations by their paths, with their UTC ``day``.
+
+        Reading it lists the files then present, so appended day partitions are seen.
         """
-        self._database("bronze")
-        sponsors = self.sponsors_path()
-        if sponsors is not None:
-            self.spark.sql(f"CREATE OR REPLACE VIEW bronze.sponsors AS SELECT * FROM parquet.`{sponsors}`")
         cols = ", ".join(f"`{c}`" for c in JOB_COUNT_COLUMNS)
         parts = []
-        if any(n.startswith("day=") for n in self._children(self.job_counts_path)):
+        if self.day_partitions():
             parts.append(f"SELECT {cols}, day FROM parquet.`{self.job_counts_path}`")
         if self.base_job_counts is not None:
             day = "date_from_unix_date(CAST(floor(unix_micros(`timestamp`) / 86400000000) AS INT))"
             parts.append(f"SELECT {cols}, {day} AS day FROM parquet.`{self.base_job_counts}`")
-        if parts:
-            self.spark.sql(f"CREATE OR REPLACE VIEW bronze.job_counts AS {' UNION ALL '.join(parts)}")
+        return " UNION ALL ".join(parts) or _no_rows(JOB_COUNTS_STORED_SCHEMA)
 
     def materialize(self, database: str, table: str, df: DataFrame) -> DataFrame:
-        """Fully refresh a model table: a new version, then the catalog points at it.
+        """Fully refresh a model table: a new version, then its catalog view points at it.
 
-        The table is external, so replacing its definition never removes files.
+        The view is replaced in one step, so readers see the old or the new version.
         """
-        name = f"{database}.{table}"
-        self._database(database)
-        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise RuntimeError(f"{name} exists and is not an external table; refusing to replace it")
         path = self.publish_version(f"{database}/{table}", df)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        self.publish_view(database, table, f"SELECT * FROM parquet.`{path}`")
         return self.spark.read.schema(df.schema).parquet(path)
 
     def publish_view(self, database: str, view: str, sql: str) -> None:
@@ -289,15 +292,15 @@ STORE_ROOT_CONF = "sponsorpulse.store.root"
 def session_store(spark: SparkSession, label: str, data_dir: str | None = None) -> LakeStore:
     """A fresh store for one job run, with a folder of landed tables attached when given.
 
-    It lives under the first folder set of: ``sponsorpulse.store.root``, the
-    session's checkpoint folder, the SQL warehouse folder (on a cluster all
-    three name shared storage).  The landed tables are never written.
+    It lives under ``sponsorpulse.store.root``, else the session's checkpoint
+    folder.  Only a single-process session may do without both; it uses the SQL
+    warehouse folder.  The landed tables are never written.
     """
-    root = (
-        spark.conf.get(STORE_ROOT_CONF, None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    root = spark.conf.get(STORE_ROOT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError(f"set {STORE_ROOT_CONF} or spark.checkpoint.dir to a folder that all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     store_root = f"{root.rstrip('/')}/sponsorpulse/{label}-{uuid.uuid4().hex[:12]}"
     if data_dir is None:
         return LakeStore(spark, store_root)

@@ -36,6 +36,7 @@ from sponsorpulse.sources.tables import (
     JOB_COUNT_COLUMNS,
     JOB_COUNTS_SCHEMA,
     JOB_PAGES_SCHEMA,
+    KEY,
     SECURITY_RESPONSES_SCHEMA,
     table_path,
 )
@@ -118,26 +119,45 @@ def _published(store: LakeStore, table: tuple[str, str], schema: T.StructType) -
 
 # Security responses.
 
+UNDECIDED = "enrichment_pending"  # sponsors that streamed responses decide, in their pending form
+
+
+def _undecided(store: LakeStore, dim: DataFrame) -> DataFrame:
+    """The rows of the dimension that responses decide, as they were while pending.
+
+    They are kept as a table, so that a later response can revise a decision.  Rows whose key
+    has left the dimension are forgotten.
+    """
+    pending = dim.where(sponsors.is_pending() & F.col(KEY).isNotNull())
+    known = store.current_version_path(UNDECIDED)
+    if known is not None:
+        held = store.spark.read.schema(dim.schema).parquet(known).join(dim.select(KEY).distinct(), KEY, "left_semi")
+        pending = held.unionByName(pending.join(held.select(KEY).distinct(), KEY, "left_anti"))
+    return store.spark.read.schema(dim.schema).parquet(store.publish_version(UNDECIDED, pending.select(*dim.columns)))
+
 
 def run_enrichment(store: LakeStore, responses: DataFrame, checkpoint: str, once: bool = True) -> None:
-    """Apply responses to pending sponsors as they land; each change is a new dimension version."""
+    """Apply responses to pending sponsors as they land; each change is a new dimension version.
+
+    Every batch decides all sponsors anew that were pending when first seen, from the latest
+    responses, so the order in which responses land doesn't matter.
+    """
     latest = securities.parsed_responses(responses).groupBy("lookup_key", "security_type").agg(
         securities.latest_response()
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Choices are deterministic and read up to three times; keep them for the batch.
-        choices = securities.choose_security(securities.flatten_latest(batch)).persist()
-        try:
-            dim = store.sponsors()
-            changed = securities.changed_rows(dim, choices)
-            if changed.limit(1).count() == 0:
-                return
-            run_ts = dt.datetime.now(dt.timezone.utc)
-            store.archive(changed, "figi", "figi_update", run_ts)
-            store.publish_sponsors(securities.apply_choices(dim, choices))
-        finally:
-            choices.unpersist()
+        choices = store.stage(securities.choose_security(securities.flatten_latest(batch)))
+        dim = store.sponsors()
+        undecided = _undecided(store, dim)
+        keys = undecided.select(KEY).distinct()
+        before = dim.join(keys, KEY, "left_anti").select(*dim.columns).unionByName(undecided)
+        revised = store.stage(securities.apply_choices(before, choices))
+        changed = revised.exceptAll(dim)
+        if changed.isEmpty() and dim.exceptAll(revised).isEmpty():
+            return
+        store.archive(changed, "figi", "figi_update", dt.datetime.now(dt.timezone.utc))
+        store.publish_sponsors(revised)
 
     _run(latest, "complete", handle, checkpoint, once)
 

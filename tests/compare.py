@@ -7,7 +7,7 @@ import math
 
 import pandas as pd
 
-LANDED_TABLES = ("studies", "sponsors", "job_counts", "security_responses", "job_pages")
+LANDED_TABLES = ("studies", "sponsors", "job_counts", "security_responses", "job_pages", "sponsor_versions")
 
 
 def _norm(v):

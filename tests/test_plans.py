@@ -90,7 +90,11 @@ def _ancestors(lines: list[str], index: int) -> list[str]:
     ],
 )
 def test_observations_are_partially_aggregated_before_any_shuffle(spark, sf001, name):
-    lines = plan(getattr(queries, name)(spark, sf001)).splitlines()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no side were small
+    try:
+        lines = plan(getattr(queries, name)(spark, sf001)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     scans = [i for i, line in enumerate(lines) if "FileScan" in line and "job_counts" in line]
     assert scans
     for i in scans:

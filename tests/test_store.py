@@ -3,8 +3,9 @@
 import datetime as dt
 import os
 
+from sponsorpulse.plans.models import refresh_models
 from sponsorpulse.sources.store import LakeStore
-from sponsorpulse.sources.tables import read_table
+from sponsorpulse.sources.tables import read_table, table_path
 from tests.compare import spark_rows
 
 RUN = dt.datetime(2024, 12, 31, 5, tzinfo=dt.timezone.utc)
@@ -32,3 +33,19 @@ def test_retried_archive_is_written_beside_the_first(spark, scratch, sf001):
     assert sorted(os.listdir(base)) == ["figi_update_12312024_050000.parquet", "figi_update_12312024_050000_retry2.parquet"]
     assert again.count() == 2
     assert spark.read.parquet(os.path.join(base, "figi_update_12312024_050000.parquet")).count() == rows.count()
+
+
+def test_views_belong_to_the_store_that_published_them(spark, scratch, sf001):
+    own = LakeStore(spark, f"{scratch}/a", table_path(sf001, "sponsors"), table_path(sf001, "job_counts"))
+    refresh_models(own)
+    names = ("bronze.sponsors", "bronze.job_counts", "gold.jobs_daily_total", "gold.jobs_daily_weekly_monthly_growth")
+    before = [spark.table(name).count() for name in names]
+    other = LakeStore(spark, f"{scratch}/b")
+    other.publish_sponsors(read_table(spark, sf001, "sponsors").limit(3))
+    other.load_observations(read_table(spark, sf001, "job_counts").limit(3))
+    assert before == [spark.table(name).count() for name in names]
+
+
+def test_models_of_an_empty_store_are_empty(spark, scratch):
+    assert refresh_models(LakeStore(spark, scratch)).count() == 0
+    assert spark.table("gold.jobs_daily_total").count() == 0

@@ -84,3 +84,28 @@ def test_collection_stream_with_restart_equals_batch(spark, scratch, sf001):
     appended = store.job_counts().drop("day").join(runs, "timestamp", "left_semi")
     expected = pages.collect_job_counts(read_table(spark, sf001, "sponsors"), landed)
     assert spark_rows(appended.select(*expected.columns)) == spark_rows(expected)
+
+
+def test_a_later_response_revises_a_streamed_decision(spark, scratch):
+    """Made-up sponsors and responses: two rows share a key, and a hit follows two empty answers."""
+    start = dt.date(2024, 1, 1)
+    rows = [(1, start, "Acme Bio"), (1, start, "Zeta Labs"), (2, start, "Omega Pharma")]
+    dim = spark.createDataFrame(rows, "figi_primary_key long, start_date date, nct_source_name string")
+    store = LakeStore(spark, os.path.join(scratch, "store"))
+    dim = store.publish_sponsors(dim)
+    hit = '{"data": [{"figi": "F1", "name": "ACME", "ticker": "ACM"}]}'
+    answers = [("Acme Bio", '{"data": []}', hit), ("Zeta Labs", None, '{"data": []}')]
+    landing = os.path.join(scratch, "responses")
+    for turn in (0, 1):
+        at = dt.datetime(2024, 1, 2 + turn)
+        landed = [
+            (100 * turn + 10 * i + j, key, kind, at, bodies[turn])
+            for i, (key, *bodies) in enumerate(answers)
+            for j, kind in enumerate(("ADR", "Common Stock"))
+        ]
+        spark.createDataFrame(landed, SECURITY_RESPONSES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(SECURITY_RESPONSES_SCHEMA).parquet(landing)
+        streams.run_enrichment(store, stream, os.path.join(scratch, "ck"))
+    expected = securities.enrich_sponsors(dim, spark.read.parquet(landing))
+    assert spark_rows(store.sponsors()) == spark_rows(expected)
+    assert store.sponsors().where("ticker = 'ACM'").count() == 1
