@@ -119,11 +119,14 @@ class LakeStore:
     def job_counts_path(self) -> str:
         return f"{self.root}/job_counts"
 
+    def _start_job_counts(self) -> None:
+        """Give a store without observations one empty day, so that views over its files know the columns."""
+        if not self.day_partitions():
+            empty = self.spark.createDataFrame([], JOB_COUNTS_SCHEMA)
+            empty.write.mode("append").parquet(f"{self.job_counts_path}/day=1970-01-01")
+
     def _own_job_counts(self) -> DataFrame:
-        if not self.exists(self.job_counts_path):
-            self.spark.createDataFrame([], JOB_COUNTS_STORED_SCHEMA).write.partitionBy("day").mode(
-                "append"
-            ).parquet(self.job_counts_path)
+        self._start_job_counts()
         return self.spark.read.schema(JOB_COUNTS_STORED_SCHEMA).parquet(self.job_counts_path)
 
     def job_counts(self) -> DataFrame:
@@ -263,13 +266,12 @@ class LakeStore:
         Reading it lists the files then present, so appended day partitions are seen.
         """
         cols = ", ".join(f"`{c}`" for c in JOB_COUNT_COLUMNS)
-        parts = []
-        if self.day_partitions():
-            parts.append(f"SELECT {cols}, day FROM parquet.`{self.job_counts_path}`")
+        self._start_job_counts()
+        parts = [f"SELECT {cols}, day FROM parquet.`{self.job_counts_path}`"]
         if self.base_job_counts is not None:
             day = "date_from_unix_date(CAST(floor(unix_micros(`timestamp`) / 86400000000) AS INT))"
             parts.append(f"SELECT {cols}, {day} AS day FROM parquet.`{self.base_job_counts}`")
-        return " UNION ALL ".join(parts) or _no_rows(JOB_COUNTS_STORED_SCHEMA)
+        return " UNION ALL ".join(parts)
 
     def materialize(self, database: str, table: str, df: DataFrame) -> DataFrame:
         """Fully refresh a model table: a new version, then its catalog view points at it.
