@@ -32,7 +32,7 @@ COORDINATES = BANDS * BAND_ROWS
 #: Buckets of so many documents are compared in full.
 SMALL_BUCKET = 8
 #: Documents that a larger bucket draws in each round.
-DRAWS = 4
+DRAWS = 16
 #: Darts per coordinate.  One in exp(DARTS) coordinates stays without.
 DARTS = np.log(COORDINATES) + 3
 
@@ -132,40 +132,58 @@ def _similar(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFr
     return pairs.join(b, "b").join(a, "a").where(alike).select("a", "b")
 
 
+def _centres(large: DataFrame) -> DataFrame:
+    """(bucket, centre): the document of each bucket whose own buckets are the fullest.
+
+    The text that most others derive from shares more bands with them than they do with each
+    other, so it is the one to which most of a large group can be linked.
+    """
+    fullness = large.groupBy(F.col("doc_id").alias("id")).agg(F.sum("n").alias("full"))
+    centre = F.max(F.struct("full", (-F.col("id")).alias("order"), "id"))["id"].alias("centre")
+    return large.join(fullness, large["doc_id"] == fullness["id"]).groupBy("bucket").agg(centre)
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The (doc_id, of) classes after joining those that (a, b) links connect."""
+    a, b = (classes.select(F.col("doc_id").alias(x), F.col("of").alias(f"of_{x}")) for x in "ab")
+    between = links.join(a, "a").join(b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
+    joined = classes.join(components(between), F.col("of") == F.col("id"), "left")
+    return staged(joined.select("doc_id", F.coalesce("component", "of").alias("of")), "classes")
+
+
 def _classes(docs: DataFrame, distinct_texts: DataFrame, min_similarity: float) -> DataFrame:
-    """(id, component) of all distinct texts that have a similar one.
+    """(id, component) of all distinct texts that share a bucket with another.
 
     In a small bucket every two documents are compared, in a larger one every document with the
-    smallest id.  Then come rounds for larger buckets whose documents are still in different
+    central one.  Then come rounds for larger buckets whose documents are still in different
     classes: each bucket draws DRAWS documents by hash, which are compared with the members
     of smaller classes.  As a document is in many buckets, a round tries many such documents on it.  Rounds go on as
     long as they find links.  So a bucket of n documents costs about n comparisons a round, not n * n.
     """
     banded = distinct_texts.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = staged(banded.join(buckets, "bucket"), "buckets")
     ids = members.select("doc_id").distinct()
     sets = staged(_shingle_sets(docs.join(ids.hint("merge"), "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
     small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
     every = small.select("bucket", F.col("doc_id").alias("a")).join(small.select("bucket", F.col("doc_id").alias("b")), "bucket").where("a < b")
-    star = large.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    star = large.join(_centres(large), "bucket").where("doc_id <> centre")
+    star = star.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
     links = staged(_similar(every.select("a", "b").union(star).distinct(), sets, min_similarity), "links")
+    classes = ids.withColumn("of", F.col("doc_id"))
     turn = 0
-    while True:
+    while not links.isEmpty():
         turn += 1
-        classes = components(links)
-        sizes = classes.groupBy(F.col("component").alias("of")).agg(F.count("*").alias("size"))
-        named = large.join(classes.join(sizes, F.col("component") == F.col("of")), large["doc_id"] == classes["id"], "left")
-        named = staged(named.select("bucket", "doc_id", F.coalesce("of", "doc_id").alias("of"), F.coalesce("size", F.lit(1)).alias("size")), "named")
+        classes = _merged(classes, links)
+        sizes = classes.groupBy("of").agg(F.count("*").alias("size"))
+        named = staged(large.select("bucket", "doc_id").join(classes.join(sizes, "of"), "doc_id"), "named")
         part = F.pmod(F.xxhash64(F.lit(turn), "doc_id"), F.lit(DRAWS)).alias("part")
         rank = F.struct("size", "of")  # of two classes, the members of the smaller one are compared
         drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "bucket", "doc_id").alias("order"), "doc_id", rank.alias("rank"))).alias("drawn")
         apart = named.join(named.groupBy("bucket", part).agg(drawn), "bucket").where(rank < F.col("drawn.rank"))
         pairs = apart.select(F.least("doc_id", "drawn.doc_id").alias("a"), F.greatest("doc_id", "drawn.doc_id").alias("b")).distinct()
-        found = staged(_similar(pairs, sets, min_similarity), "links")
-        if found.isEmpty():
-            return classes
-        links = links.union(found)
+        links = staged(_similar(pairs, sets, min_similarity), "links")
+    return classes.select(F.col("doc_id").alias("id"), F.col("of").alias("component"))
 
 
 def find_near_copies(
