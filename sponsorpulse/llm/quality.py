@@ -69,19 +69,23 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.diff(np.searchsorted(starts[kept], ends, side="right"), prepend=0)
 
 
-def word_vectors(buckets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sums of the neighbours' index vectors for every bucket, scaled to length one."""
+def word_vectors(blocks: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Sums of the neighbours' index vectors for every bucket, scaled to length one.
+
+    Each block holds the tokens of some texts, as ``tokens`` returns them.
+    """
     n = 1 << TOKEN_BITS
     seeds = mix64(np.arange(n * ENTRIES, dtype=np.uint64)).reshape(n, ENTRIES)
     index = np.zeros((n, DIMENSIONS), np.float32)
     np.add.at(index, (np.arange(n)[:, None], (seeds % DIMENSIONS).astype(int)), np.where(seeds >> np.uint64(63), 1.0, -1.0))
-    owner = np.repeat(np.arange(len(sizes)), sizes)
     vectors = np.zeros((n, DIMENSIONS))
-    for gap in range(1, NEIGHBOURS + 1):
-        near = owner[gap:] == owner[:-gap]
-        for a, b in ((buckets[:-gap][near], buckets[gap:][near]), (buckets[gap:][near], buckets[:-gap][near])):
-            for d in range(DIMENSIONS):
-                vectors[:, d] += np.bincount(a, index[b, d], n)
+    for buckets, sizes in blocks:
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        for gap in range(1, NEIGHBOURS + 1):
+            near = owner[gap:] == owner[:-gap]
+            for a, b in ((buckets[:-gap][near], buckets[gap:][near]), (buckets[gap:][near], buckets[:-gap][near])):
+                for d in range(DIMENSIONS):
+                    vectors[:, d] += np.bincount(a, index[b, d], n)
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
@@ -127,9 +131,10 @@ def train(sample: list[tuple[str, int]], seed: int = 0) -> QualityModel | None:
     if not sample:
         return None
     rng = np.random.default_rng(seed)
-    buckets, sizes = tokens([t for t, _ in sample])
-    vectors = word_vectors(buckets, sizes)
-    x, y = pool(vectors, buckets, sizes), np.array([float(label) for _, label in sample])
+    texts = pa.RecordBatch.from_pydict({"text": pa.array([t for t, _ in sample], pa.large_string())})
+    blocks = [tokens(part) for _, part in text_blocks([texts], "text")]
+    vectors = word_vectors(blocks)
+    x, y = np.vstack([pool(vectors, *block) for block in blocks]), np.array([float(label) for _, label in sample])
     center, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
     x = (x - center) / scale
     order = rng.permutation(len(y))
