@@ -9,13 +9,21 @@ from __future__ import annotations
 
 from importlib import resources
 
+#: Queries that return what another one does, by another way.
+SAME_RESULT = {
+    "refresh_models": "jobs_growth",
+    "stream_enrich_sponsors": "enrich_sponsors",
+    "stream_jobs_daily_total": "jobs_daily_total",
+    "stream_jobs_growth": "jobs_growth",
+}
+
 
 def available() -> list[str]:
     """Names of the queries that have a reference statement."""
     folder = resources.files(__package__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted([*SAME_RESULT, *(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))])
 
 
 def statement(name: str) -> str:
     """The reference statement for query ``name``."""
-    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
+    return resources.files(__package__).joinpath("sql", f"{SAME_RESULT.get(name, name)}.sql").read_text()

@@ -8,8 +8,16 @@ STUDY_ID_DIGITS = 8
 """Registry study ids are "NCT" followed by eight digits."""
 
 
-def study_id_slices(slices: int, column: str = "nct_id", digits: int = STUDY_ID_DIGITS) -> list[str]:
-    """WHERE clauses splitting study ids into ``slices`` contiguous ranges of their number.
+def study_number(study_id: str | None, default: int) -> int:
+    """The number in a study id; ``default`` for anything else."""
+    digits = (study_id or "").removeprefix("NCT")
+    return int(digits) if digits.isdecimal() and len(digits) == STUDY_ID_DIGITS else default
+
+
+def study_id_slices(
+    slices: int, first: int = 0, last: int = 10**STUDY_ID_DIGITS - 1, column: str = "nct_id", digits: int = STUDY_ID_DIGITS
+) -> list[str]:
+    """WHERE clauses splitting the study numbers ``first`` to ``last`` into ``slices`` equal ranges.
 
     The clauses compare the id text with fixed-width bounds, so the database
     can use its index on the id, and together they cover every id exactly
@@ -18,8 +26,8 @@ def study_id_slices(slices: int, column: str = "nct_id", digits: int = STUDY_ID_
     """
     if slices < 1:
         raise ValueError("slices must be at least 1")
-    span = 10**digits
-    bounds = [f"NCT{(span * i) // slices:0{digits}d}" for i in range(1, slices)]
+    span = last - first + 1
+    bounds = [f"NCT{first + (span * i) // slices:0{digits}d}" for i in range(1, slices)]
     clauses = []
     for i in range(slices):
         lo = f"{column} >= '{bounds[i - 1]}'" if i > 0 else None
@@ -39,8 +47,11 @@ def jdbc_scan(
 ) -> DataFrame:
     """The whole table, read by ``slices`` concurrent queries over study-id ranges.
 
-    Study ids are dense within a few leading digits, so slices of the number
-    space can be uneven; adaptive execution rebalances what follows.
+    The ranges divide the span between the table's smallest and largest id, which the database
+    reads from its index, so that ids crowded into one corner of the number space still spread.
     """
     props = {"fetchsize": str(fetch_size), **(properties or {})}
-    return spark.read.jdbc(url, table, predicates=study_id_slices(slices), properties=props)
+    ends = f"(SELECT MIN(nct_id) AS first_id, MAX(nct_id) AS last_id FROM {table}) id_range"
+    first_id, last_id = spark.read.jdbc(url, ends, properties=props).first()
+    first, last = study_number(first_id, 0), study_number(last_id, 10**STUDY_ID_DIGITS - 1)
+    return spark.read.jdbc(url, table, predicates=study_id_slices(slices, first, last), properties=props)

@@ -103,3 +103,15 @@ def test_study_id_slices_cover_every_id_once():
 
     for v in ids:
         assert sum(holds(c, v) for c in clauses) == 1, v
+
+
+def test_study_id_slices_divide_the_range_in_use():
+    from sponsorpulse.sources.jdbc import study_id_slices, study_number
+
+    first, last = study_number("NCT01000000", 0), study_number("NCT01017999", 0)
+    assert study_id_slices(3, first, last) == [
+        "(nct_id < 'NCT01006000') OR nct_id IS NULL",
+        "nct_id >= 'NCT01006000' AND nct_id < 'NCT01012000'",
+        "nct_id >= 'NCT01012000'",
+    ]
+    assert study_number(None, 7) == study_number("other", 7) == 7
