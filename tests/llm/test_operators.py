@@ -50,21 +50,39 @@ def test_exact_copies_match_grouping_by_hand(docs, empty):
     assert exact_dedup.find_copies(empty).count() == exact_dedup.drop_copies(empty).count() == 0
 
 
+def near_classes(rows: dict[int, str]) -> dict[int, int]:
+    """The smallest id that each text is linked to, by comparing all pairs."""
+    sets = {i: set(near_dedup.numbered_shingles(w).tolist()) for i, w in zip(rows, near_dedup.word_hashes([*rows.values()]))}
+    links = [(a, b) for a in rows for b in rows if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    name, before = {i: i for i in rows}, None
+    while name != before:
+        before = dict(name)
+        for a, b in links:
+            name[a] = name[b] = min(name[a], name[b])
+    return name
+
+
 def test_near_copies_match_all_pairs(docs, empty):
     rows = {r.doc_id: r.text or "" for r in docs.collect()}
-    sets = {i: set(near_dedup.numbered_shingles(w).tolist()) for i, w in zip(rows, near_dedup.word_hashes([*rows.values()]))}
-    name = {i: i for i in rows}
-    for _ in rows:
-        for a in rows:
-            for b in rows:
-                if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
-                    name[a] = name[b] = min(name[a], name[b])
-        if all(name[name[i]] == name[i] for i in name):
-            break
-    assert {r.doc_id: r.class_id for r in near_dedup.find_near_copies(docs).collect()} == name
+    assert {r.doc_id: r.class_id for r in near_dedup.find_near_copies(docs).collect()} == near_classes(rows)
     assert near_dedup.find_near_copies(empty).count() == 0
 
 
+def test_near_copies_link_a_large_group_of_edited_texts(spark):
+    rnd = random.Random(3)
+    words = prose(rnd, 150).split()
+    rows = {0: prose(rnd, 150)}
+    for i in range(1, 80):
+        edited = list(words)
+        for at in rnd.sample(range(150), rnd.randint(0, 8)):
+            edited[at] = f"edit{i}"
+        rows[i] = " ".join(edited)
+    expected = near_classes(rows)
+    assert 2 < len(set(expected.values())) < 60  # some edits go too far, most do not
+    table = spark.createDataFrame([*rows.items()], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.find_near_copies(table).collect()} == expected
+
+
 def test_mix_reaches_targets(docs, empty):
     rows = mixing.mix_rates(docs).collect()
     sources = {r.doc_id: r.source for r in docs.collect()}
