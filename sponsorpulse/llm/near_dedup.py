@@ -195,6 +195,9 @@ def find_near_copies(
     once.  Texts shorter than a shingle are compared as a whole; null and blank texts are copies of
     each other.  Rows that repeat an id with different texts connect the classes of both.  An empty
     table gives an empty result.
+
+    Buckets of more than SMALL_BUCKET texts are searched in rounds until one finds no link, so a
+    text that is similar to only a few of a large group may, rarely, stay in a class of its own.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = staged(_sketches(docs), "sketches")
