@@ -31,8 +31,12 @@ BAND_ROWS = 5
 COORDINATES = BANDS * BAND_ROWS
 #: Buckets of so many documents are compared in full.
 SMALL_BUCKET = 8
-#: Documents that a larger bucket draws in each round.
-DRAWS = 16
+#: Shingles of the texts that a task compares at once come in two parts of about this many each ...
+PART_SHINGLES = 1 << 16
+#: ... where a shorter text counts as one of so many, which bounds the number of pairs.
+LEAST_SHINGLES = 128
+#: Shingles that are looked up in all texts of two parts at a time.
+COLUMNS = 4096
 #: Darts per coordinate.  One in exp(DARTS) coordinates stays without.
 DARTS = np.log(COORDINATES) + 3
 
@@ -143,22 +147,80 @@ def _centres(large: DataFrame) -> DataFrame:
     return large.join(fullness, large["doc_id"] == fullness["id"]).groupBy("bucket").agg(centre)
 
 
+def spanning_links(shingles: np.ndarray, sizes: np.ndarray, classes: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Pairs of classes, enough to connect all that similar texts connect; every two texts are compared.
+
+    ``shingles`` has those of all texts one after the other, ``sizes`` how many each text has.
+    The shingles that two texts share are counted for all pairs at once, as a product of matrices.
+    """
+    n = len(sizes)
+    _, column, seen = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = seen > 1
+    row, column = np.repeat(np.arange(n), sizes)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    common = np.zeros((n, n), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        now = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        has = np.zeros((n, COLUMNS), np.float32)
+        has[row[now], column[now] - start] = 1
+        common += has @ has.T
+    common = common.astype(np.float64)
+    near = (common >= min_similarity * (sizes[:, None] + sizes - common)) | (classes[:, None] == classes)
+    links, left = [], np.ones(n, bool)
+    for start in range(n):
+        todo = [start] if left[start] else []
+        left[start] = False
+        while todo:
+            at = todo.pop()
+            found = np.flatnonzero(near[at] & left)
+            left[found] = False
+            links += [(classes[at], classes[x]) for x in found if classes[x] != classes[at]]
+            todo += found.tolist()
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
+def _links_between(large: DataFrame, classes: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """(a, b) links that connect all classes with similar texts in a common bucket.
+
+    A bucket is dealt into parts, those of its main class apart from the rest, and every two parts
+    meet in a task, except two of the main class.  So what is left to compare in a group that is
+    already one class are its few other texts with all.
+    """
+    weight = F.greatest(F.size("shingles"), F.lit(LEAST_SHINGLES)).cast("long").alias("weight")
+    named = staged(large.select("bucket", "doc_id").join(classes, "doc_id").join(sets.select("doc_id", weight), "doc_id"), "named")
+    held = named.groupBy("bucket", "of").agg(F.sum("weight").alias("held"))
+    buckets = held.groupBy("bucket").agg(F.max(F.struct("held", "of")).alias("main"), F.sum("held").alias("all")).where("all > main.held")
+    n_rest = F.ceil((F.col("all") - F.col("main.held")) / PART_SHINGLES)
+    n_main = F.ceil(F.col("main.held") / PART_SHINGLES)
+    buckets = buckets.select("bucket", F.col("main.of").alias("main"), n_rest.alias("n_rest"), n_main.alias("n_main"))
+    in_main, draw = F.col("of") == F.col("main"), F.xxhash64("doc_id")
+    part = F.when(in_main, F.col("n_rest") + F.pmod(draw, "n_main")).otherwise(F.pmod(draw, "n_rest"))
+    meets = F.sequence(F.lit(0).cast("long"), F.col("n_rest") - 1 + F.when(in_main, 0).otherwise(F.col("n_main")))
+    dealt = named.join(buckets, "bucket").select("bucket", "doc_id", "of", part.alias("part"), F.explode(meets).alias("other")).where("part <> other")
+    dealt = dealt.select("bucket", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "doc_id", "of")
+
+    def run(texts: pa.Table) -> pa.Table:
+        lists = texts.column("shingles").combine_chunks()
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        links = spanning_links(lists.flatten().to_numpy(), sizes, texts.column("of").to_numpy(), min_similarity)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return dealt.join(sets, "doc_id").select("bucket", "one", "two", "of", "shingles").groupBy("bucket", "one", "two").applyInArrow(run, "a long, b long")
+
+
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     """The (doc_id, of) classes after joining those that (a, b) links connect."""
-    a, b = (classes.select(F.col("doc_id").alias(x), F.col("of").alias(f"of_{x}")) for x in "ab")
-    between = links.join(a, "a").join(b, "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct()
-    joined = classes.join(components(between), F.col("of") == F.col("id"), "left")
+    joined = classes.join(components(links), F.col("of") == F.col("id"), "left")
     return staged(joined.select("doc_id", F.coalesce("component", "of").alias("of")), "classes")
 
 
 def _classes(docs: DataFrame, distinct_texts: DataFrame, min_similarity: float) -> DataFrame:
     """(id, component) of all distinct texts that share a bucket with another.
 
-    In a small bucket every two documents are compared, in a larger one every document with the
-    central one.  Then come rounds for larger buckets whose documents are still in different
-    classes: each bucket draws DRAWS documents by hash, which are compared with the members
-    of smaller classes.  As a document is in many buckets, a round tries many such documents on it.  Rounds go on as
-    long as they find links.  So a bucket of n documents costs about n comparisons a round, not n * n.
+    In a small bucket every two documents are compared, in a larger one first every document with
+    the central one, which makes one class of most of a group that derives from one text.  Then
+    all documents of a larger bucket that are still in different classes are compared.
     """
     banded = distinct_texts.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -169,20 +231,9 @@ def _classes(docs: DataFrame, distinct_texts: DataFrame, min_similarity: float)
     every = small.select("bucket", F.col("doc_id").alias("a")).join(small.select("bucket", F.col("doc_id").alias("b")), "bucket").where("a < b")
     star = large.join(_centres(large), "bucket").where("doc_id <> centre")
     star = star.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
-    links = staged(_similar(every.select("a", "b").union(star).distinct(), sets, min_similarity), "links")
-    classes = ids.withColumn("of", F.col("doc_id"))
-    turn = 0
-    while not links.isEmpty():
-        turn += 1
-        classes = _merged(classes, links)
-        sizes = classes.groupBy("of").agg(F.count("*").alias("size"))
-        named = staged(large.select("bucket", "doc_id").join(classes.join(sizes, "of"), "doc_id"), "named")
-        part = F.pmod(F.xxhash64(F.lit(turn), "doc_id"), F.lit(DRAWS)).alias("part")
-        rank = F.struct("size", "of")  # of two classes, the members of the smaller one are compared
-        drawn = F.min(F.struct(F.xxhash64(F.lit(turn), "bucket", "doc_id").alias("order"), "doc_id", rank.alias("rank"))).alias("drawn")
-        apart = named.join(named.groupBy("bucket", part).agg(drawn), "bucket").where(rank < F.col("drawn.rank"))
-        pairs = apart.select(F.least("doc_id", "drawn.doc_id").alias("a"), F.greatest("doc_id", "drawn.doc_id").alias("b")).distinct()
-        links = staged(_similar(pairs, sets, min_similarity), "links")
+    links = _similar(every.select("a", "b").union(star).distinct(), sets, min_similarity)
+    classes = _merged(ids.withColumn("of", F.col("doc_id")), links)
+    classes = _merged(classes, _links_between(large, classes, sets, min_similarity))
     return classes.select(F.col("doc_id").alias("id"), F.col("of").alias("component"))
 
 
@@ -196,8 +247,8 @@ def find_near_copies(
     each other.  Rows that repeat an id with different texts connect the classes of both.  An empty
     table gives an empty result.
 
-    Buckets of more than SMALL_BUCKET texts are searched in rounds until one finds no link, so a
-    text that is similar to only a few of a large group may, rarely, stay in a class of its own.
+    All texts that share a band are compared, unless they are in one class already.  In a large
+    group of texts that are just not similar enough, that takes time with the square of its size.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = staged(_sketches(docs), "sketches")

@@ -83,6 +83,16 @@ def test_near_copies_link_a_large_group_of_edited_texts(spark):
     assert {r.doc_id: r.class_id for r in near_dedup.find_near_copies(table).collect()} == expected
 
 
+def test_every_two_texts_of_a_large_bucket_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PART_SHINGLES", 1 << 10)  # so that the bucket is compared in several parts
+    rnd = random.Random(8)
+    rows = {i: prose(rnd, 100) for i in range(40)}
+    rows |= {9: rows[5] + " more", 31: rows[30] + " more", 32: rows[30] + " again"}
+    table = spark.createDataFrame([*rows.items()], "doc_id long, text string")
+    found = near_dedup._classes(table, table.selectExpr("doc_id", "array(1L) AS bands"), 0.8)
+    assert {r.id: r.component for r in found.collect()} == {**{i: i for i in rows}, 9: 5, 31: 30, 32: 30}
+
+
 def test_mix_reaches_targets(docs, empty):
     rows = mixing.mix_rates(docs).collect()
     sources = {r.doc_id: r.source for r in docs.collect()}
