@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorpulse.llm.blocks import mix64, text_blocks
@@ -101,7 +101,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, words, bands): a hash of the sequence of words, and the band keys."""
+    """(doc_id, key, words, bands): a hash of the sequence of words, and the band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in text_blocks(batches, "text"):
@@ -110,27 +110,28 @@ def _sketches(docs: DataFrame) -> DataFrame:
             bands = np.concatenate([band_keys(numbered_shingles(w)) for w in words]).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * BANDS, pa.int32()), pa.array(bands))
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(np.array(whole, np.uint64).view(np.int64)), lists], names=["doc_id", "words", "bands"]
+                [block.column("doc_id"), block.column("key"), pa.array(np.array(whole, np.uint64).view(np.int64)), lists],
+                names=["doc_id", "key", "words", "bands"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, words long, bands array<long>")
+    return docs.mapInArrow(run, "doc_id long, key long, words long, bands array<long>")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, shingles): hashes of all numbered shingles of each document."""
+    """(key, shingles): hashes of all numbered shingles of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in text_blocks(batches, "text"):
             found = [(numbered_shingles(w) >> np.uint64(32)).astype(np.uint32).view(np.int32) for w in word_hashes(texts)]
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists], names=["doc_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([block.column("key"), lists], names=["key", "shingles"])
 
-    return docs.mapInArrow(run, "doc_id long, shingles array<int>")
+    return docs.mapInArrow(run, "key long, shingles array<int>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     """The (a, b) pairs whose documents share enough of their shingles."""
-    a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    a, b = (sets.select(F.col("key").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     alike = common >= min_similarity * (F.size("of_a") + F.size("of_b") - common)
     return pairs.join(b, "b").join(a, "a").where(alike).select("a", "b")
@@ -142,9 +143,9 @@ def _centres(large: DataFrame) -> DataFrame:
     The text that most others derive from shares more bands with them than they do with each
     other, so it is the one to which most of a large group can be linked.
     """
-    fullness = large.groupBy(F.col("doc_id").alias("id")).agg(F.sum("n").alias("full"))
-    centre = F.max(F.struct("full", (-F.col("id")).alias("order"), "id"))["id"].alias("centre")
-    return large.join(fullness, large["doc_id"] == fullness["id"]).groupBy("bucket").agg(centre)
+    fullness = large.groupBy(F.col("key").alias("id")).agg(F.sum("n").alias("full"))
+    centre = F.max(F.struct("full", "id"))["id"].alias("centre")
+    return large.join(fullness, large["key"] == fullness["id"]).groupBy("bucket").agg(centre)
 
 
 def spanning_links(shingles: np.ndarray, sizes: np.ndarray, classes: np.ndarray, min_similarity: float) -> np.ndarray:
@@ -188,17 +189,17 @@ def _links_between(large: DataFrame, classes: DataFrame, sets: DataFrame, min_si
     already one class are its few other texts with all.
     """
     weight = F.greatest(F.size("shingles"), F.lit(LEAST_SHINGLES)).cast("long").alias("weight")
-    named = staged(large.select("bucket", "doc_id").join(classes, "doc_id").join(sets.select("doc_id", weight), "doc_id"), "named")
+    named = staged(large.select("bucket", "key").join(classes, "key").join(sets.select("key", weight), "key"), "named")
     held = named.groupBy("bucket", "of").agg(F.sum("weight").alias("held"))
     buckets = held.groupBy("bucket").agg(F.max(F.struct("held", "of")).alias("main"), F.sum("held").alias("all")).where("all > main.held")
     n_rest = F.ceil((F.col("all") - F.col("main.held")) / PART_SHINGLES)
     n_main = F.ceil(F.col("main.held") / PART_SHINGLES)
     buckets = buckets.select("bucket", F.col("main.of").alias("main"), n_rest.alias("n_rest"), n_main.alias("n_main"))
-    in_main, draw = F.col("of") == F.col("main"), F.xxhash64("doc_id")
+    in_main, draw = F.col("of") == F.col("main"), F.xxhash64("key")
     part = F.when(in_main, F.col("n_rest") + F.pmod(draw, "n_main")).otherwise(F.pmod(draw, "n_rest"))
     meets = F.sequence(F.lit(0).cast("long"), F.col("n_rest") - 1 + F.when(in_main, 0).otherwise(F.col("n_main")))
-    dealt = named.join(buckets, "bucket").select("bucket", "doc_id", "of", part.alias("part"), F.explode(meets).alias("other")).where("part <> other")
-    dealt = dealt.select("bucket", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "doc_id", "of")
+    dealt = named.join(buckets, "bucket").select("bucket", "key", "of", part.alias("part"), F.explode(meets).alias("other")).where("part <> other")
+    dealt = dealt.select("bucket", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "key", "of")
 
     def run(texts: pa.Table) -> pa.Table:
         lists = texts.column("shingles").combine_chunks()
@@ -206,13 +207,13 @@ def _links_between(large: DataFrame, classes: DataFrame, sets: DataFrame, min_si
         links = spanning_links(lists.flatten().to_numpy(), sizes, texts.column("of").to_numpy(), min_similarity)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    return dealt.join(sets, "doc_id").select("bucket", "one", "two", "of", "shingles").groupBy("bucket", "one", "two").applyInArrow(run, "a long, b long")
+    return dealt.join(sets, "key").select("bucket", "one", "two", "of", "shingles").groupBy("bucket", "one", "two").applyInArrow(run, "a long, b long")
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The (doc_id, of) classes after joining those that (a, b) links connect."""
+    """The (key, of) classes after joining those that (a, b) links connect."""
     joined = classes.join(components(links), F.col("of") == F.col("id"), "left")
-    return staged(joined.select("doc_id", F.coalesce("component", "of").alias("of")), "classes")
+    return staged(joined.select("key", F.coalesce("component", "of").alias("of")), "classes")
 
 
 def _classes(docs: DataFrame, distinct_texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -222,19 +223,38 @@ def _classes(docs: DataFrame, distinct_texts: DataFrame, min_similarity: float)
     the central one, which makes one class of most of a group that derives from one text.  Then
     all documents of a larger bucket that are still in different classes are compared.
     """
-    banded = distinct_texts.select("doc_id", F.explode("bands").alias("bucket"))
+    banded = distinct_texts.select("key", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = staged(banded.join(buckets, "bucket"), "buckets")
-    ids = members.select("doc_id").distinct()
-    sets = staged(_shingle_sets(docs.join(ids.hint("merge"), "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
+    ids = members.select("key").distinct()
+    sets = staged(_shingle_sets(docs.join(ids.hint("merge"), "key", "left_semi")).dropDuplicates(["key"]), "shingles")
     small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
-    every = small.select("bucket", F.col("doc_id").alias("a")).join(small.select("bucket", F.col("doc_id").alias("b")), "bucket").where("a < b")
-    star = large.join(_centres(large), "bucket").where("doc_id <> centre")
-    star = star.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+    every = small.select("bucket", F.col("key").alias("a")).join(small.select("bucket", F.col("key").alias("b")), "bucket").where("a < b")
+    star = large.join(_centres(large), "bucket").where("key <> centre")
+    star = star.select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b"))
     links = _similar(every.select("a", "b").union(star).distinct(), sets, min_similarity)
-    classes = _merged(ids.withColumn("of", F.col("doc_id")), links)
+    classes = _merged(ids.withColumn("of", F.col("key")), links)
     classes = _merged(classes, _links_between(large, classes, sets, min_similarity))
-    return classes.select(F.col("doc_id").alias("id"), F.col("of").alias("component"))
+    return classes.select(F.col("key").alias("id"), F.col("of").alias("component"))
+
+
+def _row_key(doc_id: Column, text: Column) -> Column:
+    """Tells rows apart that have no id or repeat one; only rows with the same id and text share a key."""
+    return F.xxhash64(doc_id.isNull(), doc_id, text.isNull(), text)
+
+
+def _kept_keys(docs: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, key, words) of each row, and (words, class_id, kept_key) of each distinct text."""
+    docs = docs.withColumn("key", _row_key(F.col("doc_id"), F.col("text")))
+    sketches = staged(_sketches(docs), "sketches")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key", "bands")).alias("first")
+    texts = staged(sketches.groupBy("words").agg(first).select("words", "first.*"), "texts")
+    classes = _classes(docs, texts, min_similarity)
+    named = texts.join(classes, texts["key"] == classes["id"], "left").withColumn("class", F.coalesce("component", "key"))
+    named = staged(named.select("words", "class", "nameless", "doc_id", "key"), "named")
+    kept = named.groupBy("class").agg(F.min(F.struct("nameless", "doc_id", "key")).alias("kept"))
+    kept = named.join(kept, "class").select("words", F.col("kept.doc_id").alias("class_id"), F.col("kept.key").alias("kept_key"))
+    return sketches.select("doc_id", "key", "words"), kept
 
 
 def find_near_copies(
@@ -244,24 +264,22 @@ def find_near_copies(
 
     Documents with the same words are one text from the start, so thousands of copies are compared
     once.  Texts shorter than a shingle are compared as a whole; null and blank texts are copies of
-    each other.  Rows that repeat an id with different texts connect the classes of both.  An empty
-    table gives an empty result.
+    each other.  An empty table gives an empty result.
+
+    A document without an id is one like any other, but is kept only if no document of its class
+    has an id; the class_id is then null.  Rows that repeat an id with different texts are different
+    documents.  Rows that repeat both are one document, so kept is the same for all of them.
 
     All texts that share a band are compared, unless they are in one class already.  In a large
     group of texts that are just not similar enough, that takes time with the square of its size.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = staged(_sketches(docs), "sketches")
-    texts = sketches.groupBy("words").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("words", "first.*")
-    texts = staged(texts, "texts")
-    classes = _classes(docs, texts, min_similarity)
-    named = texts.join(classes, texts["doc_id"] == classes["id"], "left").select("words", F.coalesce("component", "doc_id").alias("class_id"))
-    return sketches.join(named, "words").select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    rows, kept = _kept_keys(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), min_similarity)
+    return rows.join(kept, "words").select("doc_id", "class_id", (F.col("key") == F.col("kept_key")).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """The documents, all columns, with one document of each class."""
-    kept = find_near_copies(docs, min_similarity=min_similarity).where("kept").select(F.col("doc_id").alias("id"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"))
-    repeat = F.row_number().over(Window.partitionBy("row_id").orderBy(F.lit(0)))
-    return rows.join(kept, rows["row_id"] == kept["id"], "left_semi").withColumn("repeat", repeat).where("repeat = 1").select("row.*")
+    """The documents, all columns, with one document of each class; see find_near_copies for which."""
+    _, kept = _kept_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), min_similarity)
+    rows = docs.select(F.struct("*").alias("row"), _row_key(F.col("doc_id").cast("long"), F.col("text")).alias("row_key"))
+    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))
+    return rows.join(kept, rows["row_key"] == kept["kept_key"], "left_semi").withColumn("repeat", repeat).where("repeat = 1").select("row.*")

@@ -89,10 +89,22 @@ def test_every_two_texts_of_a_large_bucket_are_compared(spark, monkeypatch):
     rows = {i: prose(rnd, 100) for i in range(40)}
     rows |= {9: rows[5] + " more", 31: rows[30] + " more", 32: rows[30] + " again"}
     table = spark.createDataFrame([*rows.items()], "doc_id long, text string")
-    found = near_dedup._classes(table, table.selectExpr("doc_id", "array(1L) AS bands"), 0.8)
+    found = near_dedup._classes(table.withColumnRenamed("doc_id", "key"), table.selectExpr("doc_id AS key", "array(1L) AS bands"), 0.8)
     assert {r.id: r.component for r in found.collect()} == {**{i: i for i in rows}, 9: 5, 31: 30, 32: 30}
 
 
+def test_near_copies_without_an_id_or_with_a_repeated_one(spark):
+    rnd = random.Random(9)
+    a, b, c, d = (prose(rnd, 100) for _ in range(4))
+    rows = [(None, a), (3, a), (4, a + " more"), (None, b), (None, b + " more"), (7, c), (7, d), (7, d), (8, d + " more")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text) for r in near_dedup.drop_near_copies(table).collect()]
+    assert len(left) == 4 and {(3, a), (7, c), (7, d)} < {*left}
+    assert {*left} - {(3, a), (7, c), (7, d)} < {(None, b), (None, b + " more")}
+    found = near_dedup.find_near_copies(table).collect()
+    assert len(found) == len(rows) and {(r.doc_id, r.class_id) for r in found} == {(None, 3), (3, 3), (4, 3), (None, None), (7, 7), (8, 7)}
+
+
 def test_mix_reaches_targets(docs, empty):
     rows = mixing.mix_rates(docs).collect()
     sources = {r.doc_id: r.source for r in docs.collect()}
