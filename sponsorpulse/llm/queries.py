@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sponsorpulse.llm import bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, order_minhash, passage_dedup, quality, warc
-from sponsorpulse.llm.staging import new_folder
+from sponsorpulse.llm import bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, order_minhash, passage_dedup, quality, warc, whitening
+from sponsorpulse.llm.staging import new_folder, staged
 from sponsorpulse.sources.tables import read_table
 
 
@@ -64,3 +64,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding projected on the strongest principal components of all distinct ones."""
+    vectors = staged(whitening.fixed_point(read_table(spark, data_dir, "embeddings")), "fixed-point")
+    return whitening.whiten(vectors, whitening.fit(vectors))
