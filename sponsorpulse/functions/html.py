@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -43,14 +44,22 @@ def visible_html(html: Column) -> Column:
     return F.regexp_replace(html, F.lit(_HIDDEN), F.lit(""))
 
 
-def element_pattern(tag: str, css_class: str) -> str:
-    """Regex for the opening tag of ``tag`` elements whose class list holds ``css_class``.
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def element_pattern(tag: str, css_class: str | None) -> str:
+    """Regex for the opening tag of ``tag`` elements whose class list holds ``css_class``, or of all of them.
 
     The class must be a whole token of the attribute value: other classes may
     surround it, either quote style may be used, and a class that merely starts
     with the name does not count.
     """
-    t, c = re.escape(tag), re.escape(css_class)
+    t = re.escape(tag)
+    if css_class is None:
+        return rf"(?is)<{t}(?:[\s/][^>]*)?>"
+    c = re.escape(css_class)
     value = (
         rf'(?:"(?:[^"]*\s)?{c}(?:\s[^"]*)?"'
         rf"|'(?:[^']*\s)?{c}(?:\s[^']*)?'"
@@ -74,15 +83,33 @@ def _up_to_closing_tag(rest: Column, tag: str) -> Column:
     return F.aggregate(pieces, start, count, before)
 
 
-def element_inner_html(page: Column, tag: str, css_class: str) -> Column:
-    """Array of the inner HTML of every matching element, in document order; unclosed ones are left out."""
-    sections = F.split(page, element_pattern(tag, css_class))
-    behind = F.slice(sections, F.lit(2), F.greatest(F.size(sections) - 1, F.lit(0)))
-    return F.filter(F.transform(behind, lambda rest: _up_to_closing_tag(rest, tag)), lambda inner: inner.isNotNull())
+def element_inner_html(page: Column, tag: str, css_class: str | None) -> Column:
+    """Array of the inner HTML of every matching element, in document order; unclosed ones are left out.
+
+    Most elements hold none of their own name and end at the next closing tag.  Only for the others
+    are tags counted, in all of the page that follows.
+    """
+    pattern, name = element_pattern(tag, css_class), re.escape(tag)
+    tags = F.regexp_extract_all(page, F.lit(pattern), 0)
+
+    def inner(sections: Column) -> Column:
+        def element(section: Column, i: Column) -> Column:
+            later = F.zip_with(F.slice(tags, i + 1, F.size(sections)), F.slice(sections, i + 2, F.size(sections)), lambda opening, text: F.concat(opening, text))
+            whole = _up_to_closing_tag(F.concat(section, F.array_join(later, "")), tag)
+            simple = lambda parts: F.when((F.size(parts) == 2) & ~parts[0].rlike(rf"(?i)<{name}[\s/>]"), parts[0]).otherwise(whole)
+            return F.when(i > 0, once(F.split(section, rf"(?i)</{name}[\s>]", 2), simple))
+
+        return F.array_compact(F.transform(sections, element))
+
+    return once(F.split(page, pattern), inner)
 
 
 def decode_entities(text: Column) -> Column:
     """Decode HTML character references (the named ones above and all numeric ones)."""
+    return once(text, lambda t: F.when(F.instr(t, "&") > 0, _decoded(t)).otherwise(t))
+
+
+def _decoded(text: Column) -> Column:
     pieces = F.regexp_extract_all(
         text, F.lit(r"&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[A-Za-z][A-Za-z0-9]*;|&|[^&]+"), 0
     )
@@ -102,8 +129,7 @@ def decode_entities(text: Column) -> Column:
         found = F.coalesce(F.try_element_at(usual, name), F.call_function("get_json_object", F.lit(ALL_ENTITIES), F.concat(F.lit("$."), name)), p)
         return F.when(p.startswith("&#"), as_char).when(name != "", found).otherwise(p)
 
-    decoded = F.array_join(F.transform(pieces, one), "")
-    return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
+    return F.array_join(F.transform(pieces, one), "")
 
 
 def element_text(inner_html: Column) -> Column:
@@ -114,8 +140,8 @@ def element_text(inner_html: Column) -> Column:
 
 def job_count_text(html: Column) -> Column:
     """Text of the first result-count element of a page; "0" when the page has none."""
-    counts = element_inner_html(visible_html(html), "span", JOB_COUNT_CLASS)
-    return F.coalesce(element_text(F.get(counts, 0)), F.lit("0"))
+    counts = once(visible_html(html), lambda page: element_inner_html(page, "span", JOB_COUNT_CLASS))
+    return once(F.get(counts, 0), lambda inner: F.coalesce(element_text(inner), F.lit("0")))
 
 
 def count_to_long(text: Column) -> Column:
@@ -124,14 +150,34 @@ def count_to_long(text: Column) -> Column:
     return F.when(digits.rlike(r"^[0-9]+$"), digits.try_cast("bigint"))
 
 
+def job_postings(html: Column) -> Column:
+    """Array of (title, company) of the job cards that have both, in document order.
+
+    The n-th title belongs to the n-th subtitle; the company is the text of the subtitle's first
+    link, "" if it has none.
+    """
+
+    def paired(page: Column) -> Column:
+        titles = element_inner_html(page, "h3", CARD_TITLE_CLASS)
+        both = F.arrays_zip(titles.alias("title"), element_inner_html(page, "h4", CARD_SUBTITLE_CLASS).alias("subtitle"))
+        return F.filter(both, lambda card: card["title"].isNotNull() & card["subtitle"].isNotNull())
+
+    def posting(card: Column) -> Column:
+        company = F.coalesce(element_text(F.get(element_inner_html(card["subtitle"], "a", None), 0)), F.lit(""))
+        return F.struct(element_text(card["title"]).alias("title"), company.alias("company_name"))
+
+    return F.transform(once(visible_html(html), paired), posting)
+
+
 def distinct_paired_titles(html: Column) -> Column:
-    """Distinct job titles among cards that pair a title with a company subtitle.
+    """Number of distinct job titles among cards that pair a title with a company subtitle.
 
     Titles and subtitles are paired by position; with n the shorter list's
     length, the first n titles are compared exactly (case and inner spaces count).
     """
-    page = visible_html(html)
-    titles = F.transform(element_inner_html(page, "h3", CARD_TITLE_CLASS), element_text)
-    n_subtitles = F.size(element_inner_html(page, "h4", CARD_SUBTITLE_CLASS))
-    n = F.least(F.size(titles), n_subtitles)
-    return F.size(F.array_distinct(F.slice(titles, F.lit(1), n))).cast("bigint")
+
+    def titles(page: Column) -> Column:
+        n = F.size(element_inner_html(page, "h4", CARD_SUBTITLE_CLASS))
+        return F.transform(F.slice(element_inner_html(page, "h3", CARD_TITLE_CLASS), F.lit(1), n), element_text)
+
+    return F.size(F.array_distinct(once(visible_html(html), titles))).cast("bigint")

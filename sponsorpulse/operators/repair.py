@@ -20,10 +20,14 @@ def _nulls_last(*columns: str) -> list[Column]:
     return [F.struct(F.col(c).isNull(), F.col(c).alias(c)).alias(c) for c in columns]
 
 
+def repair_order() -> Column:
+    """Orders rows of one key and name: the furthest enriched one first, then the smallest, column by column."""
+    return F.struct((-state_rank()).alias("_rank"), *_nulls_last(*SPONSOR_COLUMNS))
+
+
 def repair_sponsors(sponsors: DataFrame) -> DataFrame:
-    """One row per key and name: the furthest enriched one, else the smallest, column by column."""
-    order = F.struct((-state_rank()).alias("_rank"), *_nulls_last(*SPONSOR_COLUMNS))
-    best = sponsors.groupBy(KEY, "nct_source_name").agg(F.min(order).alias("_best"))
+    """One row per key and name: the first in ``repair_order``."""
+    best = sponsors.groupBy(KEY, "nct_source_name").agg(F.min(repair_order()).alias("_best"))
     return best.select(*[F.col(f"_best.{c}.{c}").alias(c) for c in SPONSOR_COLUMNS])
 
 

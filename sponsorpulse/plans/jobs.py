@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from sponsorpulse import CAP
-from sponsorpulse.operators import metrics, pages, repair, securities, sponsors
+from sponsorpulse.operators import metrics, monitoring, pages, repair, securities, sponsors
 from sponsorpulse.plans.models import refresh_models
 from sponsorpulse.sources.store import LakeStore
 from sponsorpulse.sources.tables import SPONSORS_SCHEMA, STUDIES_SCHEMA, conform_schema
@@ -117,6 +117,17 @@ def resume_job_collection(store: LakeStore, landed_pages: DataFrame) -> DataFram
     return store.job_counts().drop("day")
 
 
+def trailing_active_sponsors(store: LakeStore, new_observations: DataFrame) -> DataFrame:
+    """Add sketches of new observations to the stored ones; return the trailing estimates from all of them.
+
+    Earlier observations are not read again.  Sketches merge, so observations that are given twice
+    or late change nothing else.
+    """
+    path = f"{store.root}/daily_sketches"
+    monitoring.daily_sketches(new_observations).write.mode("append").parquet(path)
+    return monitoring.trailing_active_sponsors(store.spark.read.parquet(path))
+
+
 def daily_refresh_run(
     store: LakeStore,
     studies: DataFrame,
@@ -149,4 +160,5 @@ __all__ = [
     "repair_observations",
     "repair_sponsors",
     "resume_job_collection",
+    "trailing_active_sponsors",
 ]

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorpulse import CAP
-from sponsorpulse.operators import metrics, observations, pages, repair, securities, signals, sponsors, validation
+from sponsorpulse.operators import firms, metrics, monitoring, observations, pages, repair, securities, shifts, signals, sponsors, validation, versions
 from sponsorpulse.plans import jobs
 from sponsorpulse.plans.models import refresh_models as _refresh_models
 from sponsorpulse.sources.store import session_store
@@ -261,3 +261,46 @@ def repair_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.repair_observations(session_store(spark, "repair-observations", data_dir))
+
+
+# Firms, the history of the dimension, and the collection itself.
+
+
+def same_firm_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return firms.same_firm_sponsors(_t(spark, data_dir, "sponsors"))
+
+
+def check_security_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return firms.check_security_matches(_t(spark, data_dir, "sponsors"))
+
+
+def firm_dossiers(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, cap: int = CAP) -> DataFrame:
+    """One row per listed firm with its names, tickers, trials and hiring."""
+    dim, jobs_seen = _t(spark, data_dir, "sponsors"), _t(spark, data_dir, "job_counts")
+    studies = sponsors.screened_studies(_t(spark, data_dir, "studies"), as_of)
+    return firms.firm_dossiers(dim, studies, jobs_seen, metrics.resolve_anchor_day(jobs_seen, dim), as_of, cap)
+
+
+def collect_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.collect_job_postings(_t(spark, data_dir, "sponsors"), _t(spark, data_dir, "job_pages"))
+
+
+def point_in_time_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.point_in_time_observations(_t(spark, data_dir, "job_counts"), _t(spark, data_dir, "sponsor_versions"))
+
+
+def sponsor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.sponsor_changes(_t(spark, data_dir, "sponsor_versions"))
+
+
+def collection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.collection_sessions(_t(spark, data_dir, "job_counts"), _t(spark, data_dir, "sponsor_versions"))
+
+
+def trailing_active_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing active sponsors from stored daily sketches."""
+    return jobs.trailing_active_sponsors(session_store(spark, "active-sponsors"), _t(spark, data_dir, "job_counts"))
+
+
+def hiring_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.hiring_shifts(daily_job_panel(spark, data_dir))

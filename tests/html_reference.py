@@ -6,38 +6,58 @@ from html.parser import HTMLParser
 
 
 class _Collector(HTMLParser):
-    def __init__(self, wanted: dict[str, str]):
+    """The text and the place of every element of one name and class, in the order in which they open."""
+
+    def __init__(self, tag: str, token: str | None):
         super().__init__(convert_charrefs=True)
-        self.wanted = wanted  # tag -> class token
-        self.found: dict[str, list[str]] = {t: [] for t in wanted}
-        self.open: list[tuple[str, int, list[str]]] = []
-        self.depth: dict[str, int] = {}
+        self.tag, self.token = tag, token
+        self.found: list[dict] = []
+        self.open: list[dict] = []
+        self.depth = 0
+
+    def place(self) -> int:
+        line, column = self.getpos()
+        return sum(len(x) + 1 for x in self.source.split("\n")[: line - 1]) + column
 
     def handle_starttag(self, tag, attrs):
-        self.depth[tag] = self.depth.get(tag, 0) + 1
-        token = self.wanted.get(tag)
-        classes = (dict(attrs).get("class") or "").split()
-        if token is not None and token in classes:
-            self.open.append((tag, self.depth[tag], []))
+        if tag != self.tag:
+            return
+        self.depth += 1
+        if self.token is None or self.token in (dict(attrs).get("class") or "").split():
+            element = {"depth": self.depth, "text": "", "from": self.place() + len(self.get_starttag_text()), "to": None}
+            self.found.append(element)
+            self.open.append(element)
 
     def handle_endtag(self, tag):
-        if self.open and self.open[-1][0] == tag and self.open[-1][1] == self.depth.get(tag, 0):
-            t, _, parts = self.open.pop()
-            self.found[t].append("".join(parts).strip())
-        self.depth[tag] = max(self.depth.get(tag, 0) - 1, 0)
+        if tag != self.tag:
+            return
+        if self.open and self.open[-1]["depth"] == self.depth:
+            self.open.pop()["to"] = self.place()
+        self.depth = max(self.depth - 1, 0)
 
     def handle_data(self, data):
-        if self.lasttag in ("script", "style") and self.cdata_elem is not None:
-            return
-        for _, _, parts in self.open:
-            parts.append(data)
+        if self.cdata_elem is None:
+            for element in self.open:
+                element["text"] += data
 
 
-def texts(html: str, tag: str, token: str) -> list[str]:
-    c = _Collector({tag: token})
+def elements(html: str, tag: str, token: str | None) -> list[tuple[str, str]]:
+    """(text, inner HTML) of every closed element."""
+    c = _Collector(tag, token)
+    c.source = html
     c.feed(html)
     c.close()
-    return c.found[tag]
+    return [(e["text"].strip(), html[e["from"] : e["to"]]) for e in c.found if e["to"] is not None]
+
+
+def texts(html: str, tag: str, token: str) -> list[str]:
+    return [text for text, _ in elements(html, tag, token)]
+
+
+def postings(html: str) -> list[tuple[str, str]]:
+    """(title, company) of every job card."""
+    companies = [next((text for text, _ in elements(inner, "a", None)), "") for _, inner in elements(html, "h4", "base-search-card__subtitle")]
+    return list(zip(texts(html, "h3", "base-search-card__title"), companies))
 
 
 def count_text(html: str) -> str:
