@@ -27,7 +27,7 @@ CARD_SUBTITLE_CLASS = "base-search-card__subtitle"
 # Named character references: the usual ones, and all of HTML as a JSON object, which is looked
 # into only for a name that is not among them.  Numeric references (&#NNN; and &#xHHH;) are decoded
 # for any valid code point, others give U+FFFD.
-USUAL_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
+USUAL_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0", "middot": "·", "copy": "©"}
 ALL_ENTITIES = json.dumps({name[:-1]: char for name, char in html5.items() if name.endswith(";")})
 
 # Comments, scripts and styles, whichever starts first; an unterminated one
