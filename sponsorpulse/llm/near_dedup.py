@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorpulse.llm.blocks import mix64, text_blocks
-from sponsorpulse.llm.components import components
-from sponsorpulse.llm.staging import staged
+from sponsorpulse.operators.components import components
+from sponsorpulse.sources.staging import staged
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -40,7 +40,14 @@ COLUMNS = 4096
 #: Darts per coordinate.  One in exp(DARTS) coordinates stays without.
 DARTS = np.log(COORDINATES) + 3
 
-_FACTORS = mix64(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
+
+
+def _factor(place: np.ndarray) -> np.ndarray:
+    """An odd number for each place, by which what stands there is multiplied before it is added to a hash."""
+    return mix64(place.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
+
+
+_FACTORS = _factor(np.arange(64))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,7 +60,10 @@ def word_hashes(texts: list[str]) -> list[np.ndarray]:
     if not len(starts):
         return [np.zeros(0, np.uint64) for _ in texts]
     place = np.arange(len(codes)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(codes)]])))
-    values = np.where(inside, (codes + np.uint64(1)) * _FACTORS[np.minimum(place, 63)], np.uint64(0))
+    factors = _FACTORS[np.minimum(place, 63)]
+    far = np.flatnonzero(place > 63)
+    factors[far] = _factor(place[far])
+    values = np.where(inside, (codes + np.uint64(1)) * factors, np.uint64(0))
     hashes = mix64(np.add.reduceat(values, starts))
     ends = np.cumsum([len(t) + 1 for t in lowered])
     return np.split(hashes, np.searchsorted(starts, ends[:-1]))
@@ -224,7 +234,8 @@ def _classes(docs: DataFrame, distinct_texts: DataFrame, min_similarity: float)
     all documents of a larger bucket that are still in different classes are compared.
     """
     banded = distinct_texts.select("key", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # From a table, so that adaptive execution can split the members of a huge bucket.
+    buckets = staged(banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
     members = staged(banded.join(buckets, "bucket"), "buckets")
     ids = members.select("key").distinct()
     sets = staged(_shingle_sets(docs.join(ids.hint("merge"), "key", "left_semi")).dropDuplicates(["key"]), "shingles")
