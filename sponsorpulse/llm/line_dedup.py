@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sponsorpulse.llm.staging import staged
+from sponsorpulse.functions.html import decode_entities
+from sponsorpulse.sources.staging import staged
 
 #: A line on more than this share of a site's pages is boilerplate ...
 MAX_SHARE = 0.1
 #: ... if at least so many pages contain it: a share means nothing on a site of two pages.
 MIN_PAGES = 5
+#: On smaller sites of at least so many pages, a line is boilerplate if all pages contain it.
+SMALL_SITE = 3
 
 #: Comments, scripts and styles, to the end of the page if never closed.
 HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
 #: Tags that do not end a line, and any tag.
 INLINE = r"(?i)</?(?:a|abbr|b|cite|code|em|i|mark|q|s|small|span|strong|sub|sup|u)(?:\s[^>]*)?>"
-TAG = r"(?:<[A-Za-z/!?][^>]*(?:>|\z)|[\r\n]+)+"
-ENTITIES = {"&nbsp;": " ", "&middot;": "·", "&copy;": "©", "&quot;": '"', "&#39;": "'", "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+TAG = r"<[A-Za-z/!?][^>]*(?:>|\z)|[\r\n]+"
 
 
 def url_host(url: Column) -> Column:
@@ -34,8 +36,7 @@ def visible_lines(html: Column) -> Column:
     """The text lines a reader of the page sees, blank ones left out."""
     text = F.regexp_replace(F.coalesce(html, F.lit("")), HIDDEN, "")
     text = F.regexp_replace(F.regexp_replace(text, INLINE, ""), TAG, "\n")
-    for entity, char in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(char))
+    text = F.translate(decode_entities(text), "\u00a0", " ")
     return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
@@ -48,10 +49,10 @@ def boilerplate_lines(pages: DataFrame, max_share: float = MAX_SHARE, min_pages:
     """
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     line = F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line")
-    common = pages.select("host", line).groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    common = pages.select("host", line).groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min(min_pages, SMALL_SITE))
     return (
         common.join(totals, "host")
-        .where(F.col("n") > F.col("host_pages") * max_share)
+        .where((F.col("n") > F.col("host_pages") * max_share) & ((F.col("n") >= min_pages) | (F.col("n") == F.col("host_pages"))))
         .groupBy("host")
         .agg(F.collect_list("line").alias("boilerplate"))
     )
@@ -68,6 +69,7 @@ def drop_boilerplate(
     """Per page: page_id, host, n_lines, n_dropped and text, the lines that are left.
 
     Every page gives a row: one without html has no lines, one without a host keeps all of them.
+    On a site of less than ``min_pages`` pages, lines on all of them go if it has SMALL_SITE or more.
     Repeated rows count as separate pages.  An empty table gives an empty result.
     """
     lines = staged(
