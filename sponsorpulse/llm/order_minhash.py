@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sponsorpulse.functions.html import once
 from sponsorpulse.llm.blocks import code_points, mix64, text_blocks
 
 K = 5
@@ -25,8 +26,6 @@ SLOTS = 1 << SLOT_BITS
 #: K-mers that are looked at first, per slot; more only where a slot has found fewer than TUPLE.
 FIRST_LOOK = 12
 PLACE_BITS = np.uint64(24)
-#: Slices of the id range in which neighbours are sought.
-CELLS = 4096
 
 _FACTORS = mix64(np.arange(1, K + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -90,24 +89,31 @@ def add_fingerprints(docs: DataFrame, text_col: str = "text", keep: tuple[str, .
     return docs.select(*keep, docs[text_col].alias("__text")).mapInArrow(run, out)
 
 
-def _slices(ids: DataFrame, wanted: int) -> tuple[Column, int, list[int]]:
-    """(slice of an ``id``, number of slices, the id that comes first in each), ids descending.
+def _slice_of(doc_id: Column, bounds: list[float]) -> Column:
+    """How many of the falling ``bounds`` are above an id; ids without a value come after all others.
 
-    The id range is cut into CELLS equal cells, which are put together to slices of similar size;
-    only the count and largest id of each cell come to the driver.
+    A coarse step over every width-th bound and a fine one between two of them take two square
+    roots of their number.
     """
-    low, high, n = ids.agg(F.min("id"), F.max("id"), F.count("*")).first()
-    width = max(1.0, (high - low + 1) / CELLS) if n else 1.0
-    cell = F.floor((F.lit(high or 0) - F.col("id")) / F.lit(width)).cast("int")
-    counts = ids.groupBy(cell.alias("cell")).agg(F.count("*").alias("n"), F.max("id").alias("top")).orderBy("cell").collect()
-    of_cell, heads, held = [0] * (CELLS + 1), [], n
-    for row in counts:
-        if held >= n / wanted:
-            heads.append(row["top"])
-            held = 0
-        held += row["n"]
-        of_cell[row["cell"]] = len(heads) - 1
-    return F.element_at(F.array(*map(F.lit, of_cell)), cell + 1), len(heads), heads
+    if not bounds:
+        return F.when(doc_id.isNull(), 1).otherwise(0)
+    width = int(len(bounds) ** 0.5)
+    above = lambda some: F.size(F.filter(some, lambda b: b > doc_id.cast("double")))
+    passed = above(F.array(*map(F.lit, bounds[::width])))
+    fine = lambda n: F.when(n == 0, 0).otherwise((n - 1) * width + above(F.slice(F.array(*map(F.lit, bounds)), (n - 1) * width + 1, F.lit(width))))
+    return F.when(doc_id.isNull(), len(bounds) + 1).otherwise(once(passed, fine))
+
+
+def _slices(ids: DataFrame, wanted: int) -> tuple[Column, dict[int, int | None]]:
+    """(slice of an ``id``, first id of each slice), ids descending, slices of similar size.
+
+    Quantiles of the ids bound the slices; only they and the largest id of each slice come to the
+    driver.  Rows without an id are a slice of their own.
+    """
+    quantiles = F.percentile_approx(F.col("id").cast("double"), [i / wanted for i in range(1, wanted)], max(10_000, 10 * wanted))
+    slice_of = _slice_of(F.col("id"), sorted({*(ids.agg(quantiles).first()[0] or [])}, reverse=True))
+    tops = ids.groupBy(slice_of.alias("slice")).agg(F.max("id").alias("top")).collect()
+    return slice_of, {row["slice"]: row["top"] for row in sorted(tops, key=lambda row: row["slice"])}
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,15 +128,16 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Texts are shuffled once, into slices of the id order; the first document of each slice also
     closes the slice before.  A task holds two documents at a time.
     """
-    lowest = docs.agg(F.min(id_col)).first()[0] or 0
-    rows = docs.select(F.coalesce(F.col(id_col), F.lit(lowest - 1)).alias("id"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_of, n_slices, heads = _slices(rows.select("id"), 4 * partitions)
+    slice_of, tops = _slices(rows.select("id"), 4 * partitions)
     inside = rows.select("doc_id", "text", "id", slice_of.alias("slice"), F.lit(False).alias("closing"))
-    before = F.pmod(slice_of - 1, F.lit(max(n_slices, 1)))
-    closing = rows.where(F.col("id").isin(heads)).select("doc_id", "text", "id", before.alias("slice"), F.lit(True).alias("closing"))
+    numbers = [*tops]
+    before = F.create_map(*[F.lit(x) for pair in zip(numbers, numbers[-1:] + numbers[:-1]) for x in pair]) if tops else F.lit(None)
+    heads = F.col("id").isin([top for top in tops.values() if top is not None]) | (F.col("id").isNull() if None in tops.values() else F.lit(False))
+    closing = rows.where(heads).select("doc_id", "text", "id", (before[slice_of] if tops else slice_of).alias("slice"), F.lit(True).alias("closing"))
     stream = inside.unionByName(closing).repartition(partitions, "slice")
-    stream = stream.sortWithinPartitions("slice", "closing", F.col("id").desc(), F.xxhash64("text")).drop("id")
+    stream = stream.sortWithinPartitions("slice", "closing", F.desc_nulls_last("id"), F.xxhash64("text")).drop("id")
     out = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     )
