@@ -1,9 +1,9 @@
-"""Exact duplicates, found by merging sorted runs of text digests in a tree.
+"""Exact duplicates, found by merging runs of text digests in a tree.
 
-Every partition of the input is a run of (digest, best row) entries.  A round sends each run to
-the holder of its group of runs, where Spark merges the sorted runs and keeps one entry per
-digest.  A text that fills a third of the table thus shrinks to one entry per run before it
-travels, and at every later level again.
+Every partition of the input is a run of (digest, best row) entries.  Each round puts runs together
+in groups and keeps one entry per digest and group, the last one an entry per digest.  Within a
+round, entries are dealt to tasks by digest and group.  A text that fills a third of the table thus
+shrinks to one entry per run before it travels, and at every later level again.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sponsorpulse.llm.staging import staged
+from sponsorpulse.sources.staging import staged
 
 #: White space that does not count when texts are compared.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -58,7 +58,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     An empty table gives an empty result; other columns are not read.
     """
     runs = staged(digest_runs(docs, id_col, text_col), "digests")
-    return runs.join(merge_runs(runs), "digest").select(
+    # From a table, so that adaptive execution can split a text with very many copies.
+    return runs.join(staged(merge_runs(runs), "merged"), "digest").select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -72,7 +73,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Where an id is repeated with an equal text, one of its rows stays.
     """
-    keepers = merge_runs(digest_runs(docs, id_col, text_col)).select("digest", F.col("keep_id").alias("id"))
+    keepers = staged(merge_runs(digest_runs(docs, id_col, text_col)).select("digest", F.col("keep_id").alias("id")), "keepers")
     rows = docs.select(F.struct("*").alias("row"), text_digest(F.col(text_col)).alias("digest"), F.col(id_col).alias("row_id"))
     same = (rows["digest"] == keepers["digest"]) & rows["row_id"].eqNullSafe(keepers["id"])
     repeat = F.row_number().over(Window.partitionBy(rows["digest"], "row_id").orderBy(F.lit(0)))
