@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorpulse.llm import bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup, order_minhash, passage_dedup, quality, warc, whitening
-from sponsorpulse.llm.staging import new_folder, staged
+from sponsorpulse.sources.staging import new_folder, staged
 from sponsorpulse.sources.tables import read_table
 
 

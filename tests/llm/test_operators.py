@@ -93,6 +93,14 @@ def test_every_two_texts_of_a_large_bucket_are_compared(spark, monkeypatch):
     assert {r.id: r.component for r in found.collect()} == {**{i: i for i in rows}, 9: 5, 31: 30, 32: 30}
 
 
+def test_texts_with_long_words_are_copies_only_if_they_are_alike(spark):
+    rnd = random.Random(4)
+    long = "".join(rnd.choices("abcdefgh", k=400))
+    texts = ["a" * 70 + "12345", "a" * 70 + "54321", long, long[:200] + long[200:][::-1], long]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.find_near_copies(table).collect()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 2}
+
+
 def test_near_copies_without_an_id_or_with_a_repeated_one(spark):
     rnd = random.Random(9)
     a, b, c, d = (prose(rnd, 100) for _ in range(4))
@@ -126,6 +134,31 @@ def test_boilerplate_lines_go_and_content_stays(spark):
     assert found == {**{i: f"Text {i} & more" for i in range(20)}, 50: "Home", 51: "", 52: "Home"}
 
 
+def test_long_tables_entities_and_small_sites(spark):
+    cells = "<tr>" + "<td></td>\n" * 100_000 + "</tr>"
+    pages = [(i, "http://small.org", f"<p>Menu</p>{cells}<p>Caf&eacute; &#8217;{i}&nbsp;</p>") for i in range(3)]
+    pages += [(10 + i, "http://pair.org", "<p>Menu</p>") for i in range(2)]
+    found = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {0: "Café ’0", 1: "Café ’1", 2: "Café ’2", 10: "Menu", 11: "Menu"}
+    assert line_dedup.drop_boilerplate(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_boilerplate_matches_counting_by_hand(spark):
+    rnd = random.Random(6)
+    pages = [(i, f"http://site{i % 7 if i < 90 else 7 + i % 4}.org/{i}", [f"line {rnd.randint(0, 3 + rnd.randint(0, 60))}" for _ in range(9)]) for i in range(100)]
+    sites: dict[str, list[list[str]]] = {}
+    for _, url, lines in pages:
+        sites.setdefault(url.split("/")[2], []).append(lines)
+
+    def repeated(line: str, site: list[list[str]]) -> bool:
+        n = sum(line in lines for lines in site)
+        return n > len(site) / 10 and (n >= 5 or n == len(site) >= 3)
+
+    table = spark.createDataFrame([(i, url, "".join(f"<p>{x}</p>" for x in lines)) for i, url, lines in pages], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in line_dedup.drop_boilerplate(table).collect()}
+    assert found == {i: "\n".join(x for x in lines if not repeated(x, sites[url.split("/")[2]])) for i, url, lines in pages}
+
+
 def test_tokens_equal_the_reference_encoder_and_decode(docs, empty):
     path = bpe.vocabulary_path()
     known = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=bpe.load_ranks(path), special_tokens={})
@@ -150,6 +183,8 @@ def test_fingerprints_follow_edits_and_order(docs, empty):
         text, half = texts[r.doc_id], len(texts[r.doc_id]) // 2
         edited = text[: len(text) - half] + texts[following[r.doc_id]][:half]
         assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert r.near_edited == order_minhash.likeness(*map(order_minhash.fingerprint, (text, edited)))
+        assert r.near_next == order_minhash.likeness(*map(order_minhash.fingerprint, (text, texts[following[r.doc_id]])))
     a, b = prose(random.Random(3), 300), prose(random.Random(4), 300)
     print_of = order_minhash.fingerprint
     assert order_minhash.likeness(print_of(a + b), print_of(a + b)) == 1
@@ -157,6 +192,26 @@ def test_fingerprints_follow_edits_and_order(docs, empty):
     assert order_minhash.compare_with_edits(empty).count() == 0
 
 
+@pytest.mark.parametrize("spread", ["all 64 bits", "one far away"])
+def test_documents_follow_each_other_whatever_their_ids(spark, spread):
+    rnd = random.Random(7)
+    ids = [rnd.randint(-(2**63), 2**63 - 1) for _ in range(300)] if spread == "all 64 bits" else [*range(299), 10**15]
+    rows = {i: prose(rnd, 12) for i in ids} | {-(2**63): "lowest", 2**63 - 1: "highest"}
+    repeated = [(ids[0], "repeated"), (None, "no id"), (None, None)]
+    docs = spark.createDataFrame([*rows.items(), *repeated], "doc_id long, text string")
+    found = [r for r in order_minhash.compare_with_edits(docs).collect()]
+    assert len(found) == len(rows) + 3 and sum(r.doc_id is None for r in found) == 2
+    order = sorted(rows, reverse=True)
+    following, digests = dict(zip(order, order[1:])), {r.doc_id: r.edited_sha256 for r in found}
+    for i in order[:-1]:
+        if ids[0] not in (i, following[i]):
+            half = len(rows[i]) // 2
+            edited = rows[i][: len(rows[i]) - half] + rows[following[i]][:half]
+            assert digests[i] == hashlib.sha256(edited.encode()).hexdigest()
+    slices = order_minhash._slices(docs.selectExpr("doc_id AS id"), 16)[1]
+    assert len(slices) >= 15
+
+
 def test_passages_shared_by_documents_are_found(spark, empty):
     rnd = random.Random(5)
     rows = []
