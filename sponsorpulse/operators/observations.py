@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sponsorpulse import CAP
 from sponsorpulse.functions.dates import utc_day
+from sponsorpulse.sources.staging import staged
 from sponsorpulse.sources.tables import KEY
 
 
@@ -90,8 +91,12 @@ def not_in_capped(df: DataFrame, capped: DataFrame) -> DataFrame:
 
 
 def uncapped_observations(job_counts: DataFrame, cap: int = CAP) -> DataFrame:
-    """All observations of sponsors that never reached the cap, under ``NOT IN`` rules."""
-    return not_in_capped(job_counts, capped_keys(job_counts, cap))
+    """All observations of sponsors that never reached the cap, under ``NOT IN`` rules.
+
+    The capped keys come from a table, so that adaptive execution can split a sponsor with very many
+    observations.
+    """
+    return not_in_capped(job_counts, staged(capped_keys(job_counts, cap), "capped-sponsors"))
 
 
 def sponsor_attributes(sponsors: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sponsorpulse.sources.staging import staged
 from sponsorpulse.sources.tables import JOB_COUNT_COLUMNS, KEY, SPONSOR_COLUMNS
 
 #: States of a sponsor row, the furthest enriched last.
@@ -41,7 +42,8 @@ def repair_observations(job_counts: DataFrame, sponsors: DataFrame) -> DataFrame
 
 def foreign_observations(job_counts: DataFrame, sponsors: DataFrame) -> DataFrame:
     """Observations that belong to no sponsor, repeats kept, with the ``reason``."""
-    unknown = job_counts.select(KEY).distinct().join(sponsors.select(KEY).distinct(), KEY, "left_anti")
+    # From a table, so that adaptive execution can split a key with very many observations.
+    unknown = staged(job_counts.select(KEY).distinct().join(sponsors.select(KEY).distinct(), KEY, "left_anti"), "unknown-keys")
     without_key = job_counts.where(F.col(KEY).isNull()).withColumn("reason", F.lit("no sponsor key"))
     orphans = job_counts.join(unknown, KEY, "left_semi").withColumn("reason", F.lit("unknown sponsor key"))
     return orphans.unionByName(without_key).select(*JOB_COUNT_COLUMNS, "reason")

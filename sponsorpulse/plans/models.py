@@ -1,8 +1,9 @@
 """The published models: the silver growth table and the two gold views.
 
 ``silver.jobs_growth`` is rebuilt from all observations on each refresh.  The
-gold views are evaluated on read.  Every view names the files of the store that
-published it, so work on another store never changes what it returns.
+gold views are evaluated on read, over the observations and the dimension as
+they are then.  Every view names the files of the store that published it;
+``bronze.sponsors`` follows the dimension versions of that store.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from sponsorpulse import CAP
 from sponsorpulse.operators import metrics
-from sponsorpulse.sources.store import LakeStore
+from sponsorpulse.sources.store import BRONZE_SPONSORS, LakeStore
 
 SILVER_GROWTH = ("silver", "jobs_growth")
 GOLD_DAILY_TOTAL = ("gold", "jobs_daily_total")
@@ -44,15 +45,33 @@ ORDER BY day DESC
 """
 
 
-def growth_rates_sql(growth: str) -> str:
-    """Growth rates of listed sponsors over a query of the growth table."""
+def growth_rates_sql(job_counts: str, sponsors: str, cap: int) -> str:
+    """Growth rates of listed sponsors over queries of observations and of the dimension.
+
+    The anchor day is a subquery, and only the days of its window are read for the metrics.
+    """
+    in_days = lambda days: f"day BETWEEN date_sub(anchor, {days}) AND date_sub(anchor, 1)"
     return f"""
-SELECT *,
+WITH observed AS ({job_counts}), dim AS (
+  SELECT DISTINCT figi_primary_key, nct_source_name, ticker FROM ({sponsors}) WHERE figi_primary_key IS NOT NULL
+), newest AS (
+  SELECT figi_primary_key, MAX(day) AS day FROM observed GROUP BY figi_primary_key
+), anchored AS (
+  SELECT *, (SELECT MAX(day) FROM newest LEFT SEMI JOIN dim ON newest.figi_primary_key = dim.figi_primary_key) AS anchor FROM observed
+), metrics AS (
+  SELECT figi_primary_key,
+    MAX(CASE WHEN day = anchor THEN num_jobs END) AS curr_day_num_jobs,
+    MAX(CASE WHEN day = date_sub(anchor, 1) THEN num_jobs END) AS prev_day_num_jobs,
+    AVG(CASE WHEN {in_days(metrics.WEEK_DAYS)} THEN num_jobs END) AS prev_week_num_jobs,
+    AVG(CASE WHEN {in_days(metrics.MONTH_DAYS)} THEN num_jobs END) AS prev_month_num_jobs
+  FROM anchored WHERE day BETWEEN date_sub(anchor, {metrics.MONTH_DAYS}) AND anchor GROUP BY figi_primary_key
+)
+SELECT dim.*, curr_day_num_jobs, prev_day_num_jobs, prev_week_num_jobs, prev_month_num_jobs,
   try_divide(CAST(curr_day_num_jobs AS DOUBLE) - prev_day_num_jobs, CAST(prev_day_num_jobs AS DOUBLE)) AS daily_growth,
   try_divide(CAST(curr_day_num_jobs AS DOUBLE) - prev_week_num_jobs, prev_week_num_jobs) AS weekly_growth,
   try_divide(CAST(curr_day_num_jobs AS DOUBLE) - prev_month_num_jobs, prev_month_num_jobs) AS monthly_growth
-FROM ({growth})
-WHERE ticker IS NOT NULL
+FROM metrics JOIN dim ON metrics.figi_primary_key = dim.figi_primary_key
+WHERE ticker IS NOT NULL AND least(curr_day_num_jobs, prev_day_num_jobs, prev_week_num_jobs, prev_month_num_jobs) < {int(cap)}
 """
 
 
@@ -87,9 +106,9 @@ def refresh_models(store: LakeStore, cap: int = CAP) -> DataFrame:
     else:
         jobs = store.job_counts_between(anchor - dt.timedelta(days=metrics.MONTH_DAYS), anchor)
     growth = store.materialize(*SILVER_GROWTH, metrics.jobs_growth(jobs, dim, cap, anchor=anchor))
-    store.publish_view("bronze", "sponsors", store.sponsors_sql())
+    store.publish_view(*BRONZE_SPONSORS, store.sponsors_sql())
     store.publish_view("bronze", "job_counts", store.job_counts_sql())
     store.publish_view(*GOLD_DAILY_TOTAL, daily_total_sql(store.job_counts_sql(), cap))
-    current = store.current_version_path("/".join(SILVER_GROWTH))
-    store.publish_view(*GOLD_GROWTH_RATES, growth_rates_sql(f"SELECT * FROM parquet.`{current}`"))
+    dim = f"SELECT * FROM {'.'.join(BRONZE_SPONSORS)}"
+    store.publish_view(*GOLD_GROWTH_RATES, growth_rates_sql(store.job_counts_sql(), dim, cap))
     return growth

@@ -39,6 +39,9 @@ from sponsorpulse.sources.tables import (
     table_path,
 )
 
+#: The catalog view of the current sponsor dimension.
+BRONZE_SPONSORS = ("bronze", "sponsors")
+
 _VERSION = re.compile(r"^version=(\d+)$")
 JOB_COUNTS_STORED_SCHEMA = T.StructType([*JOB_COUNTS_SCHEMA.fields, T.StructField("day", T.DateType())])
 
@@ -109,8 +112,13 @@ class LakeStore:
         return conform_schema(self.spark.read.parquet(path), SPONSORS_SCHEMA)
 
     def publish_sponsors(self, df: DataFrame) -> DataFrame:
-        """Publish a new dimension version and return it as read back."""
+        """Publish a new dimension version and return it as read back.
+
+        A catalog view of this store's dimension then shows the new version.
+        """
         path = self.publish_version("sponsors", conform_schema(df, SPONSORS_SCHEMA))
+        if self._has_published(*BRONZE_SPONSORS):
+            self.publish_view(*BRONZE_SPONSORS, self.sponsors_sql())
         return self.spark.read.schema(SPONSORS_SCHEMA).parquet(path)
 
     # Observations.
@@ -282,10 +290,17 @@ class LakeStore:
         self.publish_view(database, table, f"SELECT * FROM parquet.`{path}`")
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _has_published(self, database: str, view: str) -> bool:
+        """Whether the view exists and was published by this store."""
+        if not self.spark.catalog.tableExists(f"{database}.{view}"):
+            return False
+        owner = self.spark.sql(f"SHOW TBLPROPERTIES {database}.{view} ('store')").first()["value"]
+        return owner == self.root
+
     def publish_view(self, database: str, view: str, sql: str) -> None:
         """Publish a model evaluated on read."""
         self._database(database)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {sql}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} TBLPROPERTIES ('store' = '{self.root}') AS {sql}")
 
 
 STORE_ROOT_CONF = "sponsorpulse.store.root"

@@ -6,9 +6,10 @@ restart from the checkpoint repeats at most the last micro-batch and every
 write is idempotent:
 
 * observation models keep one row per (sponsor, day) as streaming state
-  (complete mode; no watermark, because a late row may change any day) and
-  republish the full result after each batch, as ``gold.stream_jobs_daily_total``
-  and ``silver.stream_jobs_growth``;
+  (no watermark, because a late row may change any day).  The daily totals,
+  ``gold.stream_jobs_daily_total``, follow the changed rows (see ``totals``);
+  the growth model republishes its full result after each batch, as
+  ``silver.stream_jobs_growth``;
 * security responses are reduced to the latest parsed response per (key,
   type) as streaming state and applied to the pending sponsors;
 * pages are parsed as they land and appended to a table of landed counts;
@@ -29,7 +30,7 @@ from sponsorpulse.functions.dates import utc_day
 from sponsorpulse.functions.growth import below_cap_any
 from sponsorpulse.functions.html import count_to_long, job_count_text
 from sponsorpulse.operators import metrics, pages, securities, sponsors
-from sponsorpulse.operators.observations import capped_keys, daily_job_stats, not_in_capped
+from sponsorpulse.operators.observations import daily_job_stats
 from sponsorpulse.sources import files
 from sponsorpulse.sources.store import LakeStore, session_store
 from sponsorpulse.sources.tables import (
@@ -40,6 +41,7 @@ from sponsorpulse.sources.tables import (
     SECURITY_RESPONSES_SCHEMA,
     table_path,
 )
+from sponsorpulse.streaming import totals
 
 DEFAULT_FILES_PER_TRIGGER = 1
 
@@ -69,16 +71,14 @@ def _run(stream: DataFrame, mode: str, handler, checkpoint: str, once: bool) ->
 # Observation models.
 
 
-def publish_daily_totals(store: LakeStore, stats: DataFrame, cap: int = CAP) -> None:
-    """Publish the capped daily totals computed from complete (key, day) statistics."""
-    kept = not_in_capped(stats, capped_keys(stats, cap))
-    totals = (
-        kept.groupBy("day")
-        .agg(F.sum("sum_jobs").alias("total_num_jobs"), F.max("max_jobs").alias("_max"))
-        .where(F.col("_max") < F.lit(cap))
-        .select("day", "total_num_jobs")
-    )
-    store.materialize(*STREAM_DAILY_TOTAL, totals)
+def run_daily_totals(store: LakeStore, observations: DataFrame, checkpoint: str, cap: int = CAP, once: bool = True) -> None:
+    """Keep the capped daily totals current; each batch adds up only the days it changes."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        totals.apply_changes(store, batch, batch_id, cap)
+        totals.publish(store, *STREAM_DAILY_TOTAL)
+
+    _run(daily_job_stats(observations), "update", handle, checkpoint, once)
 
 
 def publish_growth(store: LakeStore, stats: DataFrame, cap: int = CAP) -> None:
@@ -239,14 +239,21 @@ def run_collection(
     """Parse all pages that have landed, then append the observations of each run that has closed.
 
     Runs close only after a pass over the backlog, since their pages may lie in any of its files.
-    ``close_after`` must exceed the time a run's fetches and retries take.
+    Unless ``once``, the stream then goes on and closes runs after each batch.  ``close_after`` must
+    exceed the time a run's fetches and retries take.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_pages(store, batch)
+
+    def land_and_close(batch: DataFrame, batch_id: int) -> None:
         land_pages(store, batch)
+        close_runs(store, close_after)
 
-    _run(pages_stream, "append", handle, checkpoint, once)
+    _run(pages_stream, "append", land, checkpoint, True)
     close_runs(store, close_after)
+    if not once:
+        _run(pages_stream, "append", land_and_close, checkpoint, False)
 
 
 # Entry points over a folder of landed tables.
@@ -256,9 +263,8 @@ def stream_jobs_daily_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations through the daily-total model; returns the published totals."""
     store = session_store(spark, "stream-totals")
     obs = read_stream(spark, data_dir, "job_counts", JOB_COUNTS_SCHEMA, DEFAULT_FILES_PER_TRIGGER)
-    run_observation_model(store, obs, publish_daily_totals, f"{store.root}/_checkpoints/totals")
-    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("total_num_jobs", T.LongType())])
-    return _published(store, STREAM_DAILY_TOTAL, schema)
+    run_daily_totals(store, obs, f"{store.root}/_checkpoints/totals")
+    return totals.current_totals(store)
 
 
 def stream_jobs_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,10 +116,15 @@ def test_refresh_publishes_views_equal_to_the_models(spark, scratch, sf001):
     assert_same(
         spark.table("gold.jobs_daily_weekly_monthly_growth"), reference_sql.statement("jobs_growth_rates"), sf001
     )
-    # A later append is seen by the daily-total view without republishing it.
+    # Later appends and dimension versions are seen by the views without republishing them.
     jobs.collect_job_counts(store, read_table(spark, sf001, "job_pages"), refresh=False)
-    view = spark_rows(spark.table("gold.jobs_daily_total"))
-    assert view == spark_rows(metrics.jobs_daily_total(store.job_counts().drop("day")))
+    observed = store.job_counts().drop("day")
+    assert spark_rows(spark.table("gold.jobs_daily_total")) == spark_rows(metrics.jobs_daily_total(observed))
+    rates = spark_rows(spark.table("gold.jobs_daily_weekly_monthly_growth"))
+    assert rates == spark_rows(metrics.jobs_growth_rates(observed, store.sponsors()))
+    store.publish_sponsors(store.sponsors().where("figi_primary_key % 3 <> 0"))
+    fewer = spark_rows(spark.table("gold.jobs_daily_weekly_monthly_growth"))
+    assert fewer == spark_rows(metrics.jobs_growth_rates(observed, store.sponsors())) and len(fewer[1]) < len(rates[1])
 
 
 def test_daily_run_in_dependency_order(spark, scratch, sf001):

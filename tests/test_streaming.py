@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sponsorpulse.operators import metrics, pages, securities
+from sponsorpulse.operators.observations import daily_job_stats
 from sponsorpulse.sources.store import LakeStore
 from sponsorpulse.sources.tables import (
     JOB_COUNTS_SCHEMA,
@@ -16,6 +17,7 @@ from sponsorpulse.sources.tables import (
     table_path,
 )
 from sponsorpulse.streaming import jobs as streams
+from sponsorpulse.streaming import totals
 from tests.compare import spark_rows
 
 
@@ -35,19 +37,39 @@ def test_observation_models_survive_a_restart(spark, scratch, sf001):
     first, rest = scrambled.where(F.col("_o") % 3 != 0), scrambled.where(F.col("_o") % 3 == 0)
     store = LakeStore(spark, os.path.join(scratch, "store"), base_sponsors=table_path(sf001, "sponsors"))
     land_in_files(first.drop("_o"), landing, 4, ["timestamp"])
-    for publish, ck in ((streams.publish_daily_totals, "t"), (streams.publish_growth, "g")):
-        stream = spark.readStream.schema(JOB_COUNTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-        streams.run_observation_model(store, stream, publish, os.path.join(scratch, ck))
+    observed = lambda: spark.readStream.schema(JOB_COUNTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    streams.run_daily_totals(store, observed(), os.path.join(scratch, "t"))
+    streams.run_observation_model(store, observed(), streams.publish_growth, os.path.join(scratch, "g"))
     land_in_files(rest.drop("_o"), landing, 3, ["timestamp"])
-    for publish, ck in ((streams.publish_daily_totals, "t"), (streams.publish_growth, "g")):
-        stream = spark.readStream.schema(JOB_COUNTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-        streams.run_observation_model(store, stream, publish, os.path.join(scratch, ck))
+    streams.run_daily_totals(store, observed(), os.path.join(scratch, "t"))
+    streams.run_observation_model(store, observed(), streams.publish_growth, os.path.join(scratch, "g"))
     totals = spark.table("gold.stream_jobs_daily_total")
     growth = spark.table("silver.stream_jobs_growth")
     assert spark_rows(totals) == spark_rows(metrics.jobs_daily_total(jobs))
     assert spark_rows(growth) == spark_rows(metrics.jobs_growth(jobs, dim))
 
 
+def test_daily_totals_take_back_capped_sponsors_and_write_changed_days_only(spark, scratch):
+    day = lambda d, hour=4: dt.datetime(2024, 1, d, hour, tzinfo=dt.timezone.utc)
+    # Made-up observations: a sponsor that is capped late, rows without a key, at last a capped one among them.
+    batches = [
+        [(1, "a", 5, day(1)), (2, "b", 7, day(1)), (None, "c", 1, day(2)), (2, "b", 8, day(3))],
+        [(2, "b", 9, day(3, 5)), (2, "b", None, day(4))],
+        [(1, "a", 1000, day(5)), (3, "d", 2, day(1))],
+        [(None, "c", 2000, day(9))],
+    ]
+    store, seen, written = LakeStore(spark, os.path.join(scratch, "store")), [], []
+    for i, rows in enumerate(batches):
+        seen += rows
+        stats = [daily_job_stats(spark.createDataFrame(x, JOB_COUNTS_SCHEMA)) for x in (seen, rows)]
+        changed = stats[0].join(stats[1].select(F.col("day").alias("d"), F.col("figi_primary_key").alias("k")), F.expr("day = d AND figi_primary_key <=> k"), "left_semi")
+        for _ in range(2 if i == 2 else 1):  # a repeated batch changes nothing
+            totals.apply_changes(store, changed, i)
+        written.append({r.day.day for r in totals._table(store, totals.TOTALS).where(F.col("batch") == i).collect()})
+        assert spark_rows(totals.current_totals(store)) == spark_rows(metrics.jobs_daily_total(spark.createDataFrame(seen, JOB_COUNTS_SCHEMA)))
+    assert written == [{1, 2, 3}, {3, 4}, {1, 2, 5}, {1, 2, 3, 4, 5, 9}]
+
+
 def test_enrichment_stream_equals_one_pass(spark, scratch, sf001):
     responses = read_table(spark, sf001, "security_responses")
     landing = os.path.join(scratch, "responses")
