@@ -44,6 +44,10 @@ def _head(first: str, **fields: object) -> bytes:
     return "\r\n".join(lines).encode() + END
 
 
+#: The standard's name for revisit records of a payload that is stored elsewhere.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
 def _records(row: dict, date: str) -> Iterator[bytes]:
     """The records of one page, without the blank lines that end each of them."""
     payload, refers_to = row["payload"].encode(), row["refers_to"]
@@ -64,6 +68,7 @@ def _records(row: dict, date: str) -> Iterator[bytes]:
             WARC_Record_ID=origin if number == 1 else f"<{uuid.uuid4().urn}>",
             WARC_Date=date,
             WARC_Target_URI=row["url"] and re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", row["url"]),
+            WARC_Profile=SAME_PAYLOAD if refers_to is not None and number == 1 else None,
             WARC_Payload_Digest=digest,
             WARC_Segment_Number=number if len(parts) > 1 else None,
             WARC_Segment_Origin_ID=origin if number > 1 else None,

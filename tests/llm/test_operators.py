@@ -1,6 +1,7 @@
 """Each operator against a brute-force version, an exact round trip or held-out accuracy, on rows made up here."""
 
 import base64
+import gzip
 import hashlib
 import random
 import re
@@ -247,6 +248,8 @@ def test_archives_round_trip(spark, tmp_path):
     long = "é" * 90_000
     pages = [(1, "http://a/ b", "x"), (2, None, "x"), (3, "u", None), (4, "u", long), (5, "u", long), (6, "u", "\r\n\r\nWARC/1.1\r\n")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/warc")
+    records = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "warc").rglob("*.gz"))
+    assert records.count(b"\r\nWARC-Profile: " + warc.SAME_PAYLOAD.encode()) == records.count(b"\r\nWARC-Type: revisit") == 2
     found = {r.page_id: r for r in warc.read_archives(spark, f"{tmp_path}/warc").collect()}
     for i, _, html in pages:
         payload = (html or "").encode()
