@@ -44,10 +44,10 @@ def name_words(name: Column) -> Column:
 
 
 def word_weights(names: DataFrame) -> DataFrame:
-    """(word, weight) for the words of distinct ``name`` values; a rare word weighs more than a common one."""
+    """(word, n, weight) for the words of ``name``, held by ``n`` rows; a rare word weighs more than a common one."""
     total = names.agg(F.count("*")).scalar()
     holders = names.select(F.explode(name_words(F.col("name"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    return holders.select("word", F.log((total + 2) / (F.col("n") + 1)).alias("weight"))
+    return holders.select("word", "n", F.log((total + 2) / (F.col("n") + 1)).alias("weight"))
 
 
 def check_security_matches(sponsors: DataFrame) -> DataFrame:

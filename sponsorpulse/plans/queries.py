@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorpulse import CAP
-from sponsorpulse.operators import firms, metrics, monitoring, observations, pages, repair, securities, shifts, signals, sponsors, validation, versions
+from sponsorpulse.operators import competitors, firms, forecasts, metrics, monitoring, observations, pages, repair, securities, shifts, signals, sponsors, validation, versions
 from sponsorpulse.plans import jobs
 from sponsorpulse.plans.models import refresh_models as _refresh_models
 from sponsorpulse.sources.store import session_store
@@ -304,3 +304,11 @@ def trailing_active_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hiring_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.hiring_shifts(daily_job_panel(spark, data_dir))
+
+
+def hiring_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.hiring_forecast(daily_job_panel(spark, data_dir))
+
+
+def competing_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return competitors.competing_trials(_t(spark, data_dir, "studies"))
