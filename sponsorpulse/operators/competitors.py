@@ -70,15 +70,17 @@ def _similar_forms(asking: DataFrame, entries: DataFrame, floor: float) -> DataF
     joined.  A pair counts once, at its rarest shared word.
     """
     early = entries.where(F.col("rest") >= floor * SLACK * F.col("total"))
-    ours, theirs = early.join(asking, "form", "left_semi").alias("a"), early.alias("b")
+    # Comparing is much work for few bytes, so the asking forms are spread over a fixed number of tasks.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ours, theirs = early.join(asking, "form", "left_semi").repartition(tasks, "form").alias("a"), early.alias("b")
     most = F.least("a.rest", "b.rest")
     met = ours.join(theirs, (F.col("a.word") == F.col("b.word")) & (most >= floor * SLACK * (F.col("a.total") + F.col("b.total") - most)))
-    shared = met.select(
-        F.col("a.form").alias("form"), F.col("b.form").alias("other"), F.col("a.word").alias("word"),
-        (F.col("a.total") + F.col("b.total")).alias("both"), F.array_intersect("a.words", "b.words").alias("shared"),
-    ).where(F.col("shared")[0]["word"] == F.col("word"))
-    weight = _weight(F.col("shared"))
-    return shared.select("form", "other", F.round(weight / (F.col("both") - weight), 6).alias("similarity")).where(F.col("similarity") > floor)
+    both = F.col("a.total") + F.col("b.total")
+    alike = lambda shared: F.aggregate(shared, F.lit(0.0), lambda held, w: held + w["weight"], lambda held: F.round(held / (both - held), 6))
+    # As an element of an array, what two titles share is worked out once for each pair.
+    once = F.transform(F.array(F.array_intersect("a.words", "b.words")), lambda shared: F.when(shared[0]["word"] == F.col("a.word"), alike(shared)))
+    similarity = F.explode(F.filter(once, lambda value: value > floor)).alias("similarity")
+    return met.select(F.col("a.form").alias("form"), F.col("b.form").alias("other"), similarity)
 
 
 def competing_trials(studies: DataFrame, n: int = 5, floors: tuple[float, ...] = FLOORS) -> DataFrame:
