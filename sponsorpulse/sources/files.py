@@ -27,3 +27,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def move_committed(spark: SparkSession, folder: str, target: str) -> None:
+    """Mark a fully written folder as committed and move it to ``target``, which must not exist yet."""
+    fs, source = _fs_path(spark, folder)
+    _, destination = _fs_path(spark, target)
+    fs.create(_fs_path(spark, f"{folder}/_SUCCESS")[1]).close()
+    fs.mkdirs(destination.getParent())
+    if fs.exists(destination) or not fs.rename(source, destination):
+        raise OSError(f"cannot move {folder} to {target}")

@@ -43,6 +43,7 @@ from sponsorpulse.sources.tables import (
 BRONZE_SPONSORS = ("bronze", "sponsors")
 
 _VERSION = re.compile(r"^version=(\d+)$")
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 JOB_COUNTS_STORED_SCHEMA = T.StructType([*JOB_COUNTS_SCHEMA.fields, T.StructField("day", T.DateType())])
 
 
@@ -188,26 +189,18 @@ class LakeStore:
         """Append observations whose (key, timestamp) is not stored yet; return those appended.
 
         Each run (one stamp) is archived as ``jobs/bronze/jobs_<stamp>.parquet``
-        with exactly the rows it adds, then all archives are appended in one
-        write.  The archives are written before the append, so a retry after a
-        failure recomputes the missing rows against what actually got stored
-        and never repeats a pair.  A collection batch holds a handful of runs,
-        so their stamps are listed on the driver.
+        with exactly the rows it adds (a run that adds none gets no archive), then
+        all archives are appended in one write.  The archives are written before
+        the append, so a retry after a failure recomputes the missing rows against
+        what actually got stored and never repeats a pair.
         """
         obs = conform_schema(observations, JOB_COUNTS_SCHEMA)
-        stamp = F.unix_micros("timestamp").alias("run")
-        runs = obs.select("timestamp", stamp).distinct().orderBy("run").collect()
-        if not runs:
+        first, last = obs.agg(F.min("timestamp"), F.max("timestamp")).first()
+        if first is None:
             return None
-        days = [self._utc(run).date() for run, _ in runs]
-        missing = obs.join(self.stored_pairs(min(days), max(days)), [KEY, "timestamp"], "left_anti")
-        # Staged by run, so that each archive reads its own rows only.
-        missing = self.stage(missing.select(*JOB_COUNT_COLUMNS, stamp), "run")
-        archived = None
-        for run, micros in runs:
-            own = missing.where(F.col("run") == F.lit(micros)).drop("run")
-            rows = self.archive(own, "jobs", "jobs", self._utc(run))
-            archived = rows if archived is None else archived.unionByName(rows)
+        stored = self.stored_pairs(self._utc(first).date(), self._utc(last).date())
+        missing = obs.join(stored, [KEY, "timestamp"], "left_anti").select(*JOB_COUNT_COLUMNS)
+        archived = self.archive_runs(missing, "jobs", "jobs")
         self._write_days(archived.withColumn("day", utc_day(archived, "timestamp")))
         return archived
 
@@ -238,24 +231,47 @@ class LakeStore:
         with a ``_retryN`` suffix.  Returns the archived rows as read back, which
         also cuts the lineage of what follows.
         """
+        path = self._free_archive_path(dataset, prefix, run_ts)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _free_archive_path(self, dataset: str, prefix: str, run_ts: dt.datetime) -> str:
         base = f"{self.root}/{dataset}/bronze/{prefix}_{timestamp_format_for_archive(run_ts)}"
         path, attempt = f"{base}.parquet", 1
         while self.exists(path):
             attempt += 1
             path = f"{base}_retry{attempt}.parquet"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return path
+
+    def archive_runs(self, df: DataFrame, dataset: str, prefix: str) -> DataFrame:
+        """Archive the rows of each ``timestamp`` as one run (see ``archive``); return all as read back.
 
-    def stage(self, df: DataFrame, by: str | None = None) -> DataFrame:
+        One job writes all runs, each into a folder of its own that is then moved to its archive's name.
+        """
+        written = self._staging_path()
+        runs = df.withColumn("run", F.unix_micros("timestamp")).hint("rebalance", "run")
+        runs.write.mode("errorifexists").partitionBy("run").parquet(written)
+        archives = []
+        for folder in self._children(written):
+            if folder.startswith("run="):
+                stamp = _EPOCH + dt.timedelta(microseconds=int(folder[len("run=") :]))
+                archives.append(self._free_archive_path(dataset, prefix, stamp))
+                files.move_committed(self.spark, f"{written}/{folder}", archives[-1])
+        if not archives:
+            return self.spark.createDataFrame([], df.schema)
+        return self.spark.read.schema(df.schema).parquet(*archives)
+
+    def _staging_path(self) -> str:
+        return f"{self.root}/_staging/{uuid.uuid4().hex}"
+
+    def stage(self, df: DataFrame) -> DataFrame:
         """Write intermediate rows under ``<root>/_staging`` and read them back.
 
         Cuts the lineage at a reliable copy on shared storage, so a lost
         executor never forces an earlier, nondeterministic step to rerun.
-        With ``by``, the copy is partitioned by that column (the last one).
         """
-        path = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
-        writer.mode("errorifexists").parquet(path)
+        path = self._staging_path()
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     # Catalog: bronze views, silver tables and gold views.

@@ -6,12 +6,13 @@ restart from the checkpoint repeats at most the last micro-batch and every
 write is idempotent:
 
 * observation models keep one row per (sponsor, day) as streaming state
-  (no watermark, because a late row may change any day).  The daily totals,
-  ``gold.stream_jobs_daily_total``, follow the changed rows (see ``totals``);
-  the growth model republishes its full result after each batch, as
-  ``silver.stream_jobs_growth``;
+  (no watermark, because a late row may change any day) and follow the rows
+  that a batch changed: the daily totals, ``gold.stream_jobs_daily_total``
+  (see ``totals``), and the growth metrics, ``silver.stream_jobs_growth``
+  (see ``growth``);
 * security responses are reduced to the latest parsed response per (key,
-  type) as streaming state and applied to the pending sponsors;
+  type) as streaming state; a batch decides the sponsors whose answers it
+  changed (see ``enrichment``);
 * pages are parsed as they land and appended to a table of landed counts;
   a run is closed once the newest fetch is ``close_after`` past its stamp,
   and its observations are appended skipping stored (key, stamp) pairs.
@@ -27,9 +28,8 @@ from pyspark.sql import types as T
 
 from sponsorpulse import CAP
 from sponsorpulse.functions.dates import utc_day
-from sponsorpulse.functions.growth import below_cap_any
 from sponsorpulse.functions.html import count_to_long, job_count_text
-from sponsorpulse.operators import metrics, pages, securities, sponsors
+from sponsorpulse.operators import pages, securities, sponsors
 from sponsorpulse.operators.observations import daily_job_stats
 from sponsorpulse.sources import files
 from sponsorpulse.sources.store import LakeStore, session_store
@@ -37,11 +37,10 @@ from sponsorpulse.sources.tables import (
     JOB_COUNT_COLUMNS,
     JOB_COUNTS_SCHEMA,
     JOB_PAGES_SCHEMA,
-    KEY,
     SECURITY_RESPONSES_SCHEMA,
     table_path,
 )
-from sponsorpulse.streaming import totals
+from sponsorpulse.streaming import enrichment, growth, totals
 
 DEFAULT_FILES_PER_TRIGGER = 1
 
@@ -81,85 +80,25 @@ def run_daily_totals(store: LakeStore, observations: DataFrame, checkpoint: str,
     _run(daily_job_stats(observations), "update", handle, checkpoint, once)
 
 
-def publish_growth(store: LakeStore, stats: DataFrame, cap: int = CAP) -> None:
-    """Publish per-sponsor growth metrics computed from complete (key, day) statistics."""
-    growth = metrics.growth_metrics(stats, store.sponsors())
-    growth = growth.where(below_cap_any(cap, *[F.col(m) for m in metrics.METRICS]))
-    store.materialize(*STREAM_GROWTH, growth)
-
-
-def run_observation_model(
-    store: LakeStore,
-    observations: DataFrame,
-    publish,
-    checkpoint: str,
-    once: bool = True,
-) -> None:
-    """Keep (key, day) statistics as streaming state and republish a model after each batch."""
-    stats = daily_job_stats(observations)
+def run_growth(store: LakeStore, observations: DataFrame, checkpoint: str, cap: int = CAP, once: bool = True) -> None:
+    """Keep the growth metrics current; each batch stores what it changes and reads the look-back days only."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The models read the batch more than once; keep it rather than
-        # recompute the stateful aggregate (a lost copy is simply recomputed).
-        batch.persist()
-        try:
-            publish(store, batch)
-        finally:
-            batch.unpersist()
-
-    _run(stats, "complete", handle, checkpoint, once)
-
+        growth.apply_changes(store, batch, batch_id)
+        store.materialize(*STREAM_GROWTH, growth.current_growth(store, cap))
 
-def _published(store: LakeStore, table: tuple[str, str], schema: T.StructType) -> DataFrame:
-    path = store.current_version_path("/".join(table))
-    if path is None:
-        return store.spark.createDataFrame([], schema)
-    return store.spark.read.schema(schema).parquet(path)
+    _run(daily_job_stats(observations), "update", handle, checkpoint, once)
 
 
 # Security responses.
 
-UNDECIDED = "enrichment_pending"  # sponsors that streamed responses decide, in their pending form
-
-
-def _undecided(store: LakeStore, dim: DataFrame) -> DataFrame:
-    """The rows of the dimension that responses decide, as they were while pending.
-
-    They are kept as a table, so that a later response can revise a decision.  Rows whose key
-    has left the dimension are forgotten.
-    """
-    pending = dim.where(sponsors.is_pending() & F.col(KEY).isNotNull())
-    known = store.current_version_path(UNDECIDED)
-    if known is not None:
-        held = store.spark.read.schema(dim.schema).parquet(known).join(dim.select(KEY).distinct(), KEY, "left_semi")
-        pending = held.unionByName(pending.join(held.select(KEY).distinct(), KEY, "left_anti"))
-    return store.spark.read.schema(dim.schema).parquet(store.publish_version(UNDECIDED, pending.select(*dim.columns)))
-
 
 def run_enrichment(store: LakeStore, responses: DataFrame, checkpoint: str, once: bool = True) -> None:
-    """Apply responses to pending sponsors as they land; each change is a new dimension version.
-
-    Every batch decides all sponsors anew that were pending when first seen, from the latest
-    responses, so the order in which responses land doesn't matter.
-    """
+    """Apply responses to sponsors as they land; each change is a new dimension version."""
     latest = securities.parsed_responses(responses).groupBy("lookup_key", "security_type").agg(
         securities.latest_response()
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        choices = store.stage(securities.choose_security(securities.flatten_latest(batch)))
-        dim = store.sponsors()
-        undecided = _undecided(store, dim)
-        keys = undecided.select(KEY).distinct()
-        before = dim.join(keys, KEY, "left_anti").select(*dim.columns).unionByName(undecided)
-        revised = store.stage(securities.apply_choices(before, choices))
-        changed = revised.exceptAll(dim)
-        if changed.isEmpty() and dim.exceptAll(revised).isEmpty():
-            return
-        store.archive(changed, "figi", "figi_update", dt.datetime.now(dt.timezone.utc))
-        store.publish_sponsors(revised)
-
-    _run(latest, "complete", handle, checkpoint, once)
+    _run(latest, "update", lambda batch, batch_id: enrichment.apply_changes(store, batch, batch_id), checkpoint, once)
 
 
 # Job pages.
@@ -208,15 +147,14 @@ def close_runs(store: LakeStore, close_after: dt.timedelta, close_all: bool = Fa
         runs = runs.where(F.col("run_ts") <= F.lit(newest - close_after))
     if store.exists(closed_path):
         runs = runs.join(spark.read.parquet(closed_path), "run_ts", "left_anti")
-    closing = [r[0] for r in runs.collect()]
-    if not closing:
+    runs = store.stage(runs)
+    days = [day for (day,) in runs.select(utc_day(runs, "run_ts")).distinct().collect()]
+    if not days:
         return
-    runs = spark.createDataFrame([(r,) for r in closing], "run_ts timestamp")
-    days = sorted({LakeStore._utc(r).date() for r in closing})
     landed = (
         spark.read.parquet(f"{store.root}/{LANDED_COUNTS}")
         .where(F.col("run_day").isin(days))
-        .where(F.col("run_ts").isin(closing))
+        .join(runs, "run_ts", "left_semi")
     )
     best = (
         landed.where(F.col("usable"))
@@ -224,8 +162,8 @@ def close_runs(store: LakeStore, close_after: dt.timedelta, close_all: bool = Fa
         .agg(F.max_by(F.struct("num_jobs"), F.struct("fetched_at", "page_id")).alias("_p"))
         .select("linkedin_source_name", "run_ts", F.lit(True).alias("_landed"), F.col("_p.num_jobs").alias("num_jobs"))
     )
-    observations = pages.observations_for_runs(sponsors.tracked_sponsors(store.sponsors()), closing, best)
-    store.append_observations(observations)
+    observations = pages.observations_for_runs(sponsors.tracked_sponsors(store.sponsors()), runs, best)
+    store.append_observations(store.stage(observations))
     runs.write.mode("append").parquet(closed_path)
 
 
@@ -271,11 +209,8 @@ def stream_jobs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations through the growth model; returns the published metrics."""
     store = session_store(spark, "stream-growth", data_dir)
     obs = read_stream(spark, data_dir, "job_counts", JOB_COUNTS_SCHEMA, DEFAULT_FILES_PER_TRIGGER)
-    run_observation_model(store, obs, publish_growth, f"{store.root}/_checkpoints/growth")
-    schema = metrics.growth_metrics(
-        daily_job_stats(spark.createDataFrame([], JOB_COUNTS_SCHEMA)), store.sponsors()
-    ).schema
-    return _published(store, STREAM_GROWTH, schema)
+    run_growth(store, obs, f"{store.root}/_checkpoints/growth")
+    return growth.current_growth(store)
 
 
 def stream_enrich_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 
 from sponsorpulse.plans.models import refresh_models
 from sponsorpulse.sources.store import LakeStore
-from sponsorpulse.sources.tables import read_table, table_path
+from sponsorpulse.sources.tables import JOB_COUNTS_SCHEMA, read_table, table_path
 from tests.compare import spark_rows
 
 RUN = dt.datetime(2024, 12, 31, 5, tzinfo=dt.timezone.utc)
@@ -35,6 +35,21 @@ def test_retried_archive_is_written_beside_the_first(spark, scratch, sf001):
     assert spark.read.parquet(os.path.join(base, "figi_update_12312024_050000.parquet")).count() == rows.count()
 
 
+def test_many_runs_are_archived_and_appended_together(spark, scratch):
+    """Made-up observations: a run a minute, of which the first ones were stored before."""
+    store = LakeStore(spark, scratch)
+    runs = [RUN + dt.timedelta(minutes=i) for i in range(200)]
+    rows = spark.createDataFrame([(key, "a", i, run) for i, run in enumerate(runs) for key in (1, 2)], JOB_COUNTS_SCHEMA)
+    store.load_observations(rows.where("num_jobs < 3 AND figi_primary_key = 1 OR num_jobs = 0"))
+    assert store.append_observations(rows).count() == 400 - 4
+    assert spark_rows(store.job_counts().drop("day")) == spark_rows(rows)
+    names = {f"jobs_{run:%m%d%Y_%H%M%S}.parquet" for run in runs[1:]}
+    assert set(os.listdir(os.path.join(scratch, "jobs", "bronze"))) == names
+    assert spark.read.parquet(f"{scratch}/jobs/bronze/jobs_12312024_050100.parquet").count() == 1
+    assert store.append_observations(rows).count() == 0
+    assert set(os.listdir(os.path.join(scratch, "jobs", "bronze"))) == names
+
+
 def test_views_belong_to_the_store_that_published_them(spark, scratch, sf001):
     own = LakeStore(spark, f"{scratch}/a", table_path(sf001, "sponsors"), table_path(sf001, "job_counts"))
     refresh_models(own)

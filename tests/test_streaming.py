@@ -17,7 +17,7 @@ from sponsorpulse.sources.tables import (
     table_path,
 )
 from sponsorpulse.streaming import jobs as streams
-from sponsorpulse.streaming import totals
+from sponsorpulse.streaming import growth, totals
 from tests.compare import spark_rows
 
 
@@ -39,10 +39,10 @@ def test_observation_models_survive_a_restart(spark, scratch, sf001):
     land_in_files(first.drop("_o"), landing, 4, ["timestamp"])
     observed = lambda: spark.readStream.schema(JOB_COUNTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
     streams.run_daily_totals(store, observed(), os.path.join(scratch, "t"))
-    streams.run_observation_model(store, observed(), streams.publish_growth, os.path.join(scratch, "g"))
+    streams.run_growth(store, observed(), os.path.join(scratch, "g"))
     land_in_files(rest.drop("_o"), landing, 3, ["timestamp"])
     streams.run_daily_totals(store, observed(), os.path.join(scratch, "t"))
-    streams.run_observation_model(store, observed(), streams.publish_growth, os.path.join(scratch, "g"))
+    streams.run_growth(store, observed(), os.path.join(scratch, "g"))
     totals = spark.table("gold.stream_jobs_daily_total")
     growth = spark.table("silver.stream_jobs_growth")
     assert spark_rows(totals) == spark_rows(metrics.jobs_daily_total(jobs))
@@ -70,6 +70,29 @@ def test_daily_totals_take_back_capped_sponsors_and_write_changed_days_only(spar
     assert written == [{1, 2, 3}, {3, 4}, {1, 2, 5}, {1, 2, 3, 4, 5, 9}]
 
 
+def test_growth_follows_late_rows_and_ignores_newer_days_of_unknown_sponsors(spark, scratch):
+    """Made-up observations: late rows, a repeated batch, a sponsor without a row two months ahead."""
+    at = lambda month, d: dt.datetime(2024, month, d, 4, tzinfo=dt.timezone.utc)
+    dim = [(1, dt.date(2024, 1, 1), "Acme Bio"), (2, dt.date(2024, 1, 1), "Zeta Labs")]
+    store = LakeStore(spark, os.path.join(scratch, "store"))
+    assert growth.current_growth(store).count() == 0
+    dim = store.publish_sponsors(spark.createDataFrame(dim, "figi_primary_key long, start_date date, nct_source_name string"))
+    batches = [
+        [(1, "a", 5, at(1, 20)), (2, "b", 7, at(1, 19)), (None, "c", 1, at(1, 25))],
+        [(9, "x", 3, at(3, 30)), (1, "a", 8, at(1, 2)), (2, "b", None, at(1, 20))],
+        [(1, "a", 9, at(1, 20)), (2, "b", 1000, at(2, 10)), (1, "a", 6, at(1, 11))],
+    ]
+    seen = []
+    for i, rows in enumerate(batches):
+        seen += rows
+        everything = spark.createDataFrame(seen, JOB_COUNTS_SCHEMA)
+        touched = daily_job_stats(spark.createDataFrame(rows, JOB_COUNTS_SCHEMA)).select(F.col("day").alias("d"), F.col("figi_primary_key").alias("k"))
+        changed = daily_job_stats(everything).join(touched, F.expr("day = d AND figi_primary_key <=> k"), "left_semi")
+        for _ in range(2 if i == 1 else 1):
+            growth.apply_changes(store, changed, i)
+        assert spark_rows(growth.current_growth(store)) == spark_rows(metrics.jobs_growth(everything, dim))
+
+
 def test_enrichment_stream_equals_one_pass(spark, scratch, sf001):
     responses = read_table(spark, sf001, "security_responses")
     landing = os.path.join(scratch, "responses")
@@ -131,3 +154,23 @@ def test_a_later_response_revises_a_streamed_decision(spark, scratch):
     expected = securities.enrich_sponsors(dim, spark.read.parquet(landing))
     assert spark_rows(store.sponsors()) == spark_rows(expected)
     assert store.sponsors().where("ticker = 'ACM'").count() == 1
+
+
+def test_streamed_enrichment_leaves_other_writers_rows_alone(spark, scratch):
+    """Made-up sponsors and responses: a decided row is repaired by hand, then an unrelated answer lands."""
+    start = dt.date(2024, 1, 1)
+    rows = [(1, start, "Acme Bio"), (2, start, "Zeta Labs")]
+    store = LakeStore(spark, os.path.join(scratch, "store"))
+    store.publish_sponsors(spark.createDataFrame(rows, "figi_primary_key long, start_date date, nct_source_name string"))
+    landing = os.path.join(scratch, "responses")
+
+    def land(response_id, key, body):
+        row = (response_id, key, "ADR", dt.datetime(2024, 1, 1 + response_id), body)
+        spark.createDataFrame([row], SECURITY_RESPONSES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        streams.run_enrichment(store, spark.readStream.schema(SECURITY_RESPONSES_SCHEMA).parquet(landing), os.path.join(scratch, "ck"))
+        return {r.figi_primary_key: r.ticker for r in store.sponsors().collect()}
+
+    assert land(1, "Acme Bio", '{"data": [{"figi": "F1", "ticker": "ACM"}]}') == {1: "ACM", 2: None}
+    store.publish_sponsors(store.sponsors().withColumn("ticker", F.expr("if(figi_primary_key = 1, 'ACME', ticker)")))
+    assert land(2, "Zeta Labs", '{"data": [{"figi": "F2", "ticker": "ZET"}]}') == {1: "ACME", 2: "ZET"}
+    assert land(3, "Acme Bio", '{"data": [{"figi": "F3", "ticker": "NEW"}]}') == {1: "NEW", 2: "ZET"}
