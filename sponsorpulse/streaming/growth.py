@@ -1,15 +1,15 @@
 """Growth metrics that follow an observation stream by change.
 
 The stream hands on the sponsor-days that a batch changed.  They are added to a table partitioned by
-day, where the newest batch of a sponsor-day counts, so a repeated batch changes nothing.  The
-metrics look back 30 days from the anchor day, so only those partitions are read to publish them.
+month, where the newest batch of a sponsor-day counts, so a repeated batch changes nothing.  The
+metrics look back 30 days from the anchor day, so two or three months are read to publish them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sponsorpulse import CAP
@@ -19,23 +19,25 @@ from sponsorpulse.sources.store import LakeStore
 from sponsorpulse.sources.tables import KEY
 
 SPONSOR_DAYS = "stream_growth_days"
-_SCHEMA = f"{KEY} long, max_jobs long, sum_jobs long, n_jobs long, batch long, day date"
+_SCHEMA = f"{KEY} long, max_jobs long, sum_jobs long, n_jobs long, day date, batch long, month date"
+
+
+def _month(day: Column) -> Column:
+    return F.trunc(day, "month")
 
 
 def apply_changes(store: LakeStore, changed: DataFrame, batch_id: int) -> None:
     """Take in the (sponsor, day) statistics that a batch changed."""
-    rows = changed.select(KEY, "max_jobs", "sum_jobs", "n_jobs", F.lit(batch_id).cast("long").alias("batch"), "day")
-    rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(f"{store.root}/{SPONSOR_DAYS}")
+    rows = changed.select(KEY, "max_jobs", "sum_jobs", "n_jobs", "day", F.lit(batch_id).cast("long").alias("batch"), _month(F.col("day")).alias("month"))
+    rows.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(f"{store.root}/{SPONSOR_DAYS}")
 
 
 def _anchor_day(sponsor_days: DataFrame, sponsors: DataFrame) -> dt.date | None:
-    """The newest day with a known sponsor: nearly always among the last days, else searched for in all."""
+    """The newest day with a known sponsor: nearly always in the last month, else searched for in all."""
     known = sponsor_days.join(sponsors.select(KEY).distinct(), KEY, "left_semi")
-    newest = sponsor_days.agg(F.max("day")).first()[0]
-    if newest is None:
-        return None
-    recent = known.where(F.col("day") > F.lit(newest - dt.timedelta(days=metrics.MONTH_DAYS)))
-    return recent.agg(F.max("day")).first()[0] or known.agg(F.max("day")).first()[0]
+    last_month = sponsor_days.agg(F.max("month")).first()[0]
+    recent = known.where(F.col("month") == F.lit(last_month)).agg(F.max("day")).first()[0]
+    return recent or known.agg(F.max("day")).first()[0]
 
 
 def current_growth(store: LakeStore, cap: int = CAP) -> DataFrame:
@@ -46,8 +48,8 @@ def current_growth(store: LakeStore, cap: int = CAP) -> DataFrame:
     else:
         days = store.spark.createDataFrame([], _SCHEMA)
     anchor = _anchor_day(days, sponsors)
-    first = anchor and anchor - dt.timedelta(days=metrics.MONTH_DAYS)
-    window = days.where(F.col("day").between(F.lit(first), F.lit(anchor)))
+    first = F.date_sub(F.lit(anchor).cast("date"), metrics.MONTH_DAYS)
+    window = days.where((F.col("month") >= _month(first)) & F.col("day").between(first, F.lit(anchor)))
     newest = F.max_by(F.struct("max_jobs", "sum_jobs", "n_jobs"), "batch").alias("now")
     stats = window.groupBy(KEY, "day").agg(newest).select(KEY, "day", "now.*")
     growth = metrics.growth_metrics(stats, sponsors, anchor)

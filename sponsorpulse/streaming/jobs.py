@@ -210,7 +210,8 @@ def stream_jobs_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     store = session_store(spark, "stream-growth", data_dir)
     obs = read_stream(spark, data_dir, "job_counts", JOB_COUNTS_SCHEMA, DEFAULT_FILES_PER_TRIGGER)
     run_growth(store, obs, f"{store.root}/_checkpoints/growth")
-    return growth.current_growth(store)
+    published = store.current_version_path("/".join(STREAM_GROWTH))
+    return spark.read.parquet(published) if published else growth.current_growth(store)
 
 
 def stream_enrich_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
