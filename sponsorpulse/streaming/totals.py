@@ -65,7 +65,7 @@ def apply_changes(store: LakeStore, changed: DataFrame, batch_id: int, cap: int
     if not touched:
         return
     rows = _table(store, SPONSOR_DAYS).where(F.col("day").isin(touched))
-    latest = rows.groupBy(KEY, "day").agg(F.max_by(F.struct("sum_jobs", "max_jobs"), "batch").alias("now")).select(KEY, "day", "now.*")
+    latest = rows.groupBy(KEY, "day").agg(*[F.max_by(c, "batch").alias(c) for c in ("sum_jobs", "max_jobs")])
     totals = not_in_capped(latest, _table(store, CAPPED).select(KEY).distinct()).groupBy("day")
     totals = totals.agg(F.sum("sum_jobs").alias("total_num_jobs"), (F.max("max_jobs") < cap).alias("kept"))
     every = store.spark.createDataFrame([(day,) for day in touched], "day date").join(totals, "day", "left")

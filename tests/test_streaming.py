@@ -28,6 +28,47 @@ def land_in_files(df, folder, n_files, order):
         sliced.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(folder)
 
 
+def batches_of(monkeypatch, module, handler):
+    """The size of each micro-batch that reaches a handler."""
+    sizes, handle = [], getattr(module, handler)
+
+    def counted(store, batch, *rest):
+        sizes.append(batch.count())
+        return handle(store, batch, *rest)
+
+    monkeypatch.setattr(module, handler, counted)
+    return sizes
+
+
+def land_small_files(spark, scratch, name, rows, schema):
+    """A folder of landed tables in which each row of ``name`` is a file of its own."""
+    land_in_files(spark.createDataFrame(rows, schema), table_path(scratch, name), len(rows), [schema.fields[0].name])
+    dim = [(i, dt.date(2024, 1, 1), f"Acme{i} Bio", f"Acme{i}") for i in range(5)]
+    columns = "figi_primary_key long, start_date date, nct_source_name string, linkedin_source_name string"
+    spark.createDataFrame(dim, columns).write.parquet(table_path(scratch, "sponsors"))
+
+
+def test_daily_totals_take_small_files_together(spark, scratch, monkeypatch):
+    """Made-up observations; a limit of one byte still lets one file through at a time."""
+    sizes = batches_of(monkeypatch, totals, "apply_changes")
+    land_small_files(spark, scratch, "job_counts", [(i, f"Acme{i}", 3, dt.datetime(2024, 1, 2)) for i in range(5)], JOB_COUNTS_SCHEMA)
+    assert [r.total_num_jobs for r in streams.stream_jobs_daily_total(spark, scratch).collect()] == [15]
+    assert sizes == [5]
+    observed = streams.read_stream(spark, scratch, "job_counts", JOB_COUNTS_SCHEMA, bytes_per_trigger=1)
+    streams.run_daily_totals(LakeStore(spark, f"{scratch}/store"), observed, f"{scratch}/ck")
+    assert sizes == [5, 1, 1, 1, 1, 1]
+
+
+def test_stream_state_lies_on_disk_and_the_session_keeps_its_settings(spark, scratch):
+    """Made-up observations."""
+    land_small_files(spark, scratch, "job_counts", [(1, "Acme1", 3, dt.datetime(2024, 1, 2))], JOB_COUNTS_SCHEMA)
+    before = [spark.conf.get(name, None) for name in streams.STATE_STORE]
+    observed = streams.read_stream(spark, scratch, "job_counts", JOB_COUNTS_SCHEMA)
+    streams.run_daily_totals(LakeStore(spark, f"{scratch}/store"), observed, f"{scratch}/ck")
+    assert "RocksDBStateStoreProvider" in spark.read.text(f"{scratch}/ck/offsets/0", wholetext=True).first()[0]
+    assert [spark.conf.get(name, None) for name in streams.STATE_STORE] == before
+
+
 def test_observation_models_survive_a_restart(spark, scratch, sf001):
     jobs = read_table(spark, sf001, "job_counts")
     dim = read_table(spark, sf001, "sponsors")
