@@ -50,7 +50,6 @@ def current_growth(store: LakeStore, cap: int = CAP) -> DataFrame:
     anchor = _anchor_day(days, sponsors)
     first = F.date_sub(F.lit(anchor).cast("date"), metrics.MONTH_DAYS)
     window = days.where((F.col("month") >= _month(first)) & F.col("day").between(first, F.lit(anchor)))
-    newest = F.max_by(F.struct("max_jobs", "sum_jobs", "n_jobs"), "batch").alias("now")
-    stats = window.groupBy(KEY, "day").agg(newest).select(KEY, "day", "now.*")
+    stats = window.groupBy(KEY, "day").agg(*[F.max_by(c, "batch").alias(c) for c in ("max_jobs", "sum_jobs", "n_jobs")])
     growth = metrics.growth_metrics(stats, sponsors, anchor)
     return growth.where(below_cap_any(cap, *[F.col(m) for m in metrics.METRICS]))

@@ -69,6 +69,14 @@ def test_stream_state_lies_on_disk_and_the_session_keeps_its_settings(spark, scr
     assert [spark.conf.get(name, None) for name in streams.STATE_STORE] == before
 
 
+def test_growth_takes_small_files_together(spark, scratch, monkeypatch):
+    """Made-up observations."""
+    sizes = batches_of(monkeypatch, growth, "apply_changes")
+    land_small_files(spark, scratch, "job_counts", [(i, f"Acme{i}", 3, dt.datetime(2024, 1, 2)) for i in range(5)], JOB_COUNTS_SCHEMA)
+    assert [r.curr_day_num_jobs for r in streams.stream_jobs_growth(spark, scratch).collect()] == [3] * 5
+    assert sizes == [5]
+
+
 def test_observation_models_survive_a_restart(spark, scratch, sf001):
     jobs = read_table(spark, sf001, "job_counts")
     dim = read_table(spark, sf001, "sponsors")
