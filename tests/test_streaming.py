@@ -17,7 +17,7 @@ from sponsorpulse.sources.tables import (
     table_path,
 )
 from sponsorpulse.streaming import jobs as streams
-from sponsorpulse.streaming import growth, totals
+from sponsorpulse.streaming import enrichment, growth, totals
 from tests.compare import spark_rows
 
 
@@ -77,6 +77,15 @@ def test_growth_takes_small_files_together(spark, scratch, monkeypatch):
     assert sizes == [5]
 
 
+def test_enrichment_takes_small_files_together(spark, scratch, monkeypatch):
+    """Made-up responses."""
+    sizes = batches_of(monkeypatch, enrichment, "apply_changes")
+    rows = [(i, f"Acme{i} Bio", "ADR", dt.datetime(2024, 1, 2), '{"data": []}') for i in range(5)]
+    land_small_files(spark, scratch, "security_responses", rows, SECURITY_RESPONSES_SCHEMA)
+    assert streams.stream_enrich_sponsors(spark, scratch).count() == 5
+    assert sizes == [5]
+
+
 def test_observation_models_survive_a_restart(spark, scratch, sf001):
     jobs = read_table(spark, sf001, "job_counts")
     dim = read_table(spark, sf001, "sponsors")
