@@ -86,6 +86,17 @@ def test_enrichment_takes_small_files_together(spark, scratch, monkeypatch):
     assert sizes == [5]
 
 
+def test_collection_takes_small_files_together(spark, scratch, monkeypatch):
+    """Made-up pages."""
+    sizes = batches_of(monkeypatch, streams, "land_pages")
+    run = dt.datetime(2024, 1, 2)
+    html = '<span class="results-context-header__job-count">7</span>'
+    land_small_files(spark, scratch, "job_pages", [(i, f"Acme{i}", run, run, 200, html) for i in range(5)], JOB_PAGES_SCHEMA)
+    spark.createDataFrame([], JOB_COUNTS_SCHEMA).write.parquet(table_path(scratch, "job_counts"))
+    assert [r.num_jobs for r in streams.stream_collect_job_counts(spark, scratch).collect()] == [7] * 5
+    assert sizes == [5]
+
+
 def test_observation_models_survive_a_restart(spark, scratch, sf001):
     jobs = read_table(spark, sf001, "job_counts")
     dim = read_table(spark, sf001, "sponsors")
