@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +13,12 @@ from sponsorpulse.operators.firms import name_words, word_weights
 from sponsorpulse.operators.sponsors import INDUSTRY_CLASS, LATE_STAGE_PHASES, REDACTED_SPONSOR
 from sponsorpulse.sources.staging import staged
 
-#: Similarities down to which competitors are searched in turn; each search takes only titles that lack some.
-FLOORS = (0.5, 0.25, 0.1, 0.0)
-SLACK = 1 - 1e-9  # for sums of weights in different orders
+#: Titles per block; every two blocks are compared by one task.
+BLOCK = 16384
+#: Titles compared with a block at a time, which bounds a task's memory.
+ROWS = 128
+#: Words in at least this share of a block's titles are compared by matrix product, others by lookup.
+COMMON = 1 / 16
 
 
 def _weight(words: Column) -> Column:
@@ -25,14 +31,6 @@ def _first(rows: DataFrame, group: list[str], order: list[Column], n: int) -> Da
     return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
 
-def _candidates(rows: DataFrame, order: list[Column], n: int) -> DataFrame:
-    """Rows per form that hold the first ``n`` of other firms, whichever firm asks.
-
-    Of 2n rows with at most n of one firm, n or more remain without that firm.
-    """
-    return _first(_first(rows, ["form", "firm"], order, n), ["form"], order, 2 * n)
-
-
 def _titles(studies: DataFrame) -> DataFrame:
     """Late-stage industry trials with the words that their title shares with others.
 
@@ -62,61 +60,93 @@ def _titles(studies: DataFrame) -> DataFrame:
     )
 
 
-def _similar_forms(asking: DataFrame, entries: DataFrame, floor: float) -> DataFrame:
-    """(form, other, similarity) of the asking forms and all forms more than ``floor`` alike.
+def _flat_words(rows: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """For every word of every title: the title's row, the word and its weight."""
+    lists = rows["words"].combine_chunks()
+    words = lists.flatten()
+    owner = np.repeat(np.arange(len(rows)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    return owner, words.field("word"), words.field("weight").to_numpy(zero_copy_only=False)
 
-    Two such forms share at least ``floor`` of the weight of either.  So the rarest word in both
-    comes before the rest of either title weighs less than that, and only the words up to there are
-    joined.  A pair counts once, at its rarest shared word.
+
+def closest(rows: pa.Table, n: int) -> pa.Table:
+    """(title, other, similarity): for each asking title of a pair of blocks the ``n`` most similar ones of other firms.
+
+    Ties go to the smaller title id.  Sums of shared weights are built for some asking titles and all
+    others at once; a title's best lie in the stretches of the block with the highest maxima.
     """
-    early = entries.where(F.col("rest") >= floor * SLACK * F.col("total"))
-    # Comparing is much work for few bytes, so the asking forms are spread over a fixed number of tasks.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ours, theirs = early.join(asking, "form", "left_semi").repartition(tasks, "form").alias("a"), early.alias("b")
-    most = F.least("a.rest", "b.rest")
-    met = ours.join(theirs, (F.col("a.word") == F.col("b.word")) & (most >= floor * SLACK * (F.col("a.total") + F.col("b.total") - most)))
-    both = F.col("a.total") + F.col("b.total")
-    alike = lambda shared: F.aggregate(shared, F.lit(0.0), lambda held, w: held + w["weight"], lambda held: F.round(held / (both - held), 6))
-    # As an element of an array, what two titles share is worked out once for each pair.
-    once = F.transform(F.array(F.array_intersect("a.words", "b.words")), lambda shared: F.when(shared[0]["word"] == F.col("a.word"), alike(shared)))
-    similarity = F.explode(F.filter(once, lambda value: value > floor)).alias("similarity")
-    return met.select(F.col("a.form").alias("form"), F.col("b.form").alias("other"), similarity)
-
-
-def competing_trials(studies: DataFrame, n: int = 5, floors: tuple[float, ...] = FLOORS) -> DataFrame:
+    ours, theirs = rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"])).sort_by("title")
+    (owner, word, weight), (holder, held, _) = _flat_words(ours), _flat_words(theirs)
+    codes = pa.concat_arrays([word, held]).dictionary_encode().indices.to_numpy()
+    word, held = codes[: len(word)], codes[len(word) :]
+    count = np.bincount(held, minlength=codes.max(initial=-1) + 1)
+    common = np.cumsum(dense := count >= max(1, COMMON * len(theirs))) - 1
+    has = np.zeros((common.max(initial=-1) + 1, len(theirs)))
+    has[common[held[dense[held]]], holder[dense[held]]] = 1
+    postings, start = holder[np.argsort(held, kind="stable")], np.cumsum(count) - count
+    firms = pa.concat_arrays([x["firm"].combine_chunks() for x in (ours, theirs)]).dictionary_encode().indices.to_numpy()
+    our_firm, their_firm = firms[: len(ours)], firms[len(ours) :]
+    our_total, their_total = (x["total"].to_numpy() for x in (ours, theirs))
+    stretches = np.unique(np.linspace(0, len(theirs), 129).astype(int)[:-1])
+    later = np.arange(len(theirs)) / (len(theirs) + 1)
+    found = []
+    for at in range(0, len(ours), ROWS):
+        to = min(at + ROWS, len(ours))
+        a, b = np.searchsorted(owner, [at, to])
+        row, code, heavy = owner[a:b] - at, word[a:b], weight[a:b]
+        mine = np.zeros((to - at, len(has)))
+        mine[row[dense[code]], common[code[dense[code]]]] = heavy[dense[code]]
+        shared = mine @ has
+        row, heavy, code = (x[~dense[code]] for x in (row, heavy, code))
+        times = count[code]
+        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        np.add.at(shared.reshape(-1), np.repeat(row * len(theirs), times) + postings[np.repeat(start[code], times) + within], np.repeat(heavy, times))
+        # In millionths, less a fraction that grows with the id, so that no two are equal.
+        score = shared / (our_total[at:to, None] + their_total - shared)
+        score *= 1e6
+        score += 0.5
+        np.floor(score, out=score)
+        score -= later
+        score[our_firm[at:to, None] == their_firm] = 0
+        best = np.maximum.reduceat(score, stretches, axis=1)
+        least = np.partition(best, -n, axis=1)[:, -n] if len(stretches) > n else np.zeros(to - at)
+        i, j = np.nonzero(score >= np.maximum(least, 1e-9)[:, None])
+        value = score[i, j]
+        order = np.lexsort((-value, i))
+        i, j, value = i[order], j[order], value[order]
+        top = np.arange(len(i)) - np.searchsorted(i, i) < n
+        found.append((i[top] + at, j[top], np.ceil(value[top]) / 1e6))
+    i, j, similarity = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    return pa.table({"title": ours["title"].take(pa.array(i)), "other": theirs["title"].take(pa.array(j)), "similarity": similarity})
+
+
+def competing_trials(studies: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most similar late-stage industry trials of other firms for each such trial, best first.
 
     Similarity is the weight of the words in both titles relative to that of the words in either;
     rare words weigh more.  Ties go to the smaller id.  Sources with the same first two words are one
-    firm.  Trials whose titles differ only in words that no other title has are compared as one form,
-    so a title used very often costs no more than a rare one.
+    firm.  A firm's trials whose titles differ only in words that no other title has are compared as
+    one title, named by its smallest id, so a title used very often costs no more than a rare one.
 
-    The result is exact: a form leaves the search once enough competitors lie above the floor, and the
-    last floor, 0, finds every title with a word in common.
+    The result is exact: all titles are compared, block by block, so time grows with the square of
+    their number, but no task holds more than two blocks.
     """
-    titles = staged(_titles(studies), "trial-titles")
-    members = staged(_candidates(titles.select("form", "firm", "nct_id", "source"), [F.col("nct_id")], n), "form-members")
-    forms = titles.groupBy("form").agg(F.first("words").alias("words"), F.first("total").alias("total"))
-    entries = forms.select("*", F.posexplode("words").alias("_at", "_word")).select(
-        "form", "words", "total", F.col("_word.word").alias("word"), _weight(F.slice("words", F.col("_at") + 1, F.size("words"))).alias("rest")
-    )
-    entries = staged(entries, "form-words")
-    asking, found = staged(forms.select("form"), "forms"), []
-    best = [F.col("similarity").desc(), F.col("nct_id")]
-    for floor in floors:
-        similar = _similar_forms(asking, entries, floor).join(members.withColumnRenamed("form", "other"), "other").drop("other")
-        rivals = staged(_candidates(similar, best, n), "rivals")
-        if floor > 0:
-            served = rivals.groupBy("form").agg(F.count("*").alias("_found")).where(F.col("_found") == 2 * n).select("form")
-            rivals = rivals.join(served, "form", "left_semi")
-            asking = staged(asking.join(served, "form", "left_anti"), "forms")
-        found.append(rivals)
-        if asking.isEmpty():
-            break
-    rivals = found[0]
-    for more in found[1:]:
-        rivals = rivals.unionByName(more)
-    rivals = rivals.select("form", "similarity", F.col("firm").alias("_firm"), F.col("nct_id").alias("competitor_nct_id"), F.col("source").alias("competitor_source"))
-    met = titles.select("nct_id", "firm", "form").join(staged(rivals, "rivals"), "form").where(F.col("firm") != F.col("_firm"))
-    place = F.row_number().over(Window.partitionBy("nct_id").orderBy(F.col("similarity").desc(), "competitor_nct_id"))
-    return met.withColumn("rank", place).where(F.col("rank") <= n).select("nct_id", "rank", "competitor_nct_id", "competitor_source", "similarity")
+    trials = staged(_titles(studies), "trial-titles")
+    same = Window.partitionBy("form", "firm")
+    trials = staged(trials.withColumn("title", F.min("nct_id").over(same)), "titled-trials")
+    titles = trials.where(F.col("nct_id") == F.col("title")).select("title", "firm", "words", "total")
+    blocks = -(-titles.count() // BLOCK)
+    # Comparing is much work for few bytes, so the pairs of blocks are spread over a fixed number of tasks.
+    tasks = int(studies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block, every = F.pmod(F.xxhash64("title"), F.lit(max(blocks, 1))), F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1)))
+    dealt = titles.withColumn("own", block.cast("int")).withColumn("met", every)
+    asking = dealt.select(F.col("own").alias("a"), F.col("met").alias("b"), F.lit(True).alias("asks"), *titles.columns)
+    others = dealt.select(F.col("met").alias("a"), F.col("own").alias("b"), F.lit(False).alias("asks"), *titles.columns)
+    pairs = asking.unionByName(others).repartition(tasks, "a", "b").groupBy("a", "b")
+    near = pairs.applyInArrow(lambda rows: closest(rows, n), "title string, other string, similarity double")
+    near = _first(staged(near, "near-titles"), ["title"], [F.col("similarity").desc(), F.col("other")], n)
+
+    members = _first(trials.select(F.col("title").alias("other"), "nct_id", "source"), ["other"], [F.col("nct_id")], n)
+    rivals = near.join(members.select("other", F.col("nct_id").alias("competitor_nct_id"), F.col("source").alias("competitor_source")), "other")
+    place = F.row_number().over(Window.partitionBy("title").orderBy(F.col("similarity").desc(), "competitor_nct_id"))
+    ranked = staged(rivals.withColumn("rank", place).where(F.col("rank") <= n), "rivals")
+    return trials.select("nct_id", "title").join(ranked, "title").select("nct_id", "rank", "competitor_nct_id", "competitor_source", "similarity")

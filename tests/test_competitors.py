@@ -38,3 +38,13 @@ def test_competitors_equal_a_comparison_of_all_titles(spark):
 
 def test_no_trials_have_no_competitors(spark):
     assert competitors.competing_trials(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_titles_in_different_blocks_are_compared(spark, monkeypatch):
+    """Made-up trials with equal similarities, many of them within one firm."""
+    monkeypatch.setattr(competitors, "BLOCK", 16)
+    monkeypatch.setattr(competitors, "ROWS", 7)
+    rnd = random.Random(5)
+    trials = [(f"N{i:03}", firm := f"firm{rnd.randrange(3)} labs", firm, {"study", *rnd.choices("fever gout asthma adults of with 3 4 5".split(), k=3), *[f"x{i}"] * (i % 2)}) for i in range(90)]
+    rows = [(i, source, "INDUSTRY", "Phase 3", " ".join(words)) for i, _, source, words in trials]
+    assert {tuple(r) for r in competitors.competing_trials(spark.createDataFrame(rows, SCHEMA)).collect()} == brute_force(trials)
