@@ -35,7 +35,7 @@ LETTER, LETTER_E, LETTER_RV, LETTER_L, LETTER_STMD, APOSTROPHE, SPACE, BLANK, NU
 FREE, JOINED, QUOTE, QUOTE_RV, QUOTE_L, SHORT, LONG = range(7)
 
 #: Pre-tokens a worker remembers; beyond that it starts anew with the next block.
-CACHED = 400_000
+CACHED = 100_000
 #: Longer pre-tokens are merged with a heap.
 SHORT_PIECE = 200
 
@@ -135,9 +135,11 @@ def load_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 class PairRanks:
-    """Ranks of pairs of token ids, looked up for whole arrays in a few hash tables without chains."""
+    """Ranks of pairs of token ids, looked up for whole arrays in a few hash tables without chains.
+
+    Pairs whose slot is taken go to the next table, which has as many slots as these few need.
+    """
 
-    SLOT_BITS = 20
     FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -146,20 +148,21 @@ class PairRanks:
         known = np.array([(a << 32 | b, rank) for a, b, rank in splits if a is not None and b is not None], np.uint64).reshape(-1, 2)
         self.tables = []
         while len(known):
-            pairs, values = np.full(1 << self.SLOT_BITS, ~np.uint64(0)), np.full(1 << self.SLOT_BITS, self.none, np.int64)
-            slots = self._slots(known[:, 0], len(self.tables))
+            size = 1 << (4 * len(known)).bit_length()
+            pairs, values = np.full(size, ~np.uint64(0)), np.full(size, self.none, np.int32)
+            slots = self._slots(known[:, 0], len(self.tables), size)
             pairs[slots], values[slots] = known[:, 0], known[:, 1]
             self.tables.append((pairs, values))
             known = known[pairs[slots] != known[:, 0]]
 
-    def _slots(self, pairs: np.ndarray, table: int) -> np.ndarray:
-        return (pairs * (self.FACTOR + np.uint64(2 * table))) >> np.uint64(64 - self.SLOT_BITS)
+    def _slots(self, pairs: np.ndarray, table: int, size: int) -> np.ndarray:
+        return (pairs * (self.FACTOR + np.uint64(2 * table))) >> np.uint64(65 - size.bit_length())
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = (left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64)
         found = np.full(len(pairs), self.none, np.int64)
         for i, (known, values) in enumerate(self.tables):
-            slots = self._slots(pairs, i)
+            slots = self._slots(pairs, i, len(known))
             found = np.where(known[slots] == pairs, values[slots], found)
         return found
 

@@ -256,3 +256,12 @@ def test_archives_round_trip(spark, tmp_path):
         assert (found[i].payload_bytes, found[i].intact) == (len(payload), True)
         assert found[i].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert found[i].refers_to == {2: 1, 5: 4}.get(i) and (i in (2, 5) or bytes(found[i].payload) == payload)
+
+
+def test_pair_ranks_take_memory_by_the_number_of_pairs():
+    ranks = {bytes([b]): b for b in range(256)} | {bytes([a, b]): 256 + 64 * a + b for a in range(64) for b in range(64)}
+    pairs = bpe.PairRanks(ranks)
+    left, right = np.divmod(np.arange(65 * 65), 65)
+    expected = [ranks.get(bytes([a, b]), pairs.none) for a, b in zip(left.tolist(), right.tolist())]
+    assert pairs(left, right).tolist() == expected
+    assert sum(known.nbytes + values.nbytes for known, values in pairs.tables) < 200 * 64 * 64
