@@ -40,10 +40,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, lang, source, tokens, n_tokens, text): text is decoded from the tokens."""
+    """(doc_id, lang, source, tokens, n_tokens, text): text is decoded from the tokens.
+
+    Token ids are written before they are decoded.  In one job, each task would keep an encoding and a
+    decoding Python worker at the same time.
+    """
     vocabulary = bpe.vocabulary_path()
-    tokens = bpe.encode(docs, vocabulary, keep=("doc_id", "lang", "source")).withColumn("tokens", F.col("ids"))
-    decoded = bpe.decode(tokens, vocabulary)
+    ids = staged(bpe.encode(docs, vocabulary, keep=("doc_id", "lang", "source")), "token-ids")
+    decoded = bpe.decode(ids.withColumn("tokens", F.col("ids")), vocabulary)
     return decoded.select("doc_id", "lang", "source", "tokens", F.size("tokens").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 
