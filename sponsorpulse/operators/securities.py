@@ -124,12 +124,15 @@ def choose_security(eff: DataFrame) -> DataFrame:
 
 
 def _pending_with_choice(sponsors: DataFrame, choices: DataFrame) -> DataFrame:
-    """Pending rows with their lookup key, outcome and the chosen hit as ``_hit_*`` columns."""
+    """Pending rows with their lookup key, outcome and the chosen hit as ``_hit_*`` columns.
+
+    Choices grow with the sponsors, so they are merged, not broadcast through the driver.
+    """
     pending = sponsors.where(is_pending()).withColumn("lookup_key", name_lookup_key(F.col("nct_source_name")))
     choice = choices.select(
         "lookup_key", "outcome", *[F.col(c).alias(f"_hit_{c}") for c in HIT_COLUMNS]
     )
-    return pending.join(choice, "lookup_key", "left").withColumn(
+    return pending.join(choice.hint("merge"), "lookup_key", "left").withColumn(
         "outcome", F.coalesce(F.col("outcome"), F.lit(PENDING))
     )
 
@@ -178,7 +181,7 @@ def apply_choices(sponsors: DataFrame, choices: DataFrame) -> DataFrame:
     a pending row's key are dropped; the remaining rows pass unchanged.
     """
     rest = sponsors.where(~is_pending()).join(
-        sponsors.where(is_pending() & F.col(KEY).isNotNull()).select(KEY).distinct(), KEY, "left_anti"
+        sponsors.where(is_pending() & F.col(KEY).isNotNull()).select(KEY).distinct().hint("merge"), KEY, "left_anti"
     )
     enriched = apply_outcomes(_pending_with_choice(sponsors, choices))
     return rest.select(*SPONSOR_COLUMNS).unionByName(enriched)

@@ -3,6 +3,9 @@
 The stream hands on the lookup keys whose latest answer a batch changed.  Only sponsors searched
 under those keys, and those still pending, are decided again; all other rows of the dimension stay
 as they are, whoever wrote them.
+
+Either side of a join here can grow with the dimension, and keys compress well, so that Spark takes
+them for small.  Joins are therefore merged: a broadcast would pass through the driver.
 """
 
 from __future__ import annotations
@@ -31,9 +34,10 @@ def _undecided(store: LakeStore, dim: DataFrame) -> DataFrame:
     known = store.current_version_path(UNDECIDED)
     if known is not None:
         held = store.spark.read.schema(dim.schema).parquet(known)
-        left = held.join(dim.select(KEY).distinct(), KEY, "left_semi").select(*dim.columns)
-        new = pending.join(left.select(KEY).distinct(), KEY, "left_anti").select(*dim.columns)
-        if new.isEmpty() and held.join(dim.select(KEY).distinct(), KEY, "left_anti").isEmpty():
+        present = dim.select(KEY).distinct().hint("merge")
+        left = held.join(present, KEY, "left_semi").select(*dim.columns)
+        new = pending.join(left.select(KEY).distinct().hint("merge"), KEY, "left_anti").select(*dim.columns)
+        if new.isEmpty() and held.join(present, KEY, "left_anti").isEmpty():
             return held
         pending = left.unionByName(new)
     return store.spark.read.schema(dim.schema).parquet(store.publish_version(UNDECIDED, pending))
@@ -51,12 +55,12 @@ def apply_changes(store: LakeStore, changed: DataFrame, batch_id: int) -> None:
     changed.write.mode("append").parquet(path)
     dim = store.sponsors()
     undecided = _undecided(store, dim).withColumn("lookup_key", name_lookup_key(F.col("nct_source_name")))
-    revisited = undecided.join(changed.select("lookup_key").distinct(), "lookup_key", "left_semi").select(KEY)
-    keys = store.stage(revisited.union(dim.where(sponsors.is_pending()).select(KEY)).where(F.col(KEY).isNotNull()).distinct())
+    revisited = undecided.join(changed.select("lookup_key").distinct().hint("merge"), "lookup_key", "left_semi").select(KEY)
+    keys = store.stage(revisited.union(dim.where(sponsors.is_pending()).select(KEY)).where(F.col(KEY).isNotNull()).distinct()).hint("merge")
     before = undecided.join(keys, KEY, "left_semi")
 
     answers = store.spark.read.schema(changed.schema).parquet(path)
-    answers = answers.join(before.select("lookup_key").distinct(), "lookup_key", "left_semi")
+    answers = answers.join(before.select("lookup_key").distinct().hint("merge"), "lookup_key", "left_semi")
     latest = answers.groupBy("lookup_key", "security_type").agg(F.max_by("_r", "batch").alias("_r"))
     choices = securities.choose_security(securities.flatten_latest(latest))
     revised = store.stage(securities.apply_choices(before.select(*dim.columns), choices))

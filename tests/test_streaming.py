@@ -97,6 +97,31 @@ def test_collection_takes_small_files_together(spark, scratch, monkeypatch):
     assert sizes == [5]
 
 
+def test_streamed_enrichment_sends_no_table_to_the_driver(spark, scratch, monkeypatch):
+    """Made-up responses.  Joins of a few rows would be broadcast if that were left to Spark."""
+    plans = []
+
+    def noting(write):
+        def noted(store, *args):
+            plans.append(args[-1]._jdf.queryExecution().executedPlan().toString())
+            return write(store, *args)
+
+        return noted
+
+    for name in ("stage", "publish_version"):
+        monkeypatch.setattr(LakeStore, name, noting(getattr(LakeStore, name)))
+    rows = [("Acme Bio", t, dt.datetime(2024, 1, 2), i, '{"data": []}') for i, t in enumerate((securities.ADR, securities.COMMON_STOCK))]
+    columns = "lookup_key string, security_type string, requested_at timestamp, response_id long, body string"
+    responses = spark.createDataFrame(rows, columns)
+    store = LakeStore(spark, f"{scratch}/store")
+    store.publish_sponsors(spark.createDataFrame([(1, dt.date(2024, 1, 1), "Acme Bio")], "figi_primary_key long, start_date date, nct_source_name string"))
+    changed = securities.parsed_responses(responses).groupBy("lookup_key", "security_type").agg(securities.latest_response())
+    for batch in range(2):
+        enrichment.apply_changes(store, changed, batch)
+    assert [r.linkedin_source_name for r in store.sponsors().collect()] == ['"Acme Bio"']
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_observation_models_survive_a_restart(spark, scratch, sf001):
     jobs = read_table(spark, sf001, "job_counts")
     dim = read_table(spark, sf001, "sponsors")
