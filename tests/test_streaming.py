@@ -122,6 +122,25 @@ def test_streamed_enrichment_sends_no_table_to_the_driver(spark, scratch, monkey
     assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
 
 
+def test_pages_of_one_row_group_are_parsed_by_several_tasks(spark, scratch):
+    """Made-up pages of random digits, which compress badly."""
+    digits = F.expr("array_join(transform(sequence(1, 3000), i -> sha2(concat(id, ' ', i), 256)), '')")
+    landed = spark.range(40).select(
+        F.col("id").alias("page_id"),
+        F.lit("Acme").alias("linkedin_source_name"),
+        F.lit(dt.datetime(2024, 1, 2)).alias("run_ts"),
+        F.lit(dt.datetime(2024, 1, 2)).alias("fetched_at"),
+        F.lit(200).alias("status"),
+        digits.alias("html"),
+    )
+    landed.coalesce(1).write.parquet(f"{scratch}/pages")
+    store = LakeStore(spark, f"{scratch}/store")
+    streams.land_pages(store, spark.read.parquet(f"{scratch}/pages"))
+    counts = spark.read.parquet(f"{store.root}/{streams.LANDED_COUNTS}")
+    assert counts.count() == 40
+    assert counts.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_observation_models_survive_a_restart(spark, scratch, sf001):
     jobs = read_table(spark, sf001, "job_counts")
     dim = read_table(spark, sf001, "sponsors")
