@@ -134,11 +134,9 @@ def test_pages_of_one_row_group_are_parsed_by_several_tasks(spark, scratch):
         digits.alias("html"),
     )
     landed.coalesce(1).write.parquet(f"{scratch}/pages")
-    store = LakeStore(spark, f"{scratch}/store")
-    streams.land_pages(store, spark.read.parquet(f"{scratch}/pages"))
-    counts = spark.read.parquet(f"{store.root}/{streams.LANDED_COUNTS}")
+    counts = streams._landed_counts(spark.read.parquet(f"{scratch}/pages"))
     assert counts.count() == 40
-    assert counts.select(F.input_file_name()).distinct().count() > 1
+    assert counts.select(F.spark_partition_id()).distinct().count() > spark.sparkContext.defaultParallelism
 
 
 def test_observation_models_survive_a_restart(spark, scratch, sf001):
