competing_trials: titles meet only where a shared word is rare enough

Symptom: every two blocks of titles were compared, so work and shuffle grew with the square of the number of trials.
Evidence: with five times the trials of the larger check input (separate local runs, same rows out) the comparison took 202 of 290 task seconds, and shuffle went from 21 to 245 MB.
Fix: a first pass over neighbouring titles tells how similar the best ones are at least; a title then meets only those with which it shares a word rare enough for that. Trials with repeated ids are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 996 -> 484 s, shuffle 0.83 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 134 -> 210 MB; at 6 GB of input CPU 24346 -> 1987 s, shuffle 27.70 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 1.45 GB, longest task 195 -> 21 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 1033 -> 564 s, shuffle 0.83 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 134 -> 210 MB.

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sponsorpulse.functions.names import name_lookup_key
 from sponsorpulse.operators.firms import name_words, word_weights
 from sponsorpulse.operators.sponsors import INDUSTRY_CLASS, LATE_STAGE_PHASES, REDACTED_SPONSOR
 from sponsorpulse.sources.staging import staged
 
-#: Titles per block; every two blocks are compared by one task.
+#: Titles per block; where more titles share a word, every two blocks of them are compared by one task.
 BLOCK = 16384
+#: Titles compared at once to find out how similar a title's best ones are at least; words of fewer titles are looked up together.
+NEAR = 1024
 #: Titles compared with a block at a time, which bounds a task's memory.
 ROWS = 128
 #: Words in at least this share of a block's titles are compared by matrix product, others by lookup.
@@ -68,13 +73,14 @@ def _flat_words(rows: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return owner, words.field("word"), words.field("weight").to_numpy(zero_copy_only=False)
 
 
-def closest(rows: pa.Table, n: int) -> pa.Table:
-    """(title, other, similarity): for each asking title of a pair of blocks the ``n`` most similar ones of other firms.
+def closest(ours: pa.Table, theirs: pa.Table, n: int) -> pa.Table:
+    """(title, other, similarity): for each of our titles the ``n`` most similar ones of theirs, of other firms.
 
-    Ties go to the smaller title id.  Sums of shared weights are built for some asking titles and all
-    others at once; a title's best lie in the stretches of the block with the highest maxima.
+    Ties go to the smaller title id; what is less similar than our title's ``least`` is left out.
+    Sums of shared weights are built for some of our titles and all of theirs at once; a title's best
+    lie in the stretches of theirs with the highest maxima.
     """
-    ours, theirs = rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"])).sort_by("title")
+    theirs = theirs.sort_by("title")
     (owner, word, weight), (holder, held, _) = _flat_words(ours), _flat_words(theirs)
     codes = pa.concat_arrays([word, held]).dictionary_encode().indices.to_numpy()
     word, held = codes[: len(word)], codes[len(word) :]
@@ -86,10 +92,11 @@ def closest(rows: pa.Table, n: int) -> pa.Table:
     firms = pa.concat_arrays([x["firm"].combine_chunks() for x in (ours, theirs)]).dictionary_encode().indices.to_numpy()
     our_firm, their_firm = firms[: len(ours)], firms[len(ours) :]
     our_total, their_total = (x["total"].to_numpy() for x in (ours, theirs))
+    floor = np.maximum(ours["least"].to_numpy() * 1e6 - 1, 1e-9)
     stretches = np.unique(np.linspace(0, len(theirs), 129).astype(int)[:-1])
     later = np.arange(len(theirs)) / (len(theirs) + 1)
     found = []
-    for at in range(0, len(ours), ROWS):
+    for at in range(0, len(ours) if len(theirs) else 0, ROWS):
         to = min(at + ROWS, len(ours))
         a, b = np.searchsorted(owner, [at, to])
         row, code, heavy = owner[a:b] - at, word[a:b], weight[a:b]
@@ -109,7 +116,7 @@ def closest(rows: pa.Table, n: int) -> pa.Table:
         score[our_firm[at:to, None] == their_firm] = 0
         best = np.maximum.reduceat(score, stretches, axis=1)
         least = np.partition(best, -n, axis=1)[:, -n] if len(stretches) > n else np.zeros(to - at)
-        i, j = np.nonzero(score >= np.maximum(least, 1e-9)[:, None])
+        i, j = np.nonzero(score >= np.maximum(least, floor[at:to])[:, None])
         value = score[i, j]
         order = np.lexsort((-value, i))
         i, j, value = i[order], j[order], value[order]
@@ -119,6 +126,62 @@ def closest(rows: pa.Table, n: int) -> pa.Table:
     return pa.table({"title": ours["title"].take(pa.array(i)), "other": theirs["title"].take(pa.array(j)), "similarity": similarity})
 
 
+def _with_least(titles: DataFrame, n: int, blocks: int) -> DataFrame:
+    """Titles with ``least``: so similar is the ``n``-th best of some other titles, or 0 if there are fewer.
+
+    Each title is compared with those next to it when titles are sorted by their words, common ones first.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, schema)
+        ends = np.linspace(0, len(rows), -(-len(rows) // NEAR) + 1).astype(int)
+        for at, to in zip(ends[:-1], ends[1:]):
+            some = rows.slice(at, to - at)
+            best = closest(some, some, n).group_by("title").aggregate([("similarity", "min"), ("similarity", "count")])
+            best = best.filter(pc.equal(best["similarity_count"], n))
+            least = best["similarity_min"].take(pc.index_in(some["title"], best["title"])).fill_null(0.0)
+            yield from some.set_column(some.schema.get_field_index("least"), "least", least).to_batches()
+
+    titles = titles.withColumn("least", F.lit(0.0))
+    schema = to_arrow_schema(titles.schema)
+    ordered = titles.withColumn("_text", F.concat_ws(" ", F.reverse("words.word")))
+    ordered = ordered.repartitionByRange(blocks, "_text", "title").sortWithinPartitions("_text", "title")
+    return ordered.select(*titles.columns).mapInArrow(compare, titles.schema)
+
+
+def _meetings(titles: DataFrame, groups: int) -> DataFrame:
+    """(title, group, asks, blocks): the groups in which titles meet all others that can be among their best.
+
+    Of the words that two titles share, the rarest decides: what they share weighs no more than that
+    word and the more common ones of either title.  So a title asks for others only under words that,
+    with the more common ones, weigh enough for a similarity of ``least``.  ``reach`` is the total
+    weight up to which another title can be that similar.
+    """
+    rest = F.aggregate(F.slice("words", F.col("_at") + 1, F.size("words")), F.lit(0.0), lambda total, w: total + w["weight"])
+    least = F.col("least") - 1e-6  # similarities are rounded
+    reach = F.when(least > 0, rest * (1 + least) / least - F.col("total")).otherwise(float("inf"))
+    held = titles.select("title", "total", "least", "words", F.posexplode("words").alias("_at", "_word"))
+    held = held.select("title", "total", F.xxhash64("_word.word").alias("word"), F.col("_word.n").alias("n"), reach.alias("reach"))
+    spans = held.groupBy("word").agg(F.min("total").alias("lightest"), F.max("reach").alias("furthest"))
+    asks = F.col("reach") >= F.col("lightest")
+    rare = F.col("n") <= NEAR
+    met = held.join(spans, "word").where(asks | (F.col("total") <= F.col("furthest"))).select(
+        "title",
+        F.when(rare, F.pmod("word", F.lit(groups))).otherwise(F.col("word")).alias("group"),
+        asks.alias("asks"),
+        F.when(rare, 1).otherwise(F.ceil(F.col("n") / BLOCK)).cast("int").alias("blocks"),
+    )
+    return met.repartition("title").groupBy("title", "group").agg(F.max("asks").alias("asks"), F.max("blocks").alias("blocks"))
+
+
+def _compared(rows: pa.Table, n: int) -> pa.Table:
+    """The best of the titles that ask, for one or two blocks of a group; two blocks are compared with each other."""
+    a, b = rows["a"][0], rows["b"][0]
+    first, second = (rows.filter(pc.equal(rows["own"], block)) for block in (a, b))
+    sides = [(first, second), (second, first)][: 1 if a == b else 2]
+    return pa.concat_tables(closest(ours.filter(ours["asks"]), theirs, n) for ours, theirs in sides)
+
+
 def competing_trials(studies: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most similar late-stage industry trials of other firms for each such trial, best first.
 
@@ -127,23 +190,35 @@ def competing_trials(studies: DataFrame, n: int = 5) -> DataFrame:
     firm.  A firm's trials whose titles differ only in words that no other title has are compared as
     one title, named by its smallest id, so a title used very often costs no more than a rare one.
 
-    The result is exact: all titles are compared, block by block, so time grows with the square of
-    their number, but no task holds more than two blocks.
+    The result is exact.  A first comparison with a fixed number of titles tells how similar the best
+    ones are at least; then a title meets only those with which it shares a word rare enough for that.
+    Where very many titles share such a word, they meet block by block, so no task holds more than two blocks.
     """
     trials = staged(_titles(studies), "trial-titles")
     same = Window.partitionBy("form", "firm")
     trials = staged(trials.withColumn("title", F.min("nct_id").over(same)), "titled-trials")
     titles = trials.where(F.col("nct_id") == F.col("title")).select("title", "firm", "words", "total")
-    blocks = -(-titles.count() // BLOCK)
-    # Comparing is much work for few bytes, so the pairs of blocks are spread over a fixed number of tasks.
+    count, ids, doubled = titles.agg(
+        F.count("*"), F.countDistinct("title"), F.count_if(F.size("words") > F.size(F.array_distinct("words")))
+    ).first()
+    blocks = max(-(-count // BLOCK), 1)
+    once = count == ids and not doubled
+    if once:
+        titles = staged(_with_least(titles, n, blocks), "titles-with-least")
+        dealt = titles.join(_meetings(titles, -(-count // NEAR) * 2 + 1), "title")
+    else:  # a repeated trial id makes words count several times, so no weight bounds a similarity
+        titles = titles.withColumn("least", F.lit(0.0))
+        dealt = titles.withColumns({"group": F.lit(0), "asks": F.lit(True), "blocks": F.lit(blocks)})
+    # Comparing is much work for few bytes, so the groups are spread over a fixed number of tasks.
     tasks = int(studies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block, every = F.pmod(F.xxhash64("title"), F.lit(max(blocks, 1))), F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1)))
-    dealt = titles.withColumn("own", block.cast("int")).withColumn("met", every)
-    asking = dealt.select(F.col("own").alias("a"), F.col("met").alias("b"), F.lit(True).alias("asks"), *titles.columns)
-    others = dealt.select(F.col("met").alias("a"), F.col("own").alias("b"), F.lit(False).alias("asks"), *titles.columns)
-    pairs = asking.unionByName(others).repartition(tasks, "a", "b").groupBy("a", "b")
-    near = pairs.applyInArrow(lambda rows: closest(rows, n), "title string, other string, similarity double")
-    near = _first(staged(near, "near-titles"), ["title"], [F.col("similarity").desc(), F.col("other")], n)
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("title"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("group", F.least("own", "met").alias("a"), F.greatest("own", "met").alias("b"), "own", "asks", *titles.columns)
+    groups = dealt.repartition(tasks, "group", "a", "b").groupBy("group", "a", "b")
+    near = staged(groups.applyInArrow(lambda rows: _compared(rows, n), "title string, other string, similarity double"), "near-titles")
+    if once:  # titles that share several words can meet more than once
+        near = near.groupBy("title", "other").agg(F.max("similarity").alias("similarity"))
+    near = _first(near, ["title"], [F.col("similarity").desc(), F.col("other")], n)
 
     members = _first(trials.select(F.col("title").alias("other"), "nct_id", "source"), ["other"], [F.col("nct_id")], n)
     rivals = near.join(members.select("other", F.col("nct_id").alias("competitor_nct_id"), F.col("source").alias("competitor_source")), "other")
