point_in_time_observations: observations meet the versions by week, not by hour

Symptom: the query shuffled far more than it read; a list of versions was made for nearly every single observation.
Evidence: on the larger check input, 3.7 million observations fell into 1.7 million sponsor-hours, which were grouped, windowed, written and joined again.
Fix: slots of a week, which daily observations of a sponsor share; the lists are merged with the observations, never broadcast, as they grow with the sponsors.
Effect: at 1 GB of input CPU 649 -> 454 s, shuffle 2.08 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.31 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 403 -> 512 MB; at 6 GB of input CPU 2557 -> 1675 s, shuffle 12.57 -> 6.53 GB, spill 0.75 -> 0.00 GB, read 1.93 -> 1.88 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 537 -> 458 s, shuffle 1.98 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.34 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 369 -> 478 MB.

@@ -9,8 +9,9 @@ from sponsorpulse.operators.repair import STATES, repair_order, state_rank
 from sponsorpulse.sources.staging import staged
 from sponsorpulse.sources.tables import KEY, SPONSOR_COLUMNS
 
-#: Seconds of the slots of time in which observations meet the versions.
-SLOT_SECONDS = 3600
+#: Seconds of the slots of time in which observations meet the versions: a week, so that a sponsor's
+#: daily observations share a slot, and a slot holds few versions.
+SLOT_SECONDS = 7 * 24 * 3600
 
 
 def _slot(ts: str) -> Column:
@@ -23,9 +24,10 @@ def point_in_time_observations(job_counts: DataFrame, versions: DataFrame) -> Da
     Where a version has several rows of a key, the furthest enriched one counts, then the smallest
     name and ticker.  Observations without such a row keep nulls.
 
-    For each sponsor and hour with observations, a short list is made of the row that was valid at
+    For each sponsor and week with observations, a short list is made of the row that was valid at
     its start and those published within it; an observation picks from that list.  So the join is on
-    equal values, and a sponsor with very many observations is spread over its hours.
+    equal values, and a sponsor with very many observations is spread over its weeks.  The lists grow
+    with the sponsors, so they are merged with the observations and not copied to every machine.
     """
     order = F.struct((-state_rank()).alias("_rank"), "nct_source_name", F.col("ticker").isNull().alias("_unlisted"), "ticker")
     published = versions.groupBy(KEY, "published_at").agg(F.min(order).alias("best"))
@@ -37,7 +39,7 @@ def point_in_time_observations(job_counts: DataFrame, versions: DataFrame) -> Da
     earlier = Window.partitionBy(KEY).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     before = F.last(F.try_element_at("rows", F.lit(-1)), ignorenulls=True).over(earlier)
     known = slots.withColumn("before", before).where("observed").select(KEY, "slot", F.array_compact(F.concat(F.array("before"), "rows")).alias("rows"))
-    matched = job_counts.withColumn("slot", _slot("timestamp")).join(staged(known, "known-sponsors"), [KEY, "slot"], "left")
+    matched = job_counts.withColumn("slot", _slot("timestamp")).join(staged(known, "known-sponsors").hint("merge"), [KEY, "slot"], "left")
     row = F.try_element_at(F.filter("rows", lambda r: r["published_at"] <= F.col("timestamp")), F.lit(-1))
     return matched.withColumn("row", row).select(*job_counts.columns, "row.published_at", "row.nct_source_name", "row.ticker", "row.state")
 

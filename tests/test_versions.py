@@ -1,4 +1,6 @@
+import datetime as dt
 import os
+from collections import Counter
 
 from sponsorpulse.operators import repair, versions
 from sponsorpulse.sources.tables import SPONSOR_COLUMNS, read_table
@@ -46,3 +48,17 @@ def test_observations_know_nothing_published_later(spark):
     found = versions.point_in_time_observations(seen, stamps).orderBy("timestamp").collect()
     assert [r.nct_source_name for r in found if r.figi_primary_key == 1] == [None, "A", "A", "B", "B", "C"]
     assert {r.state for r in found if r.figi_primary_key != 1} == {None} and len(found) == 18
+
+
+def test_observations_of_weeks_meet_their_versions_without_a_copy_on_every_machine(spark):
+    """Made-up sponsors, seen twice a day around 1970 and published now and then, some rows repeated or without a key."""
+    hour = lambda h: dt.datetime(1969, 12, 20, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+    published = [(key, hour(h), f"{key} at {h}") for key, step in ((1, 5), (2, 100), (3, 24 * 7)) for h in range(40, 700, step)] * 2
+    stamps = spark.createDataFrame(published, "figi_primary_key long, published_at timestamp, nct_source_name string")
+    stamps = stamps.selectExpr("*", "CAST(NULL AS STRING) AS ticker", "CAST(NULL AS DATE) AS end_date", "nct_source_name AS linkedin_source_name")
+    observed = [(key, hour(h)) for key in (1, 2, 3, 4, None) for h in range(0, 900, 12)] * 2
+    found = versions.point_in_time_observations(spark.createDataFrame(observed, "figi_primary_key long, timestamp timestamp"), stamps)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    last = lambda key, at: max(((p, name) for k, p, name in published if k == key and p <= at), default=(None, None))[1]
+    rows = found.selectExpr("figi_primary_key", "unix_seconds(timestamp)", "nct_source_name").collect()
+    assert Counter(map(tuple, rows)) == Counter((key, int(at.timestamp()), last(key, at)) for key, at in observed)
