hiring_around_completion: completions meet weekly rows of counts, only near the counts

Symptom: the query shuffled nearly as many bytes as it was given, though its result has 26 rows.
Evidence: on the larger check input every completion was copied to 182 days, 2.5 million rows or 29 MB, of which 58,000 met a count; one row for each sponsor and day made 20 MB more.
Fix: a sponsor's daily levels of a week are shuffled as one row, completions are copied to weeks, and those whose window lies outside the observed days are left out before that.
Effect: at 1 GB of input CPU 249 -> 181 s, shuffle 0.90 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 470 -> 118 MB; at 6 GB of input CPU 755 -> 407 s, shuffle 5.58 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.29 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 570 -> 440 MB; with hot keys, at 1 GB of input CPU 255 -> 173 s, shuffle 0.87 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.40 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 436 -> 118 MB.

@@ -42,8 +42,9 @@ def daily_job_panel(job_counts: DataFrame) -> DataFrame:
 def hiring_around_completion(studies: DataFrame, sponsors: DataFrame, job_counts: DataFrame, cap: int = CAP) -> DataFrame:
     """Job counts in the weeks around a late-stage trial's primary completion, relative to the quarter before.
 
-    Each completion is copied to the days of its window and meets the sponsor's daily counts on (key, day), so
-    the work is linear in the number of completions.  Sponsors that ever reached ``cap`` are left out.
+    A sponsor's daily counts of a calendar week make one row.  Each completion is copied to the calendar weeks of
+    its window and meets these rows on (key, week), so the work is linear in the number of completions.  Sponsors
+    that ever reached ``cap`` are left out.
     """
     done = studies.where(
         F.col("phase").isin(*LATE_STAGE_PHASES)
@@ -54,12 +55,23 @@ def hiring_around_completion(studies: DataFrame, sponsors: DataFrame, job_counts
     keys = sponsors.where(F.col(KEY).isNotNull()).select(KEY, F.col("nct_source_name").alias("source")).distinct()
     events = done.select("source", F.col("primary_completion_date").alias("completed")).distinct().join(keys, "source")
     events = events.join(capped_keys(job_counts, cap).where(F.col(KEY).isNotNull()), KEY, "left_anti")
-    offsets = F.sequence(F.lit(-7 * WEEKS), F.lit(7 * WEEKS - 1))
-    days = events.withColumn("_offset", F.explode(offsets)).withColumn("day", F.date_add("completed", F.col("_offset")))
-    levels = with_day(job_counts.where(F.col("num_jobs").isNotNull())).groupBy(KEY, "day").agg(F.max("num_jobs").alias("level"))
+    completed, day = F.unix_date("completed"), F.unix_date("day")
+    calendar_week = lambda days: F.floor(days / 7)
+    weeks = F.sequence(calendar_week(completed - 7 * WEEKS), calendar_week(completed + 7 * WEEKS - 1))
+    counts = with_day(job_counts.where(F.col("num_jobs").isNotNull()))
+    observed = counts.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    # The registry goes back much further than the counts do.
+    near = events.where(completed.between(observed["first"] - 7 * WEEKS + 1, observed["last"] + 7 * WEEKS))
+    near = near.withColumn("_week", F.explode(weeks))
+    levels = counts.groupBy(KEY, calendar_week(day).alias("_week")).agg(
+        F.array(*[F.max(F.when(F.pmod(day, F.lit(7)) == i, F.col("num_jobs"))) for i in range(7)]).alias("levels")
+    )
+    days = near.join(levels, [KEY, "_week"]).select("source", "completed", KEY, "_week", F.posexplode("levels").alias("_at", "level"))
+    days = days.withColumn("_offset", F.col("_week") * 7 + F.col("_at") - completed)
+    days = days.where(F.col("level").isNotNull() & F.col("_offset").between(-7 * WEEKS, 7 * WEEKS - 1))
     event = ["source", "completed", KEY]
     base = F.avg(F.when(F.col("_offset") < 0, F.col("level"))).over(Window.partitionBy(*event))
-    indexed = days.join(levels, [KEY, "day"]).withColumn("base", base).where("base <> 0")
+    indexed = days.withColumn("base", base).where("base <> 0")
     week = F.floor(F.col("_offset") / 7).cast("int").alias("week")
     per_event = indexed.groupBy(*event, week).agg(F.sum(F.col("level") / F.col("base")).alias("total"), F.count("*").alias("n"))
     return per_event.groupBy("week").agg(F.count("*").alias("num_events"), (F.sum("total") / F.sum("n")).alias("avg_index"))
