competing_trials: the words of titles are joined in more, smaller parts

Symptom: at ten times the larger check input, one task of the join of words took 370 MB, more than any task took when all titles were compared.
Evidence: rows of words compress so well that the shuffle merged them into three parts by their size.
Fix: both shuffles of these rows keep their number of partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 996 -> 484 s, shuffle 0.83 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 20 -> 4 s, peak JVM execution memory of a task 134 -> 210 MB; at 6 GB of input CPU 24346 -> 1987 s, shuffle 27.70 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 1.45 GB, longest task 195 -> 21 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 1033 -> 564 s, shuffle 0.83 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.21 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 134 -> 210 MB.

@@ -149,7 +149,7 @@ def _with_least(titles: DataFrame, n: int, blocks: int) -> DataFrame:
     return ordered.select(*titles.columns).mapInArrow(compare, titles.schema)
 
 
-def _meetings(titles: DataFrame, groups: int) -> DataFrame:
+def _meetings(titles: DataFrame, groups: int, tasks: int) -> DataFrame:
     """(title, group, asks, blocks): the groups in which titles meet all others that can be among their best.
 
     Of the words that two titles share, the rarest decides: what they share weighs no more than that
@@ -165,13 +165,14 @@ def _meetings(titles: DataFrame, groups: int) -> DataFrame:
     spans = held.groupBy("word").agg(F.min("total").alias("lightest"), F.max("reach").alias("furthest"))
     asks = F.col("reach") >= F.col("lightest")
     rare = F.col("n") <= NEAR
-    met = held.join(spans, "word").where(asks | (F.col("total") <= F.col("furthest"))).select(
+    # Rows of words are short and compress well: merged by their size in a shuffle, too many would be sorted at once.
+    met = held.repartition(tasks, "word").join(spans, "word").where(asks | (F.col("total") <= F.col("furthest"))).select(
         "title",
         F.when(rare, F.pmod("word", F.lit(groups))).otherwise(F.col("word")).alias("group"),
         asks.alias("asks"),
         F.when(rare, 1).otherwise(F.ceil(F.col("n") / BLOCK)).cast("int").alias("blocks"),
     )
-    return met.repartition("title").groupBy("title", "group").agg(F.max("asks").alias("asks"), F.max("blocks").alias("blocks"))
+    return met.repartition(tasks, "title").groupBy("title", "group").agg(F.max("asks").alias("asks"), F.max("blocks").alias("blocks"))
 
 
 def _compared(rows: pa.Table, n: int) -> pa.Table:
@@ -198,6 +199,8 @@ def competing_trials(studies: DataFrame, n: int = 5) -> DataFrame:
     same = Window.partitionBy("form", "firm")
     trials = staged(trials.withColumn("title", F.min("nct_id").over(same)), "titled-trials")
     titles = trials.where(F.col("nct_id") == F.col("title")).select("title", "firm", "words", "total")
+    # Comparing is much work for few bytes, so the groups are spread over a fixed number of tasks.
+    tasks = int(studies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count, ids, doubled = titles.agg(
         F.count("*"), F.countDistinct("title"), F.count_if(F.size("words") > F.size(F.array_distinct("words")))
     ).first()
@@ -205,12 +208,10 @@ def competing_trials(studies: DataFrame, n: int = 5) -> DataFrame:
     once = count == ids and not doubled
     if once:
         titles = staged(_with_least(titles, n, blocks), "titles-with-least")
-        dealt = titles.join(_meetings(titles, -(-count // NEAR) * 2 + 1), "title")
+        dealt = titles.join(_meetings(titles, -(-count // NEAR) * 2 + 1, tasks), "title")
     else:  # a repeated trial id makes words count several times, so no weight bounds a similarity
         titles = titles.withColumn("least", F.lit(0.0))
         dealt = titles.withColumns({"group": F.lit(0), "asks": F.lit(True), "blocks": F.lit(blocks)})
-    # Comparing is much work for few bytes, so the groups are spread over a fixed number of tasks.
-    tasks = int(studies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("title"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("group", F.least("own", "met").alias("a"), F.greatest("own", "met").alias("b"), "own", "asks", *titles.columns)
